@@ -8,19 +8,27 @@ snapshots under the session's work folder (see ``finishline.session``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import config
 from .operators import bests as B
 from .operators import distributions as DS
+from .operators import extract as X
 from .operators import facts as FX
 from .operators import labels as L
 from .operators import predictions as PR
 from .operators import quality as Q
 from .operators import rankings as R
 from .operators import reports as RP
+from .operators import search as S
+from .plans import catalog as C
+from .plans import ingest as I
+from .session import new_output_dir
 from .sources import rules
-from .sources.tables import RaceTables
+from .sources.tables import RaceTables, write_snapshot
 
 
 class _Context:
@@ -284,3 +292,220 @@ def distance_labels(spark: SparkSession, root: str) -> DataFrame:
 def event_labels(spark: SparkSession, root: str) -> DataFrame:
     """Display labels of events."""
     return L.event_labels(RaceTables(spark, root).race_events)
+
+
+# Runner search (runner_searches)
+
+def _history(c: "_Context") -> DataFrame:
+
+    return S.runner_history(c.t.runner_searches, c.facts())
+
+
+def runner_history(spark: SparkSession, root: str) -> DataFrame:
+    """Results matching each search text, newest first."""
+    return _history(_Context(spark, root))
+
+
+def search_majority_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Commonest gender of each search's pooled names."""
+
+    c = _Context(spark, root)
+    return S.search_majority_gender(_history(c), c.facts())
+
+
+def search_best_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Fastest pooled PB per search, period and distance, with rank."""
+
+    c = _Context(spark, root)
+    return S.search_best_ranks(_history(c), c.pbs())
+
+
+def runner_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Runner cards per search, period and distance."""
+
+    c = _Context(spark, root)
+    return S.runner_profile(_history(c), c.pbs(), c.facts(), c.as_of)
+
+
+# Page extraction
+
+def _event_tokens(spark: SparkSession, root: str) -> DataFrame:
+
+    return X.event_page_tokens(RaceTables(spark, root).event_pages)
+
+
+def extract_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Event boxes of the listing pages."""
+
+    return X.extract_listing(RaceTables(spark, root).listing_pages)
+
+
+def unseen_listed_events(spark: SparkSession, root: str) -> DataFrame:
+    """Listed running events not yet stored."""
+
+    t = RaceTables(spark, root)
+    return X.unseen_listed_events(t.listing_pages, t.race_events)
+
+
+def extract_event_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Event days from event pages."""
+
+    return X.extract_event_dates(_event_tokens(spark, root))
+
+
+def events_with_results(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose results page shows a results tab."""
+
+    return X.events_with_results(_event_tokens(spark, root))
+
+
+def extract_subevents(spark: SparkSession, root: str) -> DataFrame:
+    """Label-to-metres lookup per event."""
+
+    return X.extract_subevents(_event_tokens(spark, root))
+
+
+def extract_races(spark: SparkSession, root: str) -> DataFrame:
+    """Races of each event from its result tabs."""
+
+    return X.extract_races(_event_tokens(spark, root))
+
+
+def discover_events(spark: SparkSession, root: str) -> DataFrame:
+    """Newly discovered events (since 730 days before 2026-12-31, no limit, not incremental)."""
+
+    t = RaceTables(spark, root)
+    return X.discover_events(t.listing_pages, _event_tokens(spark, root), t.race_events, C.default_since())
+
+
+def build_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert discovered events and races into new catalogue snapshots (now = 2026-12-31 00:00)."""
+
+
+    t = RaceTables(spark, root)
+    run = C.plan_catalog(
+        t.listing_pages, t.event_pages, t.race_events, t.race_distances,
+        now=dt.datetime(2026, 12, 31), since=C.default_since(),
+    )
+    events, distances = C.write_catalog(spark, run, new_output_dir(spark, "build_catalog"))
+    return C.catalog_view(events, distances)
+
+
+def current_result_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Latest fetch of each race page with usable flags."""
+
+    return X.current_result_pages(RaceTables(spark, root).result_pages).select(
+        "distance_id", "page", "fetched_at", "fetches", "has_table", "usable"
+    )
+
+
+def parse_result_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Typed result rows from every race's usable pages."""
+
+    return X.parse_result_pages(X.current_result_pages(RaceTables(spark, root).result_pages))
+
+
+def void_spurious_tail(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed rows with the spurious-tail rule applied, flagged."""
+
+    pages = X.current_result_pages(RaceTables(spark, root).result_pages)
+    typed = X.parse_result_rows(pages)
+    return X.void_spurious_tail(typed).select(
+        "distance_id", "position", "rank_overall", "rank_category", "time_seconds", "time_raw", "dnf", "voided"
+    )
+
+
+def preview_parsed_results(spark: SparkSession, root: str) -> DataFrame:
+    """First and last five parsed rows of each race."""
+
+    return X.preview_parsed_results(parse_result_pages(spark, root))
+
+
+def orphan_result_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages no race owns or no ingest reads; written to a quarantine folder."""
+
+    t = RaceTables(spark, root)
+    current = X.current_result_pages(t.result_pages)
+    orphans = I.orphan_result_pages(current, t.race_distances)
+    out = new_output_dir(spark, "orphan_result_pages")
+    pages = t.result_pages.join(orphans, ["distance_id", "page"], "inner")
+    write_snapshot(pages, out)
+    return spark.read.parquet(out).select("distance_id", "page", "reason").distinct()
+
+
+def races_to_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Races still without results, with their page counts."""
+
+    t = RaceTables(spark, root)
+    return I.races_to_ingest(t.race_distances, t.race_results, t.race_events, t.rule_lines, t.result_pages)
+
+
+# Ingest
+
+def resolve_excluded_events(spark: SparkSession, root: str) -> DataFrame:
+    """Excluded events as ids."""
+
+    t = RaceTables(spark, root)
+    return I.resolve_excluded_events(t.rule_lines, t.race_events)
+
+
+def purge_excluded_events(spark: SparkSession, root: str) -> DataFrame:
+    """Results without those of excluded events, written as a new snapshot."""
+
+    t = RaceTables(spark, root)
+    excluded = I.resolve_excluded_events(t.rule_lines, t.race_events)
+    kept = I.purge_excluded_events(t.race_results, t.race_distances, excluded)
+    return I.write_results(spark, kept, new_output_dir(spark, "purge_excluded_events"))
+
+
+def impute_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Genders after filling, per result id; the filled table is written as a new snapshot."""
+
+    t = RaceTables(spark, root)
+    filled = I.impute_gender(t.race_results)
+    out = new_output_dir(spark, "impute_gender")
+    written = I.write_results(spark, filled.drop("filled"), out)
+    old = t.race_results.select("id", F.col("gender").alias("old"))
+    return written.join(old, "id", "left").select(
+        "id", "gender", (F.col("old").isNull() & F.col("gender").isNotNull()).alias("filled")
+    )
+
+
+def ingest_results(spark: SparkSession, root: str) -> DataFrame:
+    """Full ingest (not incremental, no purge), written as a new snapshot."""
+
+    t = RaceTables(spark, root)
+    run = I.plan_ingest(t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines)
+    return I.write_results(spark, run.results, new_output_dir(spark, "ingest_results"))
+
+
+def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per race: rows parsed, replaced, genders filled, for a full ingest."""
+
+    t = RaceTables(spark, root)
+    run = I.plan_ingest(t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines)
+    written = I.write_results(spark, run.results, new_output_dir(spark, "ingest_audit"))
+    run.results = written
+    return I.ingest_audit(run, t.race_results)
+
+
+def ingest_event(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest of the event numbered 1; the new table is written as a snapshot."""
+
+    t = RaceTables(spark, root)
+    rows, table = I.plan_event_ingest(
+        t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, ref="1"
+    )
+    I.write_results(spark, table, new_output_dir(spark, "ingest_event"))
+    return rows
+
+
+def validate_race_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rule breaks of the three stored tables, written to a quarantine folder."""
+
+    t = RaceTables(spark, root)
+    breaks = Q.validate_race_tables(t.race_events, t.race_distances, t.race_results)
+    out = new_output_dir(spark, "validate_race_tables")
+    write_snapshot(breaks, out)
+    return spark.read.parquet(out)
+
