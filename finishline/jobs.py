@@ -509,3 +509,17 @@ def validate_race_tables(spark: SparkSession, root: str) -> DataFrame:
     write_snapshot(breaks, out)
     return spark.read.parquet(out)
 
+
+
+def ingest_results_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored result pages through the incremental ingest and return the final table."""
+    from .sources.tables import table_path
+    from .streaming.ingest_stream import start_result_stream
+
+    t = RaceTables(spark, root)
+    state = new_output_dir(spark, "ingest_results_stream")
+    query, handler = start_result_stream(
+        spark, table_path(root, "result_pages"), state, t.race_results, t.race_distances, t.race_events, t.rule_lines
+    )
+    query.awaitTermination()
+    return handler.latest_results()
