@@ -110,3 +110,59 @@ def predicted_time(known_seconds: Column, known_metres: Column, target_metres: C
     return known_seconds.cast("double") * F.pow(
         target_metres.cast("double") / known_metres.cast("double"), F.lit(config.RIEGEL_EXPONENT)
     )
+
+
+# The same rules as SQL text for DuckDB reference queries.
+
+_SQL_WS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def sql_label_metres(label: str) -> str:
+    """SQL text of the metres stated in a race label."""
+
+    def number(pattern: str) -> str:
+        text = f"nullif(regexp_extract({label}, '{pattern}', 1, 'i'), '')"
+        dotted = f"replace({text}, ',', '.')"
+        return f"(CASE WHEN regexp_full_match({dotted}, '[0-9]+\\.?[0-9]*|\\.[0-9]+') THEN TRY_CAST({dotted} AS DOUBLE) END)"
+
+    km = number(f"([0-9.,]+){_SQL_WS}*km")
+    m = number(f"([0-9.,]+){_SQL_WS}*m(?:eet|$)")
+    return f"coalesce(TRY_CAST(trunc({km} * 1000) AS INTEGER), TRY_CAST(trunc({m}) AS INTEGER))"
+
+
+def _sql_km(m: str, decimals: int) -> str:
+    unit = 10 ** (3 - decimals)
+    v = f"(({m} + {unit // 2}) // {unit})"
+    if decimals == 0:
+        return f"format('{{}} km', {v})"
+    scale = 10 ** decimals
+    return f"format('{{}}.{{:0{decimals}d}} km', {v} // {scale}, {v} % {scale})"
+
+
+def sql_profile_label(m: str) -> str:
+    return (
+        f"(CASE WHEN {m} IS NULL THEN NULL WHEN {m} < 1000 THEN format('{{}} m', {m})"
+        f" WHEN {m} % 1000 = 0 THEN {_sql_km(m, 0)} WHEN {m} % 100 = 0 THEN {_sql_km(m, 1)}"
+        f" ELSE {_sql_km(m, 2)} END)"
+    )
+
+
+def sql_chart_label(m: str) -> str:
+    return f"(CASE WHEN {m} IS NULL THEN NULL WHEN {m} < 1000 THEN format('{{}} m', {m}) ELSE {_sql_km(m, 1)} END)"
+
+
+def sql_history_label(m: str) -> str:
+    v = f"(({m} + 5) // 10)"
+    return (
+        f"(CASE WHEN {m} IS NULL THEN NULL WHEN {m} < 1000 THEN format('{{}} m', {m})"
+        f" WHEN {v} % 100 = 0 THEN format('{{}}.0 km', {v} // 100)"
+        f" WHEN {v} % 10 = 0 THEN format('{{}}.{{}} km', {v} // 100, ({v} % 100) // 10)"
+        f" ELSE format('{{}}.{{:02d}} km', {v} // 100, {v} % 100) END)"
+    )
+
+
+def sql_canonical_label(dm: str) -> str:
+    return (
+        f"(CASE {dm} WHEN 5000 THEN '5 km' WHEN 10000 THEN '10 km' WHEN 21100 THEN '21.1 km'"
+        f" WHEN 42195 THEN '42.2 km' END)"
+    )

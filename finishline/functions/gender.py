@@ -30,3 +30,24 @@ def category_gender(category: Column) -> Column:
         .when((first == "T") & rest_ok, F.lit("N"))
         .otherwise(F.lit(None).cast("string"))
     )
+
+
+def sql_category_gender(category: str) -> str:
+    """The same rules as SQL text for DuckDB reference queries."""
+    ws = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+    def strip_sql(x: str) -> str:
+        return f"regexp_replace({x}, '^{ws}+|{ws}+$', '', 'g')"
+
+    c = strip_sql(category)
+    low = f"lower({c})"
+    first = f"left({c}, 1)"
+    rest = strip_sql(f"substr({c}, 2)")
+    rest_ok = f"({rest} = '' OR NOT regexp_full_match({rest}, '\\pL+'))"
+    return (
+        f"(CASE WHEN regexp_matches({c}, '^[MN](?:$|[^\\pL]|U)') THEN {first}"
+        f" WHEN contains({low}, 'nais') OR contains({low}, 'tüdruk') THEN 'N'"
+        f" WHEN contains({low}, 'mees') OR contains({low}, 'meh') OR contains({low}, 'pois') THEN 'M'"
+        f" WHEN {first} = 'P' AND {rest_ok} THEN 'M'"
+        f" WHEN {first} = 'T' AND {rest_ok} THEN 'N' END)"
+    )

@@ -60,3 +60,44 @@ def pace_label(pace_seconds: Column) -> Column:
 def pace_per_km(seconds: Column, metres: Column) -> Column:
     """Seconds per kilometre as a double; NULL for a missing or zero distance."""
     return F.try_divide(seconds.cast("double"), metres.cast("double") / 1000.0)
+
+
+# The same rules as SQL text for DuckDB reference queries.
+
+def sql_clock_label(seconds: str) -> str:
+    """SQL text of the clock label of ``seconds`` (whole or fractional), rounded half to even."""
+    s = f"CAST(round_even(CAST({seconds} AS DOUBLE), 0) AS BIGINT)"
+    return (
+        f"(CASE WHEN {s} >= 3600 THEN format('{{}}:{{:02d}}:{{:02d}}', {s} // 3600, ({s} % 3600) // 60, {s} % 60)"
+        f" ELSE format('{{}}:{{:02d}}', {s} // 60, {s} % 60) END)"
+    )
+
+
+def sql_pace_label(pace: str) -> str:
+    """SQL text of ``M:SS`` for a pace in seconds per km, floored."""
+    p = f"CAST(floor({pace}) AS BIGINT)"
+    return f"format('{{}}:{{:02d}}', {p} // 60, {p} % 60)"
+
+
+def sql_time_seconds(raw: str) -> str:
+    """SQL text of whole seconds of a printed time, or NULL."""
+    ws = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+    int_re = f"{ws}*[+-]?[0-9]+{ws}*"
+    dec_re = f"{ws}*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+){ws}*"
+
+    def clean(x: str) -> str:
+        return f"regexp_replace({x}, '{ws}', '', 'g')"
+
+    def as_int(x: str) -> str:
+        return f"(CASE WHEN regexp_full_match({x}, '{int_re}') THEN TRY_CAST({clean(x)} AS BIGINT) END)"
+
+    def as_trunc(x: str) -> str:
+        return f"(CASE WHEN regexp_full_match({x}, '{dec_re}') THEN CAST(trunc(TRY_CAST({clean(x)} AS DOUBLE)) AS BIGINT) END)"
+
+    stripped = f"regexp_replace({raw}, '^{ws}+|{ws}+$', '', 'g')"
+    p = f"string_split({stripped}, ':')"
+    return (
+        f"TRY_CAST((CASE WHEN len({p}) = 2 THEN {as_int(p + '[1]')} * 60 + {as_trunc(p + '[2]')}"
+        f" WHEN len({p}) = 3 THEN {as_int(p + '[1]')} * 3600 + {as_int(p + '[2]')} * 60 + {as_trunc(p + '[3]')}"
+        f" END) AS INTEGER)"
+    )

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
+from ..sources import rules as _rules
 from . import facts as FX
+from . import quality as _quality
 
 SCOPES = [("all", "all"), ("all", "12m"), ("M", "all"), ("M", "12m"), ("N", "all"), ("N", "12m")]
 
@@ -120,3 +122,46 @@ def pb_details(
         joined = joined.filter((F.col("period") == "all") | F.col("__recent"))
     best = joined.groupBy(*keys, "runner", "dm", "pb").agg(F.min("__d").alias("detail"))
     return pbs.join(best, [*keys, "runner", "dm", "pb"], "left")
+
+
+# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+
+SQL_SCOPES = "(VALUES ('all', 'all'), ('all', '12m'), ('M', 'all'), ('M', '12m'), ('N', 'all'), ('N', '12m'))"
+
+PBS_CTE = f"""{_rules.EXCLUDED_RUNNERS_CTE},
+pb_base AS (
+  SELECT * FROM facts
+  WHERE dm IN {FX.SQL_CANONICAL} AND NOT dnf AND runner <> '' AND time_seconds >= {FX.sql_min_time('dm')}
+),
+pb_g AS (SELECT runner, dm, min(time_seconds) AS g FROM pb_base GROUP BY runner, dm),
+pb_scoped AS (
+  SELECT s.gender_scope, s.period, b.dm, b.runner, b.time_seconds AS t, g.g
+  FROM pb_base b
+  JOIN pb_g g ON b.runner = g.runner AND b.dm = g.dm
+  CROSS JOIN {SQL_SCOPES} s(gender_scope, period)
+  WHERE (s.gender_scope = 'all' OR b.gender = s.gender_scope)
+    AND (s.period = 'all' OR b.date >= {FX.SQL_RECENT_START})
+    AND b.distance_id NOT IN (SELECT distance_id FROM excluded)
+    AND b.runner NOT IN (SELECT value FROM excluded_runners)
+),
+pb_agg AS (
+  SELECT gender_scope, period, dm, runner, min(t) AS best, min(t) FILTER (WHERE t > g) AS second
+  FROM pb_scoped GROUP BY ALL
+),
+pbs AS (
+  SELECT gender_scope, period, dm, runner,
+         CASE WHEN second IS NOT NULL AND 10 * best < 7 * second THEN second ELSE best END AS pb,
+         (second IS NOT NULL AND 10 * best < 7 * second) AS replaced
+  FROM pb_agg
+)"""
+
+PBS_PREFIX = f"{_rules.RULE_KEPT_CTE}, {_rules.ALIAS_MAP_CTE}, {FX.FACTS_CTE}, {_quality.EXCLUDED_CTE}, {PBS_CTE}"
+
+CLEAN_PERSONAL_BESTS_SQL = f"""WITH {PBS_PREFIX}
+SELECT * FROM pbs"""
+
+RUNNER_RACE_COUNTS_SQL = f"""WITH {_rules.RULE_KEPT_CTE}, {_rules.ALIAS_MAP_CTE}, {FX.FACTS_CTE}
+SELECT p.period, f.runner, f.dm, count(*) AS races
+FROM facts f CROSS JOIN (VALUES ('all'), ('12m')) p(period)
+WHERE NOT f.dnf AND f.dm IS NOT NULL AND (p.period = 'all' OR f.date >= {FX.SQL_RECENT_START})
+GROUP BY ALL"""

@@ -9,6 +9,7 @@ from ..functions import distances as D
 from ..functions import times as TM
 from . import bests as B
 from . import facts as FX
+from . import quality as Q
 from .ordering import count_below
 
 DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
@@ -84,3 +85,37 @@ def distinct_runners_per_year(facts: DataFrame, rsd: float = 0.02) -> DataFrame:
         .groupBy(F.year("date").alias("year"), "dm")
         .agg(F.approx_count_distinct("runner", rsd).alias("runners"), F.count(F.lit(1)).alias("results"))
     )
+
+
+# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+
+NORMALISE_TARGETS_SQL = f"""SELECT target_id, distance_m, gender,
+  CASE WHEN clock IS NULL
+       THEN CAST(coalesce(hours, 0) * 3600 + coalesce(minutes, 0) * 60 + coalesce(seconds, 0) AS INTEGER)
+       ELSE {TM.sql_time_seconds('clock')} END AS time_s
+FROM time_targets"""
+
+RESULT_PERCENTILE_SQL = f"""WITH targets AS ({NORMALISE_TARGETS_SQL}),
+field AS (
+  SELECT d.distance_m, r.time_seconds FROM race_results r JOIN race_distances d ON r.distance_id = d.id
+  WHERE r.time_seconds IS NOT NULL
+),
+counted AS (
+  SELECT t.target_id, count(f.time_seconds) AS total, count(f.time_seconds) FILTER (WHERE f.time_seconds < t.time_s) AS faster
+  FROM targets t LEFT JOIN field f ON f.distance_m = t.distance_m
+  WHERE t.time_s IS NOT NULL
+  GROUP BY t.target_id
+)
+SELECT target_id, total, faster, (1 - faster / total) * 100 AS better_than, 100 - (1 - faster / total) * 100 AS slower_share
+FROM counted WHERE total > 0"""
+
+TIME_HISTOGRAM_SQL = f"""WITH {Q.EXCLUDED_CTE},
+rows AS (
+  SELECT {FX.sql_dm('d.distance_m')} AS dm, r.gender, r.time_seconds
+  FROM race_results r JOIN race_distances d ON r.distance_id = d.id
+  WHERE r.time_seconds IS NOT NULL AND r.distance_id NOT IN (SELECT distance_id FROM excluded)
+)
+SELECT s.gender_scope, r.dm, CAST(r.time_seconds AS BIGINT) AS bucket, r.time_seconds / 60.0 AS minutes, count(*) AS results
+FROM rows r CROSS JOIN (VALUES ('all'), ('M'), ('N')) s(gender_scope)
+WHERE r.dm IN {FX.SQL_CANONICAL} AND (s.gender_scope = 'all' OR r.gender = s.gender_scope)
+GROUP BY ALL"""

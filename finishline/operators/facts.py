@@ -115,3 +115,43 @@ def in_recent_year(as_of: dt.date) -> Column:
 
 def canonical_only() -> Column:
     return F.col("dm").isin(*config.CANONICAL_DISTANCES)
+
+
+# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+
+def sql_dm(metres: str) -> str:
+    """SQL text of the canonical distance of ``metres``."""
+    return f"(CASE WHEN {metres} = 21000 THEN 21100 WHEN {metres} IN (42000, 42200) THEN 42195 ELSE {metres} END)"
+
+
+def sql_min_time(dm: str) -> str:
+    """SQL text of the fastest plausible finish at canonical distance ``dm``."""
+    pace = f"(CASE WHEN {dm} >= 42195 THEN 170 WHEN {dm} >= 21100 THEN 165 WHEN {dm} >= 10000 THEN 155 ELSE 150 END)"
+    return f"CAST(floor({dm} / 1000 * {pace}) AS INTEGER)"
+
+
+SQL_CANONICAL = "(5000, 10000, 21100, 42195)"
+SQL_RECENT_START = "(DATE '2026-12-31' - INTERVAL 12 MONTH)"
+
+FACTS_CTE = f"""facts AS (
+  SELECT r.id, r.name, coalesce(a.canonical, r.name) AS runner, r.gender, r.category, r.time_seconds,
+         r.time_raw, r.dnf, r.rank_overall, r.distance_id, d.label, d.distance_m,
+         {sql_dm('d.distance_m')} AS dm, d.event_id, e.name AS event_name, e.date
+  FROM race_results r
+  JOIN race_distances d ON r.distance_id = d.id
+  JOIN race_events e ON d.event_id = e.id
+  LEFT JOIN alias_map a ON r.name = a.variant
+)"""
+
+RACE_QUALITY_FACTS_SQL = f"""SELECT id, {sql_dm('distance_m')} AS dm, {sql_min_time(sql_dm('distance_m'))} AS min_time,
+  (label ILIKE '%virtuaal%' OR label ILIKE '%kombo%' OR label ILIKE '%teate%') AS nonstandard
+FROM race_distances"""
+
+RESULT_FACTS_SQL = f"""WITH {rules.RULE_KEPT_CTE}, {rules.ALIAS_MAP_CTE}, {FACTS_CTE}
+SELECT * FROM facts"""
+
+RESULT_PACES_SQL = """SELECT r.id, r.time_seconds / (d.distance_m / 1000) AS pace_s,
+  format('{}:{:02d}', CAST(floor(r.time_seconds / (d.distance_m / 1000)) AS BIGINT) // 60,
+         CAST(floor(r.time_seconds / (d.distance_m / 1000)) AS BIGINT) % 60) AS label
+FROM race_results r JOIN race_distances d ON r.distance_id = d.id
+WHERE r.time_seconds IS NOT NULL AND d.distance_m > 0"""

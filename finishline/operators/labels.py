@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import distances as D
 from ..functions import gender as G
 from ..functions import times as TM
+from . import facts as FX
 
 
 def parse_result_times(results: DataFrame) -> DataFrame:
@@ -56,3 +57,25 @@ def event_labels(events: DataFrame) -> DataFrame:
         F.concat(F.coalesce(F.col("name"), F.lit("")), F.lit(" ("), F.year("date").cast("string"), F.lit(")")).alias("title"),
         link.alias("results_url"),
     )
+
+
+# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+
+PARSE_RESULT_TIMES_SQL = f"SELECT id, {TM.sql_time_seconds('time_raw')} AS time_seconds FROM race_results"
+
+PARSE_RACE_DISTANCE_SQL = f"SELECT id, label, {D.sql_label_metres('label')} AS metres FROM race_distances"
+
+CATEGORY_GENDER_SQL = f"SELECT id, category, {G.sql_category_gender('category')} AS gender FROM race_results"
+
+RESULT_TIME_LABELS_SQL = f"""SELECT id, {TM.sql_clock_label('time_seconds')} AS label
+FROM race_results WHERE time_seconds IS NOT NULL"""
+
+_DM = FX.sql_dm("distance_m")
+
+DISTANCE_LABELS_SQL = f"""SELECT id, {_DM} AS dm, {D.sql_profile_label(_DM)} AS profile, {D.sql_chart_label(_DM)} AS chart,
+  {D.sql_history_label(_DM)} AS history, {D.sql_canonical_label(_DM)} AS canonical
+FROM race_distances WHERE distance_m IS NOT NULL"""
+
+EVENT_LABELS_SQL = """SELECT id, strftime(date, '%d/%m/%Y') AS date_label, name || ' (' || year(date) || ')' AS title,
+  CASE WHEN url IS NULL OR url = '' THEN '' ELSE regexp_replace(url, '/+$', '') || '/tulemused/' END AS results_url
+FROM race_events"""

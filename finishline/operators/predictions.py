@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import distances as D
 from ..functions import times as TM
+from . import bests as B
 from .ordering import exact_quantile, positions
 
 
@@ -100,3 +101,52 @@ def fit_fatigue_exponent(pbs_all: DataFrame) -> DataFrame:
     return counts.join(med, ["short_dm", "long_dm"]).select(
         "short_dm", "long_dm", "runners", F.col("quantile").alias("exponent")
     )
+
+
+# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+
+_SQL_TARGETS = "(VALUES (5000), (10000), (21100), (42195)) t(target_dm)"
+
+_FASTEST_CTE = f"""pa AS (SELECT runner, dm, pb FROM pbs WHERE gender_scope = 'all' AND period = 'all'),
+pairs AS (
+  SELECT a.runner, t.target_dm, a.dm AS source_dm, a.pb * pow(t.target_dm / a.dm, 1.06) AS p
+  FROM pa a CROSS JOIN {_SQL_TARGETS}
+  WHERE t.target_dm <> a.dm AND NOT EXISTS (SELECT 1 FROM pa b WHERE b.runner = a.runner AND b.dm = t.target_dm)
+),
+fastest AS (
+  SELECT runner, target_dm, source_dm, p AS predicted_s FROM (
+    SELECT *, row_number() OVER (PARTITION BY runner, target_dm ORDER BY p, source_dm) AS rn FROM pairs
+  ) WHERE rn = 1
+)"""
+
+FASTEST_PREDICTIONS_SQL = f"""WITH {B.PBS_PREFIX}, {_FASTEST_CTE}
+SELECT runner, target_dm, source_dm, predicted_s, {TM.sql_clock_label('predicted_s')} AS label FROM fastest"""
+
+FIELD_WITH_PREDICTIONS_SQL = f"""WITH {B.PBS_PREFIX}, {_FASTEST_CTE},
+field AS (
+  SELECT dm, runner, CAST(pb AS DOUBLE) AS time_s, 'actual' AS source FROM pa
+  UNION ALL
+  SELECT target_dm, runner, predicted_s, 'ennustus: ' || {D.sql_canonical_label('source_dm')} FROM fastest
+)
+SELECT dm, CAST(row_number() OVER (PARTITION BY dm ORDER BY time_s, runner) AS INTEGER) AS position, runner, time_s, source
+FROM field"""
+
+NEAREST_PREDICTIONS_SQL = f"""WITH {B.PBS_PREFIX},
+pp AS (SELECT period, runner, dm, pb FROM pbs WHERE gender_scope = 'all'),
+pairs AS (
+  SELECT a.period, a.runner, t.target_dm, a.dm AS source_dm, a.pb * pow(t.target_dm / a.dm, 1.06) AS predicted_s,
+         row_number() OVER (PARTITION BY a.period, a.runner, t.target_dm ORDER BY abs(a.dm - t.target_dm), a.dm) AS rn
+  FROM pp a CROSS JOIN {_SQL_TARGETS}
+  WHERE NOT EXISTS (SELECT 1 FROM pp b WHERE b.period = a.period AND b.runner = a.runner AND b.dm = t.target_dm)
+)
+SELECT period, runner, target_dm, source_dm, predicted_s, '~' || {TM.sql_clock_label('predicted_s')} AS label,
+       {TM.sql_pace_label('predicted_s / (target_dm / 1000)')} AS pace
+FROM pairs WHERE rn = 1"""
+
+FIT_FATIGUE_EXPONENT_SQL = f"""WITH {B.PBS_PREFIX},
+pa AS (SELECT runner, dm, pb FROM pbs WHERE gender_scope = 'all' AND period = 'all'),
+e AS (
+  SELECT a.dm AS short_dm, b.dm AS long_dm, ln(b.pb / a.pb) / ln(b.dm / a.dm) AS e
+  FROM pa a JOIN pa b ON a.runner = b.runner AND a.dm < b.dm
+)
+SELECT short_dm, long_dm, count(*) AS runners, quantile_cont(e, 0.5) AS exponent FROM e GROUP BY ALL"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import distances as D
 from ..sources import rules
+from . import facts as FX
 
 
 def implausible_races(results: DataFrame, distances: DataFrame) -> DataFrame:
@@ -97,3 +98,75 @@ def validate_race_tables(events: DataFrame, distances: DataFrame, results: DataF
         .unionByName(duplicates(results, "race_results"))
         .unionByName(rows)
     )
+
+
+# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+
+IMPLAUSIBLE_CTE = """implausible AS (
+  SELECT distance_id, p[2] / (distance_m / 1000) AS median_pace, p[1] / (distance_m / 1000) AS p5_pace
+  FROM (
+    SELECT r.distance_id, any_value(d.distance_m) AS distance_m, quantile_cont(r.time_seconds, [0.05, 0.5]) AS p
+    FROM race_results r JOIN race_distances d ON r.distance_id = d.id
+    WHERE r.time_seconds > 0 AND d.distance_m > 0
+    GROUP BY r.distance_id
+  )
+  WHERE p[2] / (distance_m / 1000) < 210 OR p[1] / (distance_m / 1000) < 150
+)"""
+
+EXCLUDED_CTE = f"""{IMPLAUSIBLE_CTE},
+labelled AS (
+  SELECT id AS distance_id FROM race_distances
+  WHERE label ILIKE '%virtuaal%' OR label ILIKE '%kombo%' OR label ILIKE '%teate%'
+),
+excluded AS (
+  SELECT coalesce(i.distance_id, l.distance_id) AS distance_id,
+         i.distance_id IS NOT NULL AS by_pace, l.distance_id IS NOT NULL AS by_label
+  FROM implausible i FULL OUTER JOIN (SELECT DISTINCT distance_id FROM labelled) l ON i.distance_id = l.distance_id
+)"""
+
+IMPLAUSIBLE_RACES_SQL = f"""WITH {IMPLAUSIBLE_CTE}
+SELECT distance_id, median_pace, p5_pace FROM implausible"""
+
+EXCLUDED_RACES_SQL = f"""WITH {EXCLUDED_CTE}
+SELECT distance_id, by_pace, by_label FROM excluded"""
+
+EXCLUDED_RUNNER_HITS_SQL = f"""WITH {rules.RULE_KEPT_CTE}, {rules.ALIAS_MAP_CTE}, {FX.FACTS_CTE}, {rules.EXCLUDED_RUNNERS_CTE}
+SELECT x.value, count(f.id) AS results, count(DISTINCT f.distance_id) AS races
+FROM excluded_runners x LEFT JOIN facts f ON f.runner = x.value
+GROUP BY x.value"""
+
+VALIDATE_RACE_TABLES_SQL = """WITH flagged AS (
+  SELECT 'race_distances' AS table_name, d.id, 'missing_parent' AS rule
+  FROM race_distances d WHERE d.event_id NOT IN (SELECT id FROM race_events)
+  UNION ALL
+  SELECT 'race_results', r.id, 'missing_parent'
+  FROM race_results r WHERE r.distance_id NOT IN (SELECT id FROM race_distances)
+  UNION ALL SELECT 'race_results', id, 'bad_gender' FROM race_results WHERE gender NOT IN ('M', 'N')
+  UNION ALL SELECT 'race_results', id, 'bad_dnf' FROM race_results WHERE dnf AND rank_overall IS NOT NULL
+  UNION ALL SELECT 'race_results', id, 'negative_time' FROM race_results WHERE time_seconds < 0
+  UNION ALL SELECT 'race_results', id, 'bad_rank' FROM race_results WHERE rank_overall < 1 OR rank_category < 1
+  UNION ALL SELECT 'race_events', id, 'duplicate_id' FROM race_events
+    WHERE id IN (SELECT id FROM race_events GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'race_distances', id, 'duplicate_id' FROM race_distances
+    WHERE id IN (SELECT id FROM race_distances GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'race_results', id, 'duplicate_id' FROM race_results
+    WHERE id IN (SELECT id FROM race_results GROUP BY id HAVING count(*) > 1)
+)
+SELECT table_name, id, rule, count(*) AS count FROM flagged GROUP BY ALL"""
+
+RANK_ANOMALIES_SQL = """WITH ranked AS (
+  SELECT distance_id, rank_overall AS r, time_seconds AS t FROM race_results WHERE rank_overall IS NOT NULL
+),
+stats AS (
+  SELECT distance_id, count(*) AS ranked, max(r) AS max_rank, count(DISTINCT r) AS distinct_ranks
+  FROM ranked GROUP BY distance_id
+),
+inv AS (
+  SELECT a.distance_id, count(*) AS inversions
+  FROM ranked a JOIN ranked b ON a.distance_id = b.distance_id AND a.r < b.r AND a.t > b.t
+  GROUP BY a.distance_id
+)
+SELECT s.distance_id, s.ranked, s.max_rank, s.ranked - s.distinct_ranks AS repeats,
+       s.max_rank - s.distinct_ranks AS gaps, coalesce(i.inversions, 0) AS inversions
+FROM stats s LEFT JOIN inv i ON s.distance_id = i.distance_id
+WHERE (s.ranked - s.distinct_ranks) + (s.max_rank - s.distinct_ranks) + coalesce(i.inversions, 0) > 0"""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import distances as D
 from ..functions.text import contains_pattern
+from . import facts as FX
+from . import quality as Q
 from .ordering import positions
 
 
@@ -152,3 +154,58 @@ def missing_time_report(events: DataFrame, distances: DataFrame, results: DataFr
                 F.when(F.col("dnf"), F.lit("DNF")).otherwise(F.lit("missing")).alias("status"))
     )
     return rows.orderBy("id").limit(n)
+
+
+# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+
+OVERVIEW_SQL = """SELECT (SELECT count(*) FROM race_events) AS events, (SELECT count(*) FROM race_distances) AS races,
+  (SELECT count(*) FROM race_results) AS results, (SELECT count(DISTINCT name) FROM race_results) AS names,
+  (SELECT min(date) FROM race_events) AS first_date, (SELECT max(date) FROM race_events) AS last_date"""
+
+RESULTS_PER_YEAR_SQL = """SELECT CAST(year(e.date) AS INTEGER) AS year, count(*) AS results
+FROM race_results r JOIN race_distances d ON r.distance_id = d.id JOIN race_events e ON d.event_id = e.id
+GROUP BY 1"""
+
+_EVENT_COUNTS_CTE = """event_counts AS (
+  SELECT e.id AS event_id, e.name, e.date, count(r.id) AS results
+  FROM race_events e JOIN race_distances d ON d.event_id = e.id LEFT JOIN race_results r ON r.distance_id = d.id
+  GROUP BY e.id, e.name, e.date
+)"""
+
+EVENT_RESULT_COUNTS_SQL = f"WITH {_EVENT_COUNTS_CTE} SELECT event_id, name, date, results FROM event_counts"
+
+EVENT_DIRECTORY_SQL = f"""WITH {_EVENT_COUNTS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY date DESC, event_id) AS INTEGER) AS position, event_id, name, date, results
+FROM event_counts WHERE results > 0"""
+
+RACE_RESULT_COUNTS_SQL = """SELECT CAST(row_number() OVER (ORDER BY e.name, d.distance_m ASC NULLS LAST, d.id) AS INTEGER) AS position,
+  e.name AS event_name, d.id AS distance_id, d.label, d.distance_m, count(r.id) AS results
+FROM race_distances d JOIN race_events e ON d.event_id = e.id LEFT JOIN race_results r ON r.distance_id = d.id
+GROUP BY e.name, d.id, d.label, d.distance_m"""
+
+POPULAR_DISTANCES_SQL = f"""WITH {Q.EXCLUDED_CTE},
+per_dm AS (
+  SELECT {FX.sql_dm('d.distance_m')} AS dm, count(*) AS results
+  FROM race_results r JOIN race_distances d ON r.distance_id = d.id
+  WHERE r.distance_id NOT IN (SELECT distance_id FROM excluded) AND d.distance_m IS NOT NULL
+  GROUP BY 1 ORDER BY results DESC, dm LIMIT 15
+)
+SELECT CAST(row_number() OVER (ORDER BY dm) AS INTEGER) AS position, dm, {D.sql_chart_label('dm')} AS label, results
+FROM per_dm"""
+
+EVENT_RESULTS_SQL = """SELECT CAST(row_number() OVER (ORDER BY d.label, r.rank_overall ASC NULLS LAST, r.id) AS INTEGER) AS position,
+  d.event_id, d.label, r.id, r.rank_overall, r.name, r.category, r.time_raw, r.time_seconds
+FROM race_results r JOIN race_distances d ON r.distance_id = d.id
+WHERE d.event_id LIKE '%%'
+ORDER BY position LIMIT 20"""
+
+NUMBER_EVENTS_SQL = """SELECT row_number() OVER (ORDER BY date, id) AS number, id, name, date FROM race_events"""
+
+SEARCH_EVENTS_SQL = f"""WITH numbered AS ({NUMBER_EVENTS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY date DESC, id) AS INTEGER) AS position, number, id, name, date
+FROM numbered WHERE lower(id) LIKE '%%' OR lower(name) LIKE '%%'"""
+
+MISSING_TIME_REPORT_SQL = """SELECT r.id, e.name AS event_name, d.label, r.name, r.time_raw,
+  CASE WHEN r.dnf THEN 'DNF' ELSE 'missing' END AS status
+FROM race_results r JOIN race_distances d ON r.distance_id = d.id JOIN race_events e ON d.event_id = e.id
+WHERE r.time_seconds IS NULL ORDER BY r.id LIMIT 50"""

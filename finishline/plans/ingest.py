@@ -203,3 +203,35 @@ def races_to_ingest(
         F.coalesce(F.col("pages"), F.lit(0)).cast("long").alias("pages"),
         F.coalesce(F.col("usable_pages"), F.lit(0)).cast("long").alias("usable_pages"),
     )
+
+
+# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+
+_EXCLUDED_EVENTS_CTE = f"""{rules.RULE_KEPT_CTE},
+entries AS (SELECT DISTINCT value FROM rule_kept WHERE list_name = 'excluded_events'),
+numbered AS (SELECT row_number() OVER (ORDER BY date, id) AS number, id FROM race_events),
+excluded_events AS (
+  SELECT event_id, bool_or(by_number) AS by_number FROM (
+    SELECT n.id AS event_id, true AS by_number FROM entries x JOIN numbered n
+      ON regexp_full_match(x.value, '[0-9]+') AND TRY_CAST(x.value AS BIGINT) = n.number
+    UNION ALL
+    SELECT value, false FROM entries WHERE NOT regexp_full_match(value, '[0-9]+')
+  ) GROUP BY event_id
+)"""
+
+RESOLVE_EXCLUDED_EVENTS_SQL = f"WITH {_EXCLUDED_EVENTS_CTE} SELECT event_id, by_number FROM excluded_events"
+
+PURGE_EXCLUDED_EVENTS_SQL = f"""WITH {_EXCLUDED_EVENTS_CTE}
+SELECT r.* FROM race_results r
+WHERE r.distance_id NOT IN (
+  SELECT d.id FROM race_distances d WHERE d.event_id IN (SELECT event_id FROM excluded_events)
+)"""
+
+IMPUTE_GENDER_SQL = """WITH votes AS (
+  SELECT name, count(*) FILTER (WHERE gender = 'M') AS m, count(*) FILTER (WHERE gender = 'N') AS n
+  FROM race_results GROUP BY name
+)
+SELECT r.id,
+  coalesce(r.gender, CASE WHEN v.m = 0 AND v.n = 0 THEN NULL WHEN v.m >= v.n THEN 'M' ELSE 'N' END) AS gender,
+  r.gender IS NULL AND NOT (v.m = 0 AND v.n = 0) AS filled
+FROM race_results r JOIN votes v ON r.name = v.name"""
