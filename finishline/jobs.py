@@ -26,7 +26,7 @@ from .operators import reports as RP
 from .operators import search as S
 from .plans import catalog as C
 from .plans import ingest as I
-from .session import new_output_dir
+from .session import materialize, new_output_dir
 from .sources import rules
 from .sources.tables import RaceTables, write_snapshot
 
@@ -296,35 +296,45 @@ def event_labels(spark: SparkSession, root: str) -> DataFrame:
 
 # Runner search (runner_searches)
 
-def _history(c: "_Context") -> DataFrame:
+def _search_inputs(spark: SparkSession, root: str, job: str) -> tuple["_Context", DataFrame, DataFrame]:
+    """Facts context, written clean PBs and written search history of one search job.
 
-    return S.runner_history(c.t.runner_searches, c.facts())
+    Both are read several times by the search jobs, so they are written once
+    under the work folder instead of being recomputed inside one large plan.
+    """
+    c = _Context(spark, root)
+    history = materialize(S.runner_history(c.t.runner_searches, c.facts()), job, "history")
+    pbs = materialize(c.pbs(), job, "pbs")
+    return c, history, pbs
 
 
 def runner_history(spark: SparkSession, root: str) -> DataFrame:
     """Results matching each search text, newest first."""
-    return _history(_Context(spark, root))
+    c = _Context(spark, root)
+    return S.runner_history(c.t.runner_searches, c.facts())
 
 
 def search_majority_gender(spark: SparkSession, root: str) -> DataFrame:
     """Commonest gender of each search's pooled names."""
-
     c = _Context(spark, root)
-    return S.search_majority_gender(_history(c), c.facts())
+    history = materialize(S.runner_history(c.t.runner_searches, c.facts()), "search_majority_gender", "history")
+    return S.search_majority_gender(history, c.facts())
 
 
 def search_best_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Fastest pooled PB per search, period and distance, with rank."""
-
-    c = _Context(spark, root)
-    return S.search_best_ranks(_history(c), c.pbs())
+    _, history, pbs = _search_inputs(spark, root, "search_best_ranks")
+    return S.search_best_ranks(history, pbs)
 
 
 def runner_profile(spark: SparkSession, root: str) -> DataFrame:
     """Runner cards per search, period and distance."""
+    c, history, pbs = _search_inputs(spark, root, "runner_profile")
 
-    c = _Context(spark, root)
-    return S.runner_profile(_history(c), c.pbs(), c.facts(), c.as_of)
+    def stage(df: DataFrame, part: str) -> DataFrame:
+        return materialize(df, "runner_profile", part)
+
+    return S.runner_profile(history, pbs, c.facts(), c.as_of, stage=stage)
 
 
 # Page extraction

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at runtime and splits skewed join partitions.
@@ -47,3 +47,16 @@ def work_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder under the work root for one run of a job."""
     return os.path.join(work_root(spark), "finishline", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, job: str, part: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the work root and read it back.
+
+    Used where a job reads one intermediate table several times: the written
+    copy cuts the lineage, keeps the plan small, survives lost executors and
+    still allows column pruning and filter pushdown on the way back in.
+    """
+    spark = df.sparkSession
+    path = os.path.join(new_output_dir(spark, job), part)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
