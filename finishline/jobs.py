@@ -103,6 +103,11 @@ def excluded_races(spark: SparkSession, root: str) -> DataFrame:
     return _Context(spark, root).excluded()
 
 
+def rank_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Races whose stored ranks have gaps, repeats or inversions against times."""
+    return Q.rank_anomalies(RaceTables(spark, root).race_results)
+
+
 def excluded_runner_hits(spark: SparkSession, root: str) -> DataFrame:
     """Results and races per excluded runner name."""
     c = _Context(spark, root)

@@ -131,3 +131,42 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, bucket_
     return picked.select(
         *keys, (F.col("__x_lo") + (F.col("__x_hi") - F.col("__x_lo")) * F.col("__frac")).alias("quantile")
     )
+
+
+def count_inversions(df: DataFrame, keys: list[str], order: str, value: str) -> DataFrame:
+    """Per group, pairs of rows where one has a lower ``order`` and a strictly higher ``value``.
+
+    Rows with a NULL ``order`` or ``value`` take no part.  Rows are numbered in
+    (order, value) order, so a pair with equal ``order`` never counts.  Every
+    pair of positions ``a < b`` is then split at exactly one level ``L`` of a
+    binary merge tree: same block of size ``2^(L+1)``, ``a`` in its left half,
+    ``b`` in its right.  Per (group, level, block, half) the rows reduce to
+    counts per distinct value, and a running sum over those counts gives, for
+    each right-half value, the left-half rows above it.  No pair is ever
+    formed, and a window never holds more than two rows per distinct value of
+    one block.  Returns ``(keys..., inversions)`` for groups with rows.
+    """
+    rows = df.filter(F.col(order).isNotNull() & F.col(value).isNotNull()).select(
+        *keys, F.col(order).alias("__o"), F.col(value).alias("__v")
+    )
+    numbered = positions(rows, keys, F.col("__o"), [F.col("__o"), F.col("__v")], name="__p")
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
+    depth = F.ceil(F.log2(F.col("__size").cast("double"))).cast("int")
+    levels = numbered.join(sizes.filter(F.col("__size") > 1), keys, "inner").select(
+        *keys, "__v", (F.col("__p") - 1).cast("long").alias("__p"),
+        F.explode(F.sequence(F.lit(0), depth - 1)).alias("__l"),
+    )
+    halves = levels.select(
+        *keys, "__l", "__v",
+        F.expr("shiftright(__p, __l + 1)").alias("__block"),
+        F.expr("shiftright(__p, __l) & 1").alias("__side"),
+    ).groupBy(*keys, "__l", "__block", "__side", "__v").agg(F.count(F.lit(1)).alias("__n"))
+    above = Window.partitionBy(*keys, "__l", "__block").orderBy(
+        F.col("__v").desc(), F.col("__side").desc()
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    left_above = F.coalesce(F.sum(F.when(F.col("__side") == 0, F.col("__n"))).over(above), F.lit(0))
+    pairs = halves.select(*keys, F.when(F.col("__side") == 1, F.col("__n") * left_above).alias("__pairs"))
+    counted = pairs.groupBy(*keys).agg(F.coalesce(F.sum("__pairs"), F.lit(0)).cast("long").alias("inversions"))
+    return sizes.select(*keys).join(counted, keys, "left").select(
+        *keys, F.coalesce(F.col("inversions"), F.lit(0)).cast("long").alias("inversions")
+    )

@@ -9,6 +9,7 @@ from .. import config
 from ..functions import distances as D
 from ..sources import rules
 from . import facts as FX
+from .ordering import count_inversions
 
 
 def implausible_races(results: DataFrame, distances: DataFrame) -> DataFrame:
@@ -64,6 +65,32 @@ def excluded_runner_hits(facts: DataFrame, rule_lines: DataFrame) -> DataFrame:
     )
 
 
+def rank_anomalies(results: DataFrame) -> DataFrame:
+    """Races whose stored ranks have gaps, repeats or fall while times rise.
+
+    Over ranked rows per race: ``repeats`` is rows minus distinct ranks,
+    ``gaps`` is the largest rank minus distinct ranks, ``inversions`` counts
+    pairs where the lower rank has the strictly higher time.  Counts per
+    (race, rank) come first, so a race of any size reduces to one row per rank
+    before the per-race totals, and inversions are counted without forming pairs.
+    """
+    ranked = results.filter(F.col("rank_overall").isNotNull()).select("distance_id", "rank_overall", "time_seconds")
+    per_rank = ranked.groupBy("distance_id", "rank_overall").agg(F.count(F.lit(1)).alias("n"))
+    stats = per_rank.groupBy("distance_id").agg(
+        F.sum("n").cast("long").alias("ranked"),
+        F.max("rank_overall").alias("max_rank"),
+        F.count(F.lit(1)).cast("long").alias("distinct_ranks"),
+    )
+    inversions = count_inversions(ranked, ["distance_id"], "rank_overall", "time_seconds")
+    out = stats.join(inversions, "distance_id", "left").select(
+        "distance_id", "ranked", "max_rank",
+        (F.col("ranked") - F.col("distinct_ranks")).alias("repeats"),
+        (F.col("max_rank") - F.col("distinct_ranks")).cast("long").alias("gaps"),
+        F.coalesce(F.col("inversions"), F.lit(0)).cast("long").alias("inversions"),
+    )
+    return out.filter(F.col("repeats") + F.col("gaps") + F.col("inversions") > 0)
+
+
 def validate_race_tables(events: DataFrame, distances: DataFrame, results: DataFrame) -> DataFrame:
     """Rows breaking keys, parent links or value rules: ``(table_name, id, rule, count)``."""
 
