@@ -1,8 +1,9 @@
 """Result facts: every result with its race, event, canonical distance and runner.
 
 Rankings read results through these joins.  The race and event tables are
-small next to the results, so the planner broadcasts them; the alias map comes
-from a hand-kept list and is always broadcast.
+small next to the results; the planner broadcasts them while its size
+estimates allow and shuffles by key beyond.  The alias map comes from a
+hand-kept list and is broadcast once a row count shows it is small.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import distances as D
 from ..functions import times as TM
+from ..session import broadcast_if_small
 from ..sources import rules
 
 FACT_COLUMNS = [
@@ -36,7 +38,7 @@ def race_quality_facts(distances: DataFrame) -> DataFrame:
 
 def canonical_runner(df: DataFrame, aliases: DataFrame, name_col: str = "name") -> DataFrame:
     """Add ``runner``: the name mapped through the alias map (exact, one hop), else the name."""
-    a = F.broadcast(aliases.select(F.col("variant").alias("__variant"), F.col("canonical").alias("__canonical")))
+    a = broadcast_if_small(aliases.select(F.col("variant").alias("__variant"), F.col("canonical").alias("__canonical")))
     return (
         df.join(a, F.col(name_col) == F.col("__variant"), "left")
         .withColumn("runner", F.coalesce(F.col("__canonical"), F.col(name_col)))
@@ -75,7 +77,7 @@ def flag_excluded(facts: DataFrame, excluded_race_ids: DataFrame, excluded_runne
     The excluded races are one row per race id; the runner list is a hand-kept list.
     """
     races = excluded_race_ids.select(F.col("distance_id").alias("__xr"), F.lit(True).alias("excluded_race"))
-    names = F.broadcast(excluded_runners.select(F.col("value").alias("__xn"), F.lit(True).alias("excluded_runner")))
+    names = broadcast_if_small(excluded_runners.select(F.col("value").alias("__xn"), F.lit(True).alias("excluded_runner")))
     return (
         facts.join(races, F.col("distance_id") == F.col("__xr"), "left")
         .join(names, F.col("runner") == F.col("__xn"), "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions import distances as D
+from ..session import broadcast_if_small
 from ..sources import rules
 from . import facts as FX
 from .ordering import count_inversions
@@ -52,13 +53,13 @@ def excluded_runner_hits(facts: DataFrame, rule_lines: DataFrame) -> DataFrame:
     """Results and distinct races per excluded runner name; names matching nothing show 0."""
     names = rules.rule_values(rule_lines, config.EXCLUDED_RUNNERS)
     hits = (
-        facts.join(F.broadcast(names.withColumnRenamed("value", "runner")), "runner", "left_semi")
+        facts.join(broadcast_if_small(names.withColumnRenamed("value", "runner")), "runner", "left_semi")
         .groupBy("runner", "distance_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("runner")
         .agg(F.sum("n").alias("results"), F.count(F.lit(1)).alias("races"))
     )
-    return names.join(F.broadcast(hits), names["value"] == hits["runner"], "left").select(
+    return names.join(hits, names["value"] == hits["runner"], "left").select(
         "value",
         F.coalesce(F.col("results"), F.lit(0)).cast("long").alias("results"),
         F.coalesce(F.col("races"), F.lit(0)).cast("long").alias("races"),

@@ -17,6 +17,7 @@ from .. import config
 from ..operators import extract as X
 from ..operators import reports as RP
 from ..sources import rules
+from ..session import broadcast_if_small
 from ..sources.tables import RACE_RESULTS, write_snapshot
 
 RESULT_COLUMNS = [f.name for f in RACE_RESULTS.fields]
@@ -108,7 +109,7 @@ def plan_ingest(
     pages = result_pages.join(chosen, "distance_id", "left_semi")
     parsed = X.parse_result_pages(X.current_result_pages(pages))
     excluded_ids = rules.rule_values(rule_lines, config.EXCLUDED_RESULTS).select(F.col("value").alias("id"))
-    kept = last_row_per_id(parsed.join(F.broadcast(excluded_ids), "id", "left_anti"))
+    kept = last_row_per_id(parsed.join(broadcast_if_small(excluded_ids), "id", "left_anti"))
     parsed_races = parsed.select("distance_id").distinct()
     new = replace_races(stored, parsed_races, kept)
     if impute:
@@ -171,7 +172,7 @@ def plan_event_ingest(
     pages = result_pages.join(races, "distance_id", "left_semi")
     parsed = X.parse_result_pages(X.current_result_pages(pages))
     excluded_ids = rules.rule_values(rule_lines, config.EXCLUDED_RESULTS).select(F.col("value").alias("id"))
-    kept = last_row_per_id(parsed.join(F.broadcast(excluded_ids), "id", "left_anti"))
+    kept = last_row_per_id(parsed.join(broadcast_if_small(excluded_ids), "id", "left_anti"))
     new = replace_races(results, parsed.select("distance_id").distinct(), kept)
     return kept.select(*RESULT_COLUMNS), new
 

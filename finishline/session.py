@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at runtime and splits skewed join partitions.
@@ -60,3 +61,19 @@ def materialize(df: DataFrame, job: str, part: str) -> DataFrame:
     path = os.path.join(new_output_dir(spark, job), part)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# Largest row count a join side may have to be broadcast by the jobs' own hints.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when a row count proves it has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so checking a small side is one
+    short job.  A larger side gets no hint and the planner shuffles both sides
+    by key (adaptive execution can still broadcast it if it turns out small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

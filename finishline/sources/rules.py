@@ -3,7 +3,8 @@
 ``rule_lines(list_name, line_no, text)`` holds every list file line by line.
 Lines are stripped; blank lines and ``#`` comments are skipped.  The lists are
 hand-kept and stay small whatever the size of the result tables, so the
-DataFrames built from them are broadcast into joins.
+DataFrames built from them are broadcast into joins after a row count
+confirms they are small.
 """
 
 from __future__ import annotations

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import config
 from ..operators import extract as X
 from ..plans import ingest as I
+from ..session import broadcast_if_small
 from ..sources import rules
 from ..sources.tables import RACE_RESULTS, RESULT_PAGES
 
@@ -97,7 +98,7 @@ class ResultStreamIngest:
         )
         pages = seen.join(touched, "distance_id", "left_semi")
         parsed = X.parse_result_pages(X.current_result_pages(pages))
-        kept = I.last_row_per_id(parsed.join(F.broadcast(self.excluded_ids), "id", "left_anti"))
+        kept = I.last_row_per_id(parsed.join(broadcast_if_small(self.excluded_ids), "id", "left_anti"))
 
         prev = self._previous("parsed", "v", batch_id)
         if prev is None:

@@ -189,3 +189,31 @@ def test_replace_races(spark):
     assert sorted(r.id for r in out.collect()) == ["r_1", "r_2", "s_1"]
     out = I.replace_races(stored, parsed.select("distance_id").distinct(), empty)
     assert sorted(r.id for r in out.collect()) == ["s_1"]
+
+
+def _like(text, pattern):
+    import re
+
+    rx = "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in pattern)
+    return re.fullmatch(rx, text, re.S) is not None
+
+
+def test_search_matching_brute_force(spark):
+    from finishline.operators import search as S
+
+    # Made-up runner names and search texts covering trigram, short-literal and wildcard-only searches.
+    names = spark.createDataFrame(
+        [("Mari Maasikas", "Mari Maasikas"), ("Jüri Õun", "Jüri Õun"), ("ab", "ab"), ("X", "Y"), ("Ann_a", "Anna")],
+        "name string, runner string",
+    )
+    texts = ["mari", "a%b", "%%%", "___", "õu", "  ma ", "n_a", "zz", "_%_", "ÕUN", "a\\b"]
+    searches = spark.createDataFrame(list(enumerate(texts)), "query_id long, text string")
+    got = sorted(tuple(r) for r in S.match_names(searches, names).collect())
+    want = sorted(
+        (qid, n, r)
+        for qid, text in enumerate(texts)
+        if len(text.strip()) >= 3
+        for n, r in names.collect()
+        if _like(n.lower(), "%" + text.strip().lower() + "%") or _like(r.lower(), "%" + text.strip().lower() + "%")
+    )
+    assert got == want
