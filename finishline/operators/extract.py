@@ -245,7 +245,10 @@ def current_result_pages(result_pages: DataFrame) -> DataFrame:
     """Latest fetch of each (race, page), tokenised, with fetch count and usable flags.
 
     Usable pages of a race are 0, 1, 2, ... up to the first page that is missing
-    or has no results table with a data row.
+    or has no results table with a data row.  That first page is the smallest
+    number in {0} and {good page + 1} that is not itself a good page, found by
+    an anti-join on (race, page) rather than a window over the race, so a race
+    with any number of pages spreads over many tasks.
     """
     latest = result_pages.groupBy("distance_id", "page").agg(
         F.max("fetched_at").alias("fetched_at"),
@@ -254,9 +257,18 @@ def current_result_pages(result_pages: DataFrame) -> DataFrame:
     )
     tokens = _tokenised(latest, H.result_page_batches, H.RESULT_FIELDS)
     tokens = tokens.withColumn("has_table", F.col("has_table") & (F.size("rows") > 0))
-    w = Window.partitionBy("distance_id").orderBy("page").rowsBetween(Window.unboundedPreceding, 0)
-    ok_so_far = F.sum(F.when(F.col("has_table") & (F.col("page") >= 0), 1).otherwise(0)).over(w)
-    return tokens.withColumn("usable", F.col("has_table") & (ok_so_far == F.col("page") + 1))
+    good = tokens.filter(F.col("has_table")).select("distance_id", "page")
+    candidates = good.select("distance_id", (F.col("page") + 1).alias("page")).unionByName(
+        tokens.select("distance_id", F.lit(0).alias("page")).distinct()
+    )
+    first_bad = (
+        candidates.join(good, ["distance_id", "page"], "left_anti")
+        .groupBy("distance_id")
+        .agg(F.min("page").alias("__first_bad"))
+    )
+    return tokens.join(first_bad, "distance_id", "left").withColumn(
+        "usable", F.col("has_table") & (F.col("page") >= 0) & (F.col("page") < F.col("__first_bad"))
+    ).drop("__first_bad")
 
 
 def _last_index(header: Column, name: str) -> Column:
@@ -318,31 +330,52 @@ def parse_result_rows(pages: DataFrame) -> DataFrame:
     return typed
 
 
-def void_spurious_tail(rows: DataFrame) -> DataFrame:
+TAIL_BLOCK_ROWS = 4096
+
+
+def void_spurious_tail(rows: DataFrame, block_rows: int = TAIL_BLOCK_ROWS) -> DataFrame:
     """From the first rank jump or time collapse in a race, turn ranked rows into DNF rows.
 
     Among ranked rows in ``position`` order: with ``p`` the previous rank and
     ``m`` the largest earlier time, a row triggers when ``p > 0`` and
     ``rank > p + 10``, or ``m > 0`` and ``time < 0.5 * m``.  That row and every
     later ranked row lose rank and time and become DNF.  Also derives ``dnf``
-    (no time and no rank) and a ``voided`` flag.  Before the first trigger
-    every ranked row updates ``p`` and ``m``, so running windows are exact.
+    (no time and no rank) and a ``voided`` flag.
+
+    Before the first trigger every ranked row updates ``p`` and ``m``, and both
+    are prefix values of associative functions (last, max).  So a race is cut
+    into blocks of ``block_rows`` positions: each block reports its last rank
+    and largest time, a running pass over those few rows per race gives every
+    block its incoming ``p`` and ``m``, and rows only meet the other rows of
+    their own block.  The first trigger per race is a plain minimum.
     """
-    w = Window.partitionBy("distance_id").orderBy("position")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     ranked = F.col("rank_overall").isNotNull()
-    p = F.last(F.col("rank_overall"), ignorenulls=True).over(before)
-    m = F.max(F.when(ranked, F.col("time_seconds"))).over(before)
+    blocked = rows.withColumn("__block", F.floor(F.col("position") / block_rows).cast("long"))
+    summary = blocked.filter(ranked).groupBy("distance_id", "__block").agg(
+        F.max_by("rank_overall", "position").alias("__last_rank"),
+        F.max("time_seconds").alias("__max_time"),
+    )
+    earlier = Window.partitionBy("distance_id").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    incoming = summary.select(
+        "distance_id", "__block",
+        F.last("__last_rank", ignorenulls=True).over(earlier).alias("__p_in"),
+        F.max("__max_time").over(earlier).alias("__m_in"),
+    )
+    inner = Window.partitionBy("distance_id", "__block").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    local = blocked.join(incoming, ["distance_id", "__block"], "left")
+    p = F.coalesce(F.last(F.when(ranked, F.col("rank_overall")), ignorenulls=True).over(inner), F.col("__p_in"))
+    m = F.greatest(F.max(F.when(ranked, F.col("time_seconds"))).over(inner), F.col("__m_in"))
     trig = ranked & (
         F.coalesce((p > 0) & (F.col("rank_overall") > p + config.TAIL_RANK_JUMP), F.lit(False))
         | F.coalesce((m > 0) & (F.col("time_seconds") < m * config.TAIL_TIME_SHARE), F.lit(False))
     )
-    flagged = rows.withColumn("__trig", trig.cast("int"))
-    flagged = flagged.withColumn(
-        "voided", ranked & (F.max("__trig").over(w.rowsBetween(Window.unboundedPreceding, 0)) == 1)
+    flagged = local.withColumn("__trig", trig)
+    first = flagged.filter(F.col("__trig")).groupBy("distance_id").agg(F.min("position").alias("__first"))
+    marked = flagged.join(first, "distance_id", "left").withColumn(
+        "voided", ranked & F.coalesce(F.col("position") >= F.col("__first"), F.lit(False))
     )
     v = F.col("voided")
-    out = flagged.select(
+    out = marked.select(
         *[c for c in rows.columns if c not in ("rank_overall", "rank_category", "time_seconds", "time_raw")],
         F.when(v, F.lit(None)).otherwise(F.col("rank_overall")).cast("int").alias("rank_overall"),
         F.when(v, F.lit(None)).otherwise(F.col("rank_category")).cast("int").alias("rank_category"),

@@ -217,3 +217,44 @@ def test_search_matching_brute_force(spark):
         if _like(n.lower(), "%" + text.strip().lower() + "%") or _like(r.lower(), "%" + text.strip().lower() + "%")
     )
     assert got == want
+
+
+def _sequential_tail(pairs):
+    """The spurious-tail rule stated row by row."""
+    voided, p, m, hit = [], None, None, False
+    for i, (rank, t) in enumerate(pairs):
+        if rank is None:
+            continue
+        if not hit:
+            if (p is not None and p > 0 and rank > p + 10) or (m is not None and m > 0 and t is not None and t < 0.5 * m):
+                hit = True
+        if hit:
+            voided.append(i)
+            continue
+        p = rank
+        if t is not None:
+            m = t if m is None else max(m, t)
+    return voided
+
+
+def test_void_spurious_tail_blocks_match_sequential(spark):
+    import random
+
+    rng = random.Random(3)
+    races = []
+    for r in range(12):
+        rank, pairs = 0, []
+        for _ in range(rng.randint(1, 60)):
+            rank += rng.choice([1, 1, 1, 0, 2, 12]) if rng.random() > 0.1 else 0
+            t = None if rng.random() < 0.1 else 1000 + rank * 10 + rng.choice([0, 0, -800, 5])
+            pairs.append((None if rng.random() < 0.1 else rank, t))
+        races.append((f"r{r}", pairs))
+    rows = [(d, i, rank, t) for d, pairs in races for i, (rank, t) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "distance_id string, position int, rank_overall int, time_seconds int").select(
+        "*", F.col("rank_overall").alias("rank_category"), F.lit("x").alias("time_raw")
+    )
+    for block in (4, 4096):
+        out = X.void_spurious_tail(df, block_rows=block).filter("voided").select("distance_id", "position").collect()
+        got = sorted((r.distance_id, r.position) for r in out)
+        want = sorted((d, i) for d, pairs in races for i in _sequential_tail(pairs))
+        assert got == want
