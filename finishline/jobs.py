@@ -26,7 +26,7 @@ from .operators import reports as RP
 from .operators import search as S
 from .plans import catalog as C
 from .plans import ingest as I
-from .session import materialize, new_output_dir
+from .session import materialize, new_output_dir, writer
 from .sources import rules
 from .sources.tables import RaceTables, write_snapshot
 
@@ -409,7 +409,7 @@ def build_catalog(spark: SparkSession, root: str) -> DataFrame:
 def current_result_pages(spark: SparkSession, root: str) -> DataFrame:
     """Latest fetch of each race page with usable flags."""
 
-    return X.current_result_pages(RaceTables(spark, root).result_pages).select(
+    return X.current_result_pages(RaceTables(spark, root).result_pages, writer("current_result_pages")).select(
         "distance_id", "page", "fetched_at", "fetches", "has_table", "usable"
     )
 
@@ -417,14 +417,16 @@ def current_result_pages(spark: SparkSession, root: str) -> DataFrame:
 def parse_result_pages(spark: SparkSession, root: str) -> DataFrame:
     """Typed result rows from every race's usable pages."""
 
-    return X.parse_result_pages(X.current_result_pages(RaceTables(spark, root).result_pages))
+    stage = writer("parse_result_pages")
+    return X.parse_result_pages(X.current_result_pages(RaceTables(spark, root).result_pages, stage), stage)
 
 
 def void_spurious_tail(spark: SparkSession, root: str) -> DataFrame:
     """Parsed rows with the spurious-tail rule applied, flagged."""
 
-    pages = X.current_result_pages(RaceTables(spark, root).result_pages)
-    typed = X.parse_result_rows(pages)
+    stage = writer("void_spurious_tail")
+    pages = X.current_result_pages(RaceTables(spark, root).result_pages, stage)
+    typed = stage(X.parse_result_rows(pages), "typed")
     return X.void_spurious_tail(typed).select(
         "distance_id", "position", "rank_overall", "rank_category", "time_seconds", "time_raw", "dnf", "voided"
     )
@@ -440,7 +442,7 @@ def orphan_result_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages no race owns or no ingest reads; written to a quarantine folder."""
 
     t = RaceTables(spark, root)
-    current = X.current_result_pages(t.result_pages)
+    current = X.current_result_pages(t.result_pages, writer("orphan_result_pages"))
     orphans = I.orphan_result_pages(current, t.race_distances)
     out = new_output_dir(spark, "orphan_result_pages")
     pages = t.result_pages.join(orphans, ["distance_id", "page"], "inner")
@@ -452,7 +454,9 @@ def races_to_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Races still without results, with their page counts."""
 
     t = RaceTables(spark, root)
-    return I.races_to_ingest(t.race_distances, t.race_results, t.race_events, t.rule_lines, t.result_pages)
+    return I.races_to_ingest(
+        t.race_distances, t.race_results, t.race_events, t.rule_lines, t.result_pages, writer("races_to_ingest")
+    )
 
 
 # Ingest
@@ -490,7 +494,9 @@ def ingest_results(spark: SparkSession, root: str) -> DataFrame:
     """Full ingest (not incremental, no purge), written as a new snapshot."""
 
     t = RaceTables(spark, root)
-    run = I.plan_ingest(t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines)
+    run = I.plan_ingest(
+        t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, stage=writer("ingest_results")
+    )
     return I.write_results(spark, run.results, new_output_dir(spark, "ingest_results"))
 
 
@@ -498,7 +504,9 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per race: rows parsed, replaced, genders filled, for a full ingest."""
 
     t = RaceTables(spark, root)
-    run = I.plan_ingest(t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines)
+    run = I.plan_ingest(
+        t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, stage=writer("ingest_audit")
+    )
     written = I.write_results(spark, run.results, new_output_dir(spark, "ingest_audit"))
     run.results = written
     return I.ingest_audit(run, t.race_results)
@@ -509,7 +517,8 @@ def ingest_event(spark: SparkSession, root: str) -> DataFrame:
 
     t = RaceTables(spark, root)
     rows, table = I.plan_event_ingest(
-        t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, ref="1"
+        t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, ref="1",
+        stage=writer("ingest_event"),
     )
     I.write_results(spark, table, new_output_dir(spark, "ingest_event"))
     return rows

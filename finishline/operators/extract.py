@@ -20,6 +20,7 @@ from ..functions import gender as G
 from ..functions import html as H
 from ..functions import times as TM
 from ..functions.text import strip
+from ..session import Stage, keep
 from .ordering import positions
 
 
@@ -241,22 +242,27 @@ def discover_events(
 
 # Result pages
 
-def current_result_pages(result_pages: DataFrame) -> DataFrame:
+def current_result_pages(result_pages: DataFrame, stage: Stage = keep) -> DataFrame:
     """Latest fetch of each (race, page), tokenised, with fetch count and usable flags.
 
     Usable pages of a race are 0, 1, 2, ... up to the first page that is missing
     or has no results table with a data row.  That first page is the smallest
     number in {0} and {good page + 1} that is not itself a good page, found by
     an anti-join on (race, page) rather than a window over the race, so a race
-    with any number of pages spreads over many tasks.
+    with any number of pages spreads over many tasks.  The tokens are read three
+    times, so ``stage`` may write them once instead of tokenising three times.
     """
-    latest = result_pages.groupBy("distance_id", "page").agg(
+    spark = result_pages.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # An explicit partition count keeps tokenising, the costly Python step, spread
+    # over at least every core; the grouping reuses this partitioning.
+    latest = result_pages.repartition(tasks, "distance_id", "page").groupBy("distance_id", "page").agg(
         F.max("fetched_at").alias("fetched_at"),
         F.count(F.lit(1)).alias("fetches"),
         F.max_by("html", "fetched_at").alias("html"),
     )
     tokens = _tokenised(latest, H.result_page_batches, H.RESULT_FIELDS)
-    tokens = tokens.withColumn("has_table", F.col("has_table") & (F.size("rows") > 0))
+    tokens = stage(tokens.withColumn("has_table", F.col("has_table") & (F.size("rows") > 0)), "tokens")
     good = tokens.filter(F.col("has_table")).select("distance_id", "page")
     candidates = good.select("distance_id", (F.col("page") + 1).alias("page")).unionByName(
         tokens.select("distance_id", F.lit(0).alias("page")).distinct()
@@ -277,9 +283,12 @@ def _last_index(header: Column, name: str) -> Column:
     return F.when(pos > 0, F.size(header) - pos)
 
 
-def parse_result_pages(pages: DataFrame) -> DataFrame:
-    """Typed result rows from the usable pages of each race, after voiding a spurious tail."""
-    return void_spurious_tail(parse_result_rows(pages)).drop("voided")
+def parse_result_pages(pages: DataFrame, stage: Stage = keep) -> DataFrame:
+    """Typed result rows from the usable pages of each race, after voiding a spurious tail.
+
+    The rule reads the typed rows three times; ``stage`` may write them once.
+    """
+    return void_spurious_tail(stage(parse_result_rows(pages), "typed")).drop("voided")
 
 
 def parse_result_rows(pages: DataFrame) -> DataFrame:

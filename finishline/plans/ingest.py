@@ -17,7 +17,7 @@ from .. import config
 from ..operators import extract as X
 from ..operators import reports as RP
 from ..sources import rules
-from ..session import broadcast_if_small
+from ..session import Stage, broadcast_if_small, keep
 from ..sources.tables import RACE_RESULTS, write_snapshot
 
 RESULT_COLUMNS = [f.name for f in RACE_RESULTS.fields]
@@ -97,6 +97,7 @@ def plan_ingest(
     incremental: bool = False,
     remove_excluded: bool = False,
     impute: bool = True,
+    stage: Stage = keep,
 ) -> IngestRun:
     """Build the new results table of an ingest without writing it."""
     excluded_events = resolve_excluded_events(rule_lines, events)
@@ -107,7 +108,7 @@ def plan_ingest(
     if incremental:
         chosen = chosen.join(stored.select("distance_id").distinct(), "distance_id", "left_anti")
     pages = result_pages.join(chosen, "distance_id", "left_semi")
-    parsed = X.parse_result_pages(X.current_result_pages(pages))
+    parsed = stage(X.parse_result_pages(X.current_result_pages(pages, stage), stage), "parsed")
     excluded_ids = rules.rule_values(rule_lines, config.EXCLUDED_RESULTS).select(F.col("value").alias("id"))
     kept = last_row_per_id(parsed.join(broadcast_if_small(excluded_ids), "id", "left_anti"))
     parsed_races = parsed.select("distance_id").distinct()
@@ -160,6 +161,7 @@ def plan_event_ingest(
     events: DataFrame,
     rule_lines: DataFrame,
     ref: str,
+    stage: Stage = keep,
 ) -> tuple[DataFrame, DataFrame]:
     """Parsed rows of one event's races and the table with those races replaced (no gender filling).
 
@@ -170,7 +172,7 @@ def plan_event_ingest(
     )
     races = distances.join(target, "event_id", "left_semi").select(F.col("id").alias("distance_id"))
     pages = result_pages.join(races, "distance_id", "left_semi")
-    parsed = X.parse_result_pages(X.current_result_pages(pages))
+    parsed = stage(X.parse_result_pages(X.current_result_pages(pages, stage), stage), "parsed")
     excluded_ids = rules.rule_values(rule_lines, config.EXCLUDED_RESULTS).select(F.col("value").alias("id"))
     kept = last_row_per_id(parsed.join(broadcast_if_small(excluded_ids), "id", "left_anti"))
     new = replace_races(results, parsed.select("distance_id").distinct(), kept)
@@ -186,7 +188,12 @@ def orphan_result_pages(current: DataFrame, distances: DataFrame) -> DataFrame:
 
 
 def races_to_ingest(
-    distances: DataFrame, results: DataFrame, events: DataFrame, rule_lines: DataFrame, result_pages: DataFrame
+    distances: DataFrame,
+    results: DataFrame,
+    events: DataFrame,
+    rule_lines: DataFrame,
+    result_pages: DataFrame,
+    stage: Stage = keep,
 ) -> DataFrame:
     """Catalogued races with no stored results whose event is not excluded, with page counts."""
     excluded = resolve_excluded_events(rule_lines, events).select("event_id")
@@ -196,7 +203,7 @@ def races_to_ingest(
         .join(excluded, "event_id", "left_anti")
     )
     pages = result_pages.join(races, "distance_id", "left_semi")
-    current = X.current_result_pages(pages).groupBy("distance_id").agg(
+    current = X.current_result_pages(pages, stage).groupBy("distance_id").agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("usable")).alias("usable_pages")
     )
     return races.join(current, "distance_id", "left").select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,3 +78,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# A stage writes an intermediate table that a job reads several times and
+# returns the written copy; ``keep`` returns the plan unchanged.
+Stage = Callable[[DataFrame, str], DataFrame]
+
+
+def keep(df: DataFrame, part: str) -> DataFrame:
+    return df
+
+
+def writer(job: str) -> Stage:
+    """A stage writing each intermediate under a fresh folder of ``job`` (see ``materialize``)."""
+    return lambda df, part: materialize(df, job, part)

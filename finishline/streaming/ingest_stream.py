@@ -97,7 +97,12 @@ class ResultStreamIngest:
             .join(self.chosen, "distance_id", "left_semi")
         )
         pages = seen.join(touched, "distance_id", "left_semi")
-        parsed = X.parse_result_pages(X.current_result_pages(pages))
+        def stage(df: DataFrame, part: str) -> DataFrame:
+            path = f"{self.state_dir}/work/batch={batch_id}/{part}"
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
+
+        parsed = X.parse_result_pages(X.current_result_pages(pages, stage), stage)
         kept = I.last_row_per_id(parsed.join(broadcast_if_small(self.excluded_ids), "id", "left_anti"))
 
         prev = self._previous("parsed", "v", batch_id)
