@@ -37,13 +37,19 @@ class _Context:
     def __init__(self, spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF):
         self.t = RaceTables(spark, root)
         self.as_of = as_of
+        self._excluded: DataFrame | None = None
 
     def facts(self) -> DataFrame:
         t = self.t
         return FX.result_facts(t.race_results, t.race_distances, t.race_events, t.rule_lines)
 
     def excluded(self) -> DataFrame:
-        return Q.excluded_races(self.t.race_results, self.t.race_distances)
+        """Excluded races, written once per job run: one row per excluded race, read by many steps."""
+        if self._excluded is None:
+            self._excluded = materialize(
+                Q.excluded_races(self.t.race_results, self.t.race_distances), "excluded_races", "races"
+            )
+        return self._excluded
 
     def excluded_runners(self) -> DataFrame:
         return rules.rule_values(self.t.rule_lines, config.EXCLUDED_RUNNERS)

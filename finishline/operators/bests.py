@@ -100,6 +100,7 @@ def pb_details(
     facts: DataFrame,
     match_period: bool,
     as_of: dt.date = config.DEFAULT_AS_OF,
+    small_probe: bool = False,
 ) -> DataFrame:
     """For each PB row, the earliest (then lowest id) finished result with that runner, dm and time.
 
@@ -108,7 +109,9 @@ def pb_details(
     12-month PB takes its detail from the 12-month window only.  Returns the
     PB rows with ``detail`` (a struct of ``DETAIL_FIELDS``, NULL with no match).
     Only the distinct (period, runner, dm, pb) probes are matched, so PB rows
-    of several gender scopes share one lookup.
+    of several gender scopes share one lookup.  Set ``small_probe`` only when
+    the PB rows are bounded by construction (a top-k per fixed cohort): the
+    probe is then broadcast and the facts are filtered where they are scanned.
     """
     keys = ["period"] if match_period else []
     cand = facts.filter(~F.col("dnf") & F.col("time_seconds").isNotNull()).select(
@@ -117,6 +120,8 @@ def pb_details(
         F.struct(*DETAIL_FIELDS).alias("__d"),
     )
     probe = pbs.select(*keys, "runner", "dm", "pb").distinct()
+    if small_probe:
+        probe = F.broadcast(probe)
     joined = probe.join(cand, ["runner", "dm", "pb"], "inner")
     if match_period:
         joined = joined.filter((F.col("period") == "all") | F.col("__recent"))
