@@ -38,6 +38,7 @@ class _Context:
         self.t = RaceTables(spark, root)
         self.as_of = as_of
         self._excluded: DataFrame | None = None
+        self._pbs: DataFrame | None = None
 
     def facts(self) -> DataFrame:
         t = self.t
@@ -57,8 +58,14 @@ class _Context:
     def pbs(self) -> DataFrame:
         return B.clean_personal_bests(self.facts(), self.excluded(), self.excluded_runners(), self.as_of)
 
-    def pbs_all(self) -> DataFrame:
-        p = self.pbs()
+    def shared_pbs(self, job: str) -> DataFrame:
+        """Clean PBs written once, for jobs that read them more than once."""
+        if self._pbs is None:
+            self._pbs = materialize(self.pbs(), job, "pbs")
+        return self._pbs
+
+    def pbs_all(self, job: str) -> DataFrame:
+        p = self.shared_pbs(job)
         return p.filter((p.gender_scope == "all") & (p.period == "all"))
 
 
@@ -154,33 +161,33 @@ def time_standing(spark: SparkSession, root: str) -> DataFrame:
 def gender_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Rank of each overall PB within its gender cohort."""
     c = _Context(spark, root)
-    return R.gender_ranks(c.pbs(), c.facts(), c.as_of)
+    return R.gender_ranks(c.shared_pbs("gender_ranks"), c.facts(), c.as_of)
 
 
 def all_runner_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Every runner's PB card per period and distance."""
     c = _Context(spark, root)
-    return R.all_runner_profiles(c.pbs(), c.facts(), c.as_of)
+    return R.all_runner_profiles(c.shared_pbs("all_runner_profiles"), c.facts(), c.as_of)
 
 
 def fastest_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Fastest predicted time at each distance a runner has no PB at."""
-    return PR.fastest_predictions(_Context(spark, root).pbs_all())
+    return PR.fastest_predictions(_Context(spark, root).pbs_all("fastest_predictions"))
 
 
 def field_with_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Actual PBs and predictions in one ranked list per distance."""
-    return PR.field_with_predictions(_Context(spark, root).pbs_all())
+    return PR.field_with_predictions(_Context(spark, root).pbs_all("field_with_predictions"))
 
 
 def nearest_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predictions from the nearest PB for each missing distance."""
-    return PR.nearest_predictions(_Context(spark, root).pbs())
+    return PR.nearest_predictions(_Context(spark, root).shared_pbs("nearest_predictions"))
 
 
 def fit_fatigue_exponent(spark: SparkSession, root: str) -> DataFrame:
     """Median fatigue exponent per pair of canonical distances."""
-    return PR.fit_fatigue_exponent(_Context(spark, root).pbs_all())
+    return PR.fit_fatigue_exponent(_Context(spark, root).pbs_all("fit_fatigue_exponent"))
 
 
 # Distributions
@@ -199,7 +206,7 @@ def result_percentile(spark: SparkSession, root: str) -> DataFrame:
 def time_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Timed results per one-second bucket in good races."""
     c = _Context(spark, root)
-    return DS.time_histogram(c.facts(), c.excluded())
+    return DS.time_histogram(FX.results_with_race(c.t.race_results, c.t.race_distances), c.excluded())
 
 
 def finish_time_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -40,10 +40,14 @@ def result_percentile(targets: DataFrame, results: DataFrame, distances: DataFra
     )
 
 
-def time_histogram(facts_all: DataFrame, excluded_race_ids: DataFrame, bucket_seconds: int = 1) -> DataFrame:
-    """Timed results in good races per (gender_scope, dm, time bucket); no other cleaning."""
+def time_histogram(results: DataFrame, excluded_race_ids: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+    """Timed results in good races per (gender_scope, dm, time bucket); no other cleaning.
+
+    ``results`` needs ``distance_id``, ``dm``, ``gender`` and ``time_seconds``
+    (``facts.results_with_race``); no event or alias join is needed.
+    """
     rows = (
-        facts_all.filter(F.col("time_seconds").isNotNull() & FX.canonical_only())
+        results.filter(F.col("time_seconds").isNotNull() & FX.canonical_only())
         .join(excluded_race_ids.select("distance_id"), "distance_id", "left_anti")
         .select("dm", "gender", F.floor(F.col("time_seconds") / bucket_seconds).cast("long").alias("bucket"),
                 F.lit(True).alias("recent"))

@@ -57,6 +57,14 @@ def result_facts(results: DataFrame, distances: DataFrame, events: DataFrame, ru
     return canonical_runner(joined, rules.read_alias_map(rule_lines)).select(*FACT_COLUMNS)
 
 
+def results_with_race(results: DataFrame, distances: DataFrame) -> DataFrame:
+    """Results with their race's raw and canonical distance, without event or alias joins."""
+    d = distances.select(
+        F.col("id").alias("distance_id"), "distance_m", D.canonical_distance(F.col("distance_m")).alias("dm")
+    )
+    return results.join(d, "distance_id", "inner")
+
+
 def with_min_time(facts: DataFrame) -> DataFrame:
     return facts.withColumn("min_time", D.min_plausible_time(F.col("dm")))
 

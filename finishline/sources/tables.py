@@ -128,3 +128,16 @@ class RaceTables:
         if name in SCHEMAS:
             return load_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register every stored table under ``root`` as a temporary view of its name."""
+    for name in SCHEMAS:
+        load_table(spark, root, name).createOrReplaceTempView(name)
+    return list(SCHEMAS)
+
+
+def run_sql(spark: SparkSession, root: str, text: str) -> DataFrame:
+    """Ad-hoc Spark SQL over the stored tables, each visible as a view of its name."""
+    register_views(spark, root)
+    return spark.sql(text)

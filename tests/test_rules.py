@@ -258,3 +258,13 @@ def test_void_spurious_tail_blocks_match_sequential(spark):
         got = sorted((r.distance_id, r.position) for r in out)
         want = sorted((d, i) for d, pairs in races for i in _sequential_tail(pairs))
         assert got == want
+
+
+def test_run_sql(spark, data_dir):
+    import os
+
+    from finishline.sources.tables import run_sql
+
+    root = os.path.join(data_dir, "sf0.001")
+    got = run_sql(spark, root, "SELECT count(*) AS n FROM race_results r JOIN race_distances d ON r.distance_id = d.id")
+    assert got.collect()[0].n == spark.read.parquet(os.path.join(root, "race_results.parquet")).count()
