@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-# Default reference day for "last 12 months" and discovery look-back.
+# Default day of reckoning for "last 12 months" and discovery look-back.
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
 # Results site base URL used when building event and race URLs.

@@ -112,7 +112,7 @@ def predicted_time(known_seconds: Column, known_metres: Column, target_metres: C
     )
 
 
-# The same rules as SQL text for DuckDB reference queries.
+# The same rules as SQL text for DuckDB check queries.
 
 _SQL_WS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 

@@ -33,7 +33,7 @@ def category_gender(category: Column) -> Column:
 
 
 def sql_category_gender(category: str) -> str:
-    """The same rules as SQL text for DuckDB reference queries."""
+    """The same rules as SQL text for DuckDB check queries."""
     ws = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
     def strip_sql(x: str) -> str:

@@ -62,7 +62,7 @@ def pace_per_km(seconds: Column, metres: Column) -> Column:
     return F.try_divide(seconds.cast("double"), metres.cast("double") / 1000.0)
 
 
-# The same rules as SQL text for DuckDB reference queries.
+# The same rules as SQL text for DuckDB check queries.
 
 def sql_clock_label(seconds: str) -> str:
     """SQL text of the clock label of ``seconds`` (whole or fractional), rounded half to even."""

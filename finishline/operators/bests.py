@@ -129,7 +129,7 @@ def pb_details(
     return pbs.join(best, [*keys, "runner", "dm", "pb"], "left")
 
 
-# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+# Check SQL (DuckDB); see ``finishline.sources.rules``.
 
 SQL_SCOPES = "(VALUES ('all', 'all'), ('all', '12m'), ('M', 'all'), ('M', '12m'), ('N', 'all'), ('N', '12m'))"
 

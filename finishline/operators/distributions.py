@@ -91,7 +91,7 @@ def distinct_runners_per_year(facts: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+# Check SQL (DuckDB); see ``finishline.sources.rules``.
 
 NORMALISE_TARGETS_SQL = f"""SELECT target_id, distance_m, gender,
   CASE WHEN clock IS NULL

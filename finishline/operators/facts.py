@@ -127,7 +127,7 @@ def canonical_only() -> Column:
     return F.col("dm").isin(*config.CANONICAL_DISTANCES)
 
 
-# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+# Check SQL (DuckDB); see ``finishline.sources.rules``.
 
 def sql_dm(metres: str) -> str:
     """SQL text of the canonical distance of ``metres``."""

@@ -59,7 +59,7 @@ def event_labels(events: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+# Check SQL (DuckDB); see ``finishline.sources.rules``.
 
 PARSE_RESULT_TIMES_SQL = f"SELECT id, {TM.sql_time_seconds('time_raw')} AS time_seconds FROM race_results"
 

@@ -103,7 +103,7 @@ def fit_fatigue_exponent(pbs_all: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+# Check SQL (DuckDB); see ``finishline.sources.rules``.
 
 _SQL_TARGETS = "(VALUES (5000), (10000), (21100), (42195)) t(target_dm)"
 

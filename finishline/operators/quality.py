@@ -128,7 +128,7 @@ def validate_race_tables(events: DataFrame, distances: DataFrame, results: DataF
     )
 
 
-# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+# Check SQL (DuckDB); see ``finishline.sources.rules``.
 
 IMPLAUSIBLE_CTE = """implausible AS (
   SELECT distance_id, p[2] / (distance_m / 1000) AS median_pace, p[1] / (distance_m / 1000) AS p5_pace

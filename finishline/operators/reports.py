@@ -156,7 +156,7 @@ def missing_time_report(events: DataFrame, distances: DataFrame, results: DataFr
     return rows.orderBy("id").limit(n)
 
 
-# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+# Check SQL (DuckDB); see ``finishline.sources.rules``.
 
 OVERVIEW_SQL = """SELECT (SELECT count(*) FROM race_events) AS events, (SELECT count(*) FROM race_distances) AS races,
   (SELECT count(*) FROM race_results) AS results, (SELECT count(DISTINCT name) FROM race_results) AS names,

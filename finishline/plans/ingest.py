@@ -148,7 +148,7 @@ def write_results(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def resolve_event(events: DataFrame, ref: str) -> DataFrame:
-    """The event a reference names: an event number if all digits, else a slug."""
+    """The event a caller names: an event number if all digits, else a slug."""
     if ref.isdigit():
         return RP.number_events(events).filter(F.col("number") == int(ref)).select(F.col("id").alias("event_id"))
     return events.filter(F.col("id") == ref).select(F.col("id").alias("event_id"))
@@ -213,7 +213,7 @@ def races_to_ingest(
     )
 
 
-# Reference SQL (DuckDB); see ``finishline.sources.rules``.
+# Check SQL (DuckDB); see ``finishline.sources.rules``.
 
 _EXCLUDED_EVENTS_CTE = f"""{rules.RULE_KEPT_CTE},
 entries AS (SELECT DISTINCT value FROM rule_kept WHERE list_name = 'excluded_events'),

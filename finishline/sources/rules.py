@@ -61,7 +61,7 @@ def read_alias_map(rule_lines: DataFrame) -> DataFrame:
     return pairs.groupBy("variant").agg(F.max_by("canonical", "line_no").alias("canonical"))
 
 
-# Reference SQL (DuckDB) over the stored tables registered as views under their
+# Check SQL (DuckDB) over the stored tables registered as views under their
 # table names.  Tests run it next to the DataFrame jobs and compare the answers.
 
 # Unicode white space, as Python's and Java's string stripping know it.

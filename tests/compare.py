@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference query."""
+"""Order-insensitive comparison of a Spark result with a DuckDB check query."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def assert_same(df, con, sql: str) -> None:
     names, want = rows_of_sql(con, sql)
     assert df.columns == names, (df.columns, names)
     got = rows_of_spark(df)
-    assert len(got) == len(want), f"{len(got)} rows, reference {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, check query {len(want)}"
     for g, w in zip(got, want):
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, float):
