@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finishline.session import materialize
+from finishline.session import new_output_dir
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,6 +25,13 @@ def power_of_two(n: float, least: int = 1) -> int:
     return 1 << max(0, int(max(n, least) - 1)).bit_length()
 
 
+def materialize(df: DataFrame, job: str, part: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared work folder, tightly packed as it may hold texts, and read it back."""
+    path = os.path.join(new_output_dir(df.sparkSession, job), part)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def numbered(docs: DataFrame, job: str) -> DataFrame:
     """The rows of ``docs`` as struct ``input`` beside a unique ``row`` number, written once.
 

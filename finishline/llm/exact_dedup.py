@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finishline.llm.common import numbered, read
-from finishline.session import materialize
+from finishline.llm.common import materialize, numbered, read
 
 BLOCK_CHARS = 4096
 
@@ -54,7 +53,8 @@ def text_names(rows: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     candidates = hashes.join(repeated, "hash", "left").groupBy("row").agg(
         F.count("*").alias("blocks"), F.count("seen").alias("seen")
     ).where("blocks = seen").select("row")
-    names = materialize(_named(blocks.join(candidates, "row"), "block"), "exact_dedup", "names")
+    blocks = materialize(blocks.join(candidates, "row"), "exact_dedup", "blocks")
+    names = materialize(_named(blocks, "block"), "exact_dedup", "names")
     while (names.agg(F.max("pos")).first()[0] or 0) > 0:
         odd = F.col("pos") % 2 == 1
         pairs = names.groupBy("row", F.expr("pos div 2").alias("pos")).agg(

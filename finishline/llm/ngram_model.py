@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finishline.llm.common import in_fold, power_of_two, read
+from finishline.llm.common import in_fold, materialize, power_of_two, read
 from finishline.llm.tokens import mix, slices
-from finishline.session import materialize
 
 END = np.uint64(0x0123456789ABCDEF)  # name of the token that closes each text
 START = np.uint64(0xFEDCBA9876543210)  # stands before the first word; never counted as a token

@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finishline.llm.common import components, power_of_two, read
+from finishline.llm.common import components, materialize, power_of_two, read
 from finishline.llm.tokens import FOLD, Slice, slices
-from finishline.session import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
