@@ -68,3 +68,31 @@ def components(links: DataFrame, job: str) -> DataFrame:
                 links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
             )
         state = now
+
+
+def cutoff(df: DataFrame, value: str, weight: str, most: float) -> int:
+    """The least value v such that the weights of rows with at least v sum to no more than ``most``.
+
+    Values are grouped by their leading 5 bits first, so only a few hundred sums reach the driver.
+    """
+    unit = F.expr(f"shiftleft(1L, greatest(0, cast(floor(log2({value})) as int) - 4))")
+    rows = df.groupBy((F.floor(F.col(value) / unit) * unit).alias("v")).agg(F.sum(weight).alias("w")).collect()
+    cut, held = None, 0
+    for v, w in sorted(((r["v"], r["w"]) for r in rows), reverse=True):
+        held += w
+        if held > most:
+            return cut if cut is not None else 2 * v
+        cut = v
+    return cut if cut is not None else 1
+
+
+def labelled_sample(labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """(doc_id, label) of up to ``per_class`` labelled rows of each class, the same for every run.
+
+    Rows without an id or a label are left out.  At most twice ``per_class`` rows, so it may be broadcast.
+    """
+    rows = labels.where(f"doc_id is not null and {label} in (0, 1)").select("doc_id", F.col(label).alias("label"))
+    chosen = [
+        rows.where(F.col("label") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for kind in (0, 1)
+    ]
+    return chosen[0].unionByName(chosen[1])

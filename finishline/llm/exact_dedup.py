@@ -35,8 +35,13 @@ def normalised(text: Column) -> Column:
 
 
 def _named(df: DataFrame, *keys: str) -> DataFrame:
-    """Replace the key columns by ``name``: an integer that follows the sorted order of distinct keys."""
-    names = df.select(*keys).distinct().orderBy(*keys).withColumn("name", F.monotonically_increasing_id())
+    """Replace the key columns by ``name``: an integer that follows the sorted order of distinct keys.
+
+    Tasks get ranges of the first key, so that the last key, a block's text, is compared only where it must be.
+    """
+    names = df.select(*keys).distinct().repartitionByRange(keys[0]).sortWithinPartitions(*keys).withColumn(
+        "name", F.monotonically_increasing_id()
+    )
     same = [df[k].eqNullSafe(names[k]) for k in keys]
     return df.join(names, same).select("row", "pos", "name")
 
@@ -47,14 +52,16 @@ def text_names(rows: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     cut = F.when(F.octet_length("text") <= block_chars, F.array("text")).otherwise(
         F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     )
-    blocks = rows.select("row", text.alias("text")).select("row", F.posexplode(cut).alias("pos", "block"))
-    hashes = materialize(blocks.select("row", F.xxhash64("block").alias("hash")), "exact_dedup", "hashes")
+    blocks = rows.select("row", text.alias("text")).select("row", F.posexplode(cut).alias("pos", "block")).withColumn(
+        "hash", F.xxhash64("block")
+    )
+    hashes = materialize(blocks.select("row", "hash"), "exact_dedup", "hashes")
     repeated = hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash", F.lit(1).alias("seen"))
     candidates = hashes.join(repeated, "hash", "left").groupBy("row").agg(
         F.count("*").alias("blocks"), F.count("seen").alias("seen")
     ).where("blocks = seen").select("row")
     blocks = materialize(blocks.join(candidates, "row"), "exact_dedup", "blocks")
-    names = materialize(_named(blocks, "block"), "exact_dedup", "names")
+    names = materialize(_named(blocks, "hash", "block"), "exact_dedup", "names")
     while (names.agg(F.max("pos")).first()[0] or 0) > 0:
         odd = F.col("pos") % 2 == 1
         pairs = names.groupBy("row", F.expr("pos div 2").alias("pos")).agg(
@@ -95,7 +102,6 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the id of the copy that stays, its group's size and the hash of its normalised text."""
-    marked = mark_copies(read(spark, root, "documents").select("doc_id", "text"))
-    return marked.select(
-        "input.doc_id", "keep_id", "group_size", "kept", F.sha2(normalised(F.col("input.text")), 256).alias("text_sha256")
-    )
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    marked = mark_copies(docs.withColumn("text_sha256", F.sha2(normalised(F.col("text")), 256)))
+    return marked.select("input.doc_id", "keep_id", "group_size", "kept", "input.text_sha256")

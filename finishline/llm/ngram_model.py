@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finishline.llm.common import in_fold, materialize, power_of_two, read
+from finishline.llm.common import cutoff, in_fold, materialize, power_of_two, read
 from finishline.llm.tokens import mix, slices
 
 END = np.uint64(0x0123456789ABCDEF)  # name of the token that closes each text
@@ -160,22 +160,6 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     return runs.groupBy("n", "bucket").applyInArrow(merge, "n int, gram long, trained long, total long")
 
 
-def _cut(df: DataFrame, value: str, weight: str, most: float) -> int:
-    """The least value v such that the weights of rows with at least v sum to no more than ``most``.
-
-    Values are grouped by their leading 5 bits first, so only a few hundred sums reach the driver.
-    """
-    unit = F.expr(f"shiftleft(1L, greatest(0, cast(floor(log2({value})) as int) - 4))")
-    rows = df.groupBy((F.floor(F.col(value) / unit) * unit).alias("v")).agg(F.sum(weight).alias("w")).collect()
-    cut, held = None, 0
-    for v, w in sorted(((r["v"], r["w"]) for r in rows), reverse=True):
-        held += w
-        if held > most:
-            return cut if cut is not None else 2 * v
-        cut = v
-    return cut if cut is not None else 1
-
-
 def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES) -> CountFilter:
     """A filter over ``entries`` (name long, count long, all counts two or more).
 
@@ -183,7 +167,7 @@ def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES) -> CountF
     """
     entries = entries.withColumn("levels", F.expr(f"1 + floor(ln(count / 2) / ln({LEVEL_BASE}) + 1e-9)"))
     room = filter_bytes * 8 / BITS_PER_ENTRY
-    kept = entries.where(F.col("count") >= _cut(entries, "count", "levels", room))
+    kept = entries.where(F.col("count") >= cutoff(entries, "count", "levels", room))
     used = kept.agg(F.sum("levels")).first()[0] or 1
     segments = power_of_two(used / (1 << 18))
     words = max(1, min(filter_bytes // 8, int(used * BITS_PER_ENTRY / 64)) // segments)
@@ -240,7 +224,7 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
     # Pairs kept per context, beside the context's own count.
     seen = pairs.groupBy(F.expr("shiftrightunsigned(gram, 32)").alias("ctx")).agg(F.sum("trained").alias("seen"))
     by_context = words.where("trained > 1").withColumn("ctx", F.expr("shiftrightunsigned(gram, 32)"))
-    least = _cut(words.withColumn("one", F.lit(1)), "total", "one", head_words)
+    least = cutoff(words.withColumn("one", F.lit(1)), "total", "one", head_words)
     head = (
         words.where(F.col("total") >= least).withColumn("ctx", F.expr("shiftrightunsigned(gram, 32)"))
         .join(seen, "ctx", "left").select("gram", "trained", F.coalesce("seen", F.lit(0)).alias("seen")).toPandas()
