@@ -41,6 +41,15 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+def range_names(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit name for each range of a sequence of codes; equal ranges have equal names wherever they stand."""
+    n = len(codes)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(codes * _powers_of(_BASE, n), out=sums[1:])
+    inverse = _powers_of(pow(_BASE, -1, 2**64), n + 1)  # an odd base has an inverse modulo 2**64
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -77,11 +86,7 @@ class Slice:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit name of the folded bytes from each start to its end."""
-        n = len(self.data)
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_CODES[self.data] * _powers_of(_BASE, n), out=sums[1:])
-        inverse = _powers_of(pow(_BASE, -1, 2**64), n + 1)
-        return mix((sums[ends] - sums[starts]) * inverse[starts])
+        return range_names(_CODES[self.data], starts, ends)
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:

@@ -85,6 +85,12 @@ def build_filter(keys: DataFrame, filter_bytes: int = FILTER_BYTES) -> np.ndarra
     return table
 
 
+def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the keys may be in a filter; no listed key is ever missed."""
+    word, wanted = _word_and_bits(keys, len(table))
+    return table[word] & wanted == wanted
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
     """Apply ``rules`` (host, path, verdict) to ``pages`` (page_id, url): the longest fitting rule decides.
 
@@ -110,8 +116,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     def pass_likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sent.value
         for batch in batches:
-            word, wanted = _word_and_bits(batch.column("key").to_numpy(), len(table))
-            yield batch.filter(pa.array(table[word] & wanted == wanted))
+            yield batch.filter(pa.array(may_hold(table, batch.column("key").to_numpy())))
 
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
