@@ -227,8 +227,8 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
     least = cutoff(words.withColumn("one", F.lit(1)), "total", "one", head_words)
     head = (
         words.where(F.col("total") >= least).withColumn("ctx", F.expr("shiftrightunsigned(gram, 32)"))
-        .join(seen, "ctx", "left").select("gram", "trained", F.coalesce("seen", F.lit(0)).alias("seen")).toPandas()
-    ).sort_values("gram")  # at most head_words rows
+        .join(seen, "ctx", "left").select("gram", "trained", F.coalesce("seen", F.lit(0)).alias("seen")).toArrow()
+    )  # at most head_words rows
     contexts = by_context.where(F.col("total") < least).join(seen, "ctx")
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,7 +247,7 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
     n_texts = int(docs.where(~F.col("held_out")).count())
     model = spark.sparkContext.broadcast({
         "bits": counted.bits, "segments": counted.segments, "names": head_names[order],
-        "trained": head["trained"].to_numpy(np.float64)[order], "seen": head["seen"].to_numpy(np.float64)[order],
+        "trained": head["trained"].to_numpy().astype(float)[order], "seen": head["seen"].to_numpy().astype(float)[order],
         "start_seen": float(seen.where(F.col("ctx") == int(START >> np.uint64(32))).agg(F.sum("seen")).first()[0] or 0),
     })
 

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finishline.llm.common import cutoff, in_fold, labelled_sample, read
+from finishline.llm.common import cutoff, in_fold, labelled_sample, materialize, read
 from finishline.llm.tokens import Slice, mix, slices
 
 SAMPLE_PER_CLASS = 10_000  # labelled texts used at most, per class
-MAX_TERMS = 1 << 20
+MAX_TERMS = 1 << 18
 STEM_BYTES = 4
 WORD_PRIOR = 2.0
 STEM_PRIOR = 1.0
@@ -153,10 +153,13 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
                     )
 
     schema = "kind int, term long, stem long, toxic long, clean long"
-    counts = texts.where("half = 0").select("text", "label").mapInArrow(count, schema).groupBy("kind", "term", "stem").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum(F.col("toxic") + F.col("clean")).alias("n")
-    ).withColumn("one", F.lit(1))
-    table = counts.where(F.col("n") >= cutoff(counts, "n", "one", MAX_TERMS)).toPandas()  # at most MAX_TERMS rows
+    counts = materialize(
+        texts.where("half = 0").select("text", "label").mapInArrow(count, schema).groupBy("kind", "term", "stem").agg(
+            F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum(F.col("toxic") + F.col("clean")).alias("n")
+        ).withColumn("one", F.lit(1)), "toxicity", "terms",
+    )
+    frequent = counts.where(F.col("n") >= cutoff(counts, "n", "one", MAX_TERMS)).drop("n", "one")
+    table = frequent.toArrow().to_pandas()  # at most MAX_TERMS rows
     stems, words = table[table.kind == 1].set_index("term"), table[table.kind == 0]
     toxic, clean = max(1, stems.toxic.sum()), max(1, stems.clean.sum())
     usual = toxic / (toxic + clean)

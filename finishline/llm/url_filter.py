@@ -79,9 +79,9 @@ def build_filter(keys: DataFrame, filter_bytes: int = FILTER_BYTES) -> np.ndarra
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(bits.view(np.int64))], ["word", "bits"])
 
     filled = keys.select("key").mapInArrow(place, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    placed = filled.toPandas()  # at most one row for each word of the filter
+    placed = filled.toArrow()  # at most one row for each word of the filter
     table = np.zeros(words, dtype=np.uint64)
-    table[placed["word"].to_numpy()] = placed["bits"].to_numpy(np.int64).view(np.uint64)
+    table[placed["word"].to_numpy()] = placed["bits"].to_numpy().view(np.uint64)
     return table
 
 
