@@ -92,7 +92,7 @@ def fit_rates(cells: DataFrame, targets: list[float]) -> tuple[Column, list[floa
     steps: list[list[float]] = []
     rate = F.lit(1.0)
     while len(steps) < MAX_STEPS:
-        excess = [(a - t) / t for a, t in zip(now, goals)]
+        excess = [(a - t) / t if a >= 1 else 0.0 for a, t in zip(now, goals)]  # without text there is nothing to fit
         if max(map(abs, excess)) <= TOLERANCE:
             break
         steps.append([pace * e for e in excess])
