@@ -65,6 +65,9 @@ class _PageParser(HTMLParser):
         if self.capturing:
             self.pending.append(data)
 
+    def handle_comment(self, data: str) -> None:
+        self._flush()  # a comment parts the text around it
+
     # element handling
     def handle_starttag(self, tag, attrs):
         self._flush()
@@ -123,7 +126,7 @@ class ListingParser(_PageParser):
         if box is None:
             if el.tag == "div" and el.has_class("listBox"):
                 el.state = {"area": None, "area_done": False, "sport": None,
-                            "comp": None, "comp_done": False, "link": None}
+                            "comp": None, "link": None}
                 self.box = el
             return
         s = box.state
@@ -132,9 +135,8 @@ class ListingParser(_PageParser):
             s["area_done"] = True
         elif el.tag == "img" and s["sport"] is None and self.inside(s["area"]):
             s["sport"] = el.attrs.get("alt", "")
-        if el.tag == "div" and el.has_class("competition") and not s["comp_done"]:
+        if el.tag == "div" and el.has_class("competition") and not self.inside(s["comp"]):
             s["comp"] = el
-            s["comp_done"] = True
         elif el.tag == "a" and s["link"] is None and self.inside(s["comp"]):
             s["link"] = el
             self.capture(el)

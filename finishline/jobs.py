@@ -525,12 +525,21 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     return I.ingest_audit(run, t.race_results)
 
 
-def ingest_event(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest of the event numbered 1; the new table is written as a snapshot."""
+def ingest_event(spark: SparkSession, root: str, ref: str = "1", dry_run: bool = False) -> DataFrame:
+    """Ingest one event, named by number or slug, and write the new results table as a snapshot.
 
+    An unknown or excluded event gives no rows and writes nothing.  A dry run writes nothing either and returns the
+    first and last five parsed rows of each race.
+    """
     t = RaceTables(spark, root)
+    target = I.accepted_event(t.race_events, t.rule_lines, ref)
+    if dry_run:
+        pages = I.event_pages(t.result_pages, t.race_distances, target)
+        return X.preview_parsed_results(X.parse_result_pages(X.current_result_pages(pages)))
+    if target.isEmpty():
+        return t.race_results.limit(0)
     rows, table = I.plan_event_ingest(
-        t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, ref="1",
+        t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, ref=ref,
         stage=writer("ingest_event"),
     )
     I.write_results(spark, table, new_output_dir(spark, "ingest_event"))
@@ -556,7 +565,7 @@ def ingest_results_stream(spark: SparkSession, root: str) -> DataFrame:
     t = RaceTables(spark, root)
     state = new_output_dir(spark, "ingest_results_stream")
     query, handler = start_result_stream(
-        spark, table_path(root, "result_pages"), state, t.race_results, t.race_distances, t.race_events, t.rule_lines
+        spark, table_path(spark, root, "result_pages"), state, t.race_results, t.race_distances, t.race_events, t.rule_lines
     )
     query.awaitTermination()
     return handler.latest_results()

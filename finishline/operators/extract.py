@@ -140,8 +140,11 @@ def extract_races(tokens: DataFrame, base_url: str = config.DEFAULT_BASE_URL) ->
         F.regexp_extract(tail, r"^([^/?]*)", 1).alias("code"),
         F.col("a.text").alias("label"),
     ).filter(~strip(F.col("label")).isin(*config.NON_TAB_LINK_TEXTS))
-    first = tabs.groupBy("event_id", "code").agg(F.min(F.struct("o", "label")).alias("f")).select(
-        "event_id", "code", F.col("f.label").alias("label")
+    first = tabs.groupBy("event_id", "code").agg(F.min(F.struct("o", "label")).alias("f"))
+    # A tab without a code and one with the code ``default`` name the same race; the later tab describes it.
+    race = F.when(F.col("code") == "", "default").otherwise(F.col("code"))
+    first = first.groupBy("event_id", race.alias("race")).agg(F.max(F.struct("f.o", "code", "f.label")).alias("f")).select(
+        "event_id", "f.code", "f.label"
     )
     looked = first.join(subevents, ["event_id", "label"], "left")
     metres = F.coalesce(F.nullif(F.col("metres"), F.lit(0)), D.label_metres(F.col("label")))

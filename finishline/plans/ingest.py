@@ -154,6 +154,18 @@ def resolve_event(events: DataFrame, ref: str) -> DataFrame:
     return events.filter(F.col("id") == ref).select(F.col("id").alias("event_id"))
 
 
+def accepted_event(events: DataFrame, rule_lines: DataFrame, ref: str) -> DataFrame:
+    """The event a caller names, or no row if it is unknown or excluded."""
+    excluded = resolve_excluded_events(rule_lines, events).select("event_id")
+    return resolve_event(events, ref).join(excluded, "event_id", "left_anti")
+
+
+def event_pages(result_pages: DataFrame, distances: DataFrame, target: DataFrame) -> DataFrame:
+    """The saved result pages of an event's races."""
+    races = distances.join(target, "event_id", "left_semi").select(F.col("id").alias("distance_id"))
+    return result_pages.join(races, "distance_id", "left_semi")
+
+
 def plan_event_ingest(
     result_pages: DataFrame,
     results: DataFrame,
@@ -167,11 +179,8 @@ def plan_event_ingest(
 
     An unknown or excluded event yields no rows and the stored table unchanged.
     """
-    target = resolve_event(events, ref).join(
-        resolve_excluded_events(rule_lines, events).select("event_id"), "event_id", "left_anti"
-    )
-    races = distances.join(target, "event_id", "left_semi").select(F.col("id").alias("distance_id"))
-    pages = result_pages.join(races, "distance_id", "left_semi")
+    target = accepted_event(events, rule_lines, ref)
+    pages = event_pages(result_pages, distances, target)
     parsed = stage(X.parse_result_pages(X.current_result_pages(pages, stage), stage), "parsed")
     excluded_ids = rules.rule_values(rule_lines, config.EXCLUDED_RESULTS).select(F.col("value").alias("id"))
     kept = last_row_per_id(parsed.join(broadcast_if_small(excluded_ids), "id", "left_anti"))

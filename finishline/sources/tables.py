@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -95,18 +96,26 @@ SCHEMAS = {
 }
 
 
-def table_path(root: str, name: str) -> str | None:
-    """The Parquet path of a table under root: ``name.parquet`` or a folder ``name``."""
+def table_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """The Parquet path of a table under root: ``name.parquet`` or a folder ``name``.
+
+    Spark itself looks for the path, so the root may be in any store it can read.  Only a path that does not exist
+    counts as a table not written yet; every other failure is raised.
+    """
     for candidate in (os.path.join(root, f"{name}.parquet"), os.path.join(root, name)):
-        if os.path.exists(candidate):
+        try:
+            spark.read.schema(SCHEMAS[name]).parquet(candidate)
             return candidate
+        except AnalysisException as failure:
+            if failure.getCondition() != "PATH_NOT_FOUND":
+                raise
     return None
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table with its explicit schema; a missing table is empty."""
     schema = SCHEMAS[name]
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

@@ -135,7 +135,9 @@ def page_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(RESULT_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if landing.endswith(".parquet") and not os.path.isdir(landing):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(path) and store.getFileStatus(path).isFile():
         folder, name = os.path.split(landing)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(landing)
