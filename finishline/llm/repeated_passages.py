@@ -16,16 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finishline.llm.anchors import anchored_runs
 from finishline.llm.common import materialize, numbered, power_of_two, read
 from finishline.llm.tokens import range_names, slices
 from finishline.llm.url_filter import build_filter, may_hold
+from finishline.session import broadcast_if_small
 
 WINDOW = 100
 SORTED_BYTES = 1 << 20  # suffixes sorted at once
+RUNS_AT_ONCE = 1 << 19  # compared within a task before any are sent on
 MOST_RUNS = 2048  # different runs of one anchor that one task may sort
 
 
@@ -85,6 +88,39 @@ def repeated_windows(runs: list[bytes], rank: np.ndarray, window: int) -> tuple[
     return run[by_place][later], offset[by_place][later]
 
 
+def named_windows(runs: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(run, offset, name) of every window; equal windows have equal names."""
+    size = np.array([len(r) for r in runs])
+    windows = size - window + 1
+    run = np.repeat(np.arange(len(runs)), windows)
+    offset = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
+    begin = (np.cumsum(size) - size)[run] + offset
+    codes = np.frombuffer(b"".join(runs), np.uint8).astype(np.uint64) + np.uint64(1)
+    return run, offset, range_names(codes, begin, begin + window)
+
+
+def shared_parts(runs: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(run, begin, end) of the part of each run that may hold repeated windows; runs without any are left out."""
+    run, offset, name = named_windows(runs, window)
+    order = np.argsort(name)
+    same = name[order][1:] == name[order][:-1]
+    shared = np.sort(order[np.append(same, False) | np.append(False, same)])
+    run, offset = run[shared], offset[shared]
+    first = np.flatnonzero(np.append(True, run[1:] != run[:-1])) if len(run) else np.zeros(0, np.int64)
+    last = np.append(first[1:], len(run)) - 1 if len(run) else first
+    return run[first], offset[first], offset[last] + window
+
+
+def joined_ranges(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same bytes in fewer ranges: those of one row that begin inside the one before are joined to it."""
+    order = np.lexsort((end, start, row))
+    row, start, end = row[order], start[order], end[order]
+    if len(row):
+        first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (start[1:] > end[:-1])))
+        row, start, end = row[first], start[first], np.maximum.reduceat(end, first)
+    return row, start, end
+
+
 def _anchor_counts(rows: DataFrame, window: int) -> DataFrame:
     """(anchor, runs) for anchors that occur more than once; runs is 2 if their runs differ, else 1."""
     size = rows.agg(F.sum(F.length("input.text"))).first()[0] or 0
@@ -137,8 +173,23 @@ def repeated_ranges(rows: DataFrame, window: int = WINDOW) -> DataFrame:
         [build_filter(counts.where(f"runs >= {n}").select(F.col("anchor").alias("key"))) for n in (1, 2)]
     )
 
+    def settle(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keep the earliest of equal runs; the others repeat it whole, so only the bytes they cover go on."""
+        table = pa.Table.from_batches(held)
+        keys = ["anchor", "context", "doc_id", "row", "start"]
+        order = pc.sort_indices(table.select(keys), sort_keys=[(k, "ascending") for k in keys]).to_numpy()
+        anchor, context, row, start, end = (table.column(c).to_numpy()[order] for c in ("anchor", "context", "row", "start", "end"))
+        first = np.append(True, (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1]))
+        yield from table.take(pa.array(order[first])).combine_chunks().to_batches()
+        row, start, end = joined_ranges(row[~first], start[~first], end[~first])
+        nothing = [pa.nulls(len(row), table.schema.field(c).type) for c in ("doc_id", "anchor", "context", "run")]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(row), nothing[0], pa.array(start), pa.array(end), *nothing[1:]], table.schema.names
+        )
+
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, differing = filters.value
+        held, size = [], 0
         for batch in batches:
             number = batch.column("row").to_numpy()
             for part in slices(batch.column("text")):
@@ -151,11 +202,17 @@ def repeated_ranges(rows: DataFrame, window: int = WINDOW) -> DataFrame:
                     part.data[a:b].tobytes() if w else None
                     for a, b, w in zip(first.tolist(), (last + window).tolist(), wanted.tolist())
                 ]
-                yield pa.RecordBatch.from_arrays([
+                held.append(pa.RecordBatch.from_arrays([
                     pa.array(number[part.first + row]), batch.column("doc_id").take(pa.array(part.first + row)),
                     pa.array(first - part.offsets[row]), pa.array(last - part.offsets[row] + window),
                     pa.array(anchor), pa.array(context), pa.array(texts, pa.binary()),
-                ], ["row", "doc_id", "start", "end", "anchor", "context", "run"])
+                ], ["row", "doc_id", "start", "end", "anchor", "context", "run"]))
+                size += len(at)
+                if size > RUNS_AT_ONCE:
+                    yield from settle(held)
+                    held, size = [], 0
+        if held:
+            yield from settle(held)
 
     id_type = rows.schema["input"].dataType["doc_id"].dataType.simpleString()
     found = materialize(
@@ -163,58 +220,59 @@ def repeated_ranges(rows: DataFrame, window: int = WINDOW) -> DataFrame:
             occurrences, f"row long, doc_id {id_type}, start long, end long, anchor long, context long, run binary"
         ), "repeated_passages", "occurrences",
     )
-    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "start")
-    earliest = materialize(
-        found.groupBy("anchor", "context").agg(F.min(place).alias("place"), F.first("run").alias("run")),
-        "repeated_passages", "earliest",
+    # Each task has sent one row per run at most, so no group grows with the number of copies.
+    by_place = Window.partitionBy("anchor", "context").orderBy(F.col("doc_id").isNull(), "doc_id", "row", "start")
+    ranked = materialize(
+        found.where("anchor is not null").withColumn("nth", F.row_number().over(by_place)).select(
+            "row", "doc_id", "start", "end", "anchor", (F.col("nth") > 1).alias("again"), F.when(F.col("nth") == 1, F.col("run")).alias("run")
+        ), "repeated_passages", "ranked",
+    )
+    whole = found.where("anchor is null").select("row", "start", "end").unionByName(
+        ranked.where("again").select("row", "start", "end")
     )
-    whole = found.join(earliest.select("anchor", "context", "place"), ["anchor", "context"]).where(
-        (F.col("row") != F.col("place.row")) | (F.col("start") != F.col("place.start"))
-    ).select("row", "start", "end")
 
-    per_anchor = earliest.where("run is not null").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    differing = earliest.where("run is not null").join(per_anchor, "anchor")
+    differing = ranked.where("run is not null").select("anchor", F.col("doc_id").isNull().alias("none"), "doc_id", "row", "start", "run")
     total = differing.agg(F.sum(F.length("run"))).first()[0] or 0
     groups = max(1, round(total / (4 * SORTED_BYTES)))
+    crowded = broadcast_if_small(differing.groupBy("anchor").count().where(f"count > {MOST_RUNS}").select("anchor"))
 
     def sort_runs(table: pa.Table) -> pa.Table:
         table = table.sort_by([("anchor", "ascending"), ("none", "ascending"), ("doc_id", "ascending"), ("row", "ascending"), ("start", "ascending")])
         runs, anchor = table.column("run").to_pylist(), table.column("anchor").to_numpy()
+        # Runs that only share their anchor need no sorting, nor do the ends of the others.
+        chosen, begin, end = shared_parts(runs, window)
+        runs = [runs[i][a:b] for i, a, b in zip(chosen.tolist(), begin.tolist(), end.tolist())]
+        anchor = anchor[chosen]
         ends = np.cumsum([len(r) for r in runs])
         turns = [*(np.flatnonzero(np.diff(anchor)) + 1).tolist(), len(anchor)]
         at, picked = 0, [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for turn, following in zip(turns, [*turns[1:], None]):
-            if following is None or ends[following - 1] - (ends[at - 1] if at else 0) > SORTED_BYTES:
+            if turn > at and (following is None or ends[following - 1] - (ends[at - 1] if at else 0) > SORTED_BYTES):
                 run, offset = repeated_windows(runs[at:turn], np.arange(turn - at), window)
                 picked.append((run + at, offset))
                 at = turn
         run, offset = map(np.concatenate, zip(*picked))
-        start = table.column("start").to_numpy()[run] + offset
-        return pa.table({"row": table.column("row").to_numpy()[run], "start": start, "end": start + window})
+        source = chosen[run]
+        start = table.column("start").to_numpy()[source] + begin[run] + offset
+        row, start, end = joined_ranges(table.column("row").to_numpy()[source], start, start + window)
+        return pa.table({"row": row, "start": start, "end": end})
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = batch.column("run").to_pylist()
             if runs:
-                size = np.array([len(r) for r in runs])
-                windows = size - window + 1
-                run = np.repeat(np.arange(len(runs)), windows)
-                offset = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
-                begin = (np.cumsum(size) - size)[run] + offset
-                codes = np.frombuffer(b"".join(runs), np.uint8).astype(np.uint64) + np.uint64(1)
-                name = range_names(codes, begin, begin + window).view(np.int64)
+                run, offset, name = named_windows(runs, window)
                 take = lambda c: batch.column(c).take(pa.array(run))
                 yield pa.RecordBatch.from_arrays(
-                    [take("none"), take("doc_id"), take("row"), pa.array(batch.column("start").to_numpy()[run] + offset), pa.array(name)],
+                    [take("none"), take("doc_id"), take("row"), pa.array(batch.column("start").to_numpy()[run] + offset), pa.array(name.view(np.int64))],
                     ["none", "doc_id", "row", "start", "name"],
                 )
 
-    flat = differing.select("anchor", "n", "place.*", "run")
-    sorted_ = flat.where(f"n <= {MOST_RUNS}").withColumn("group", F.expr(f"pmod(xxhash64(anchor), {groups})")).groupBy(
+    sorted_ = differing.join(crowded, "anchor", "left_anti").withColumn("group", F.expr(f"pmod(xxhash64(anchor), {groups})")).groupBy(
         "group"
     ).applyInArrow(sort_runs, "row long, start long, end long")
     # Anchors of a very common line have too many runs for one task: their windows are named and dealt out singly.
-    windows = flat.where(f"n > {MOST_RUNS}").select("none", "doc_id", "row", "start", "run").mapInArrow(
+    windows = differing.join(crowded, "anchor", "left_semi").select("none", "doc_id", "row", "start", "run").mapInArrow(
         cut_runs, f"none boolean, doc_id {id_type}, row long, start long, name long"
     )
     first = windows.groupBy("name").agg(F.min(F.struct("none", "doc_id", "row", "start")).alias("first"), F.count("*").alias("n"))
