@@ -208,10 +208,10 @@ def repeated_ranges(rows: DataFrame, window: int = WINDOW) -> DataFrame:
                     pa.array(anchor), pa.array(context), pa.array(texts, pa.binary()),
                 ], ["row", "doc_id", "start", "end", "anchor", "context", "run"]))
                 size += len(at)
-                if size > RUNS_AT_ONCE:
+                if size >= RUNS_AT_ONCE:
                     yield from settle(held)
                     held, size = [], 0
-        if held:
+        if size:
             yield from settle(held)
 
     id_type = rows.schema["input"].dataType["doc_id"].dataType.simpleString()
