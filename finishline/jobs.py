@@ -9,6 +9,7 @@ snapshots under the session's work folder (see ``finishline.session``).
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -482,47 +483,50 @@ def resolve_excluded_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purge_excluded_events(spark: SparkSession, root: str) -> DataFrame:
-    """Results without those of excluded events, written as a new snapshot."""
+    """Results without those of excluded events, written as a new snapshot beside a report of rows removed per event."""
 
     t = RaceTables(spark, root)
     excluded = I.resolve_excluded_events(t.rule_lines, t.race_events)
     kept = I.purge_excluded_events(t.race_results, t.race_distances, excluded)
-    return I.write_results(spark, kept, new_output_dir(spark, "purge_excluded_events"))
+    out = new_output_dir(spark, "purge_excluded_events")
+    write_snapshot(I.removed_per_event(t.race_results, t.race_distances, excluded), os.path.join(out, "report"))
+    return I.write_results(spark, kept, os.path.join(out, "results"))
 
 
 def impute_gender(spark: SparkSession, root: str) -> DataFrame:
-    """Genders after filling, per result id; the filled table is written as a new snapshot."""
+    """Genders after filling, per result id; the filled table is written as a new snapshot beside the number filled."""
 
     t = RaceTables(spark, root)
     filled = I.impute_gender(t.race_results)
     out = new_output_dir(spark, "impute_gender")
-    written = I.write_results(spark, filled.drop("filled"), out)
+    write_snapshot(filled.agg(F.count_if("filled").alias("genders_filled")), os.path.join(out, "report"))
+    written = I.write_results(spark, filled.drop("filled"), os.path.join(out, "results"))
     old = t.race_results.select("id", F.col("gender").alias("old"))
     return written.join(old, "id", "left").select(
         "id", "gender", (F.col("old").isNull() & F.col("gender").isNotNull()).alias("filled")
     )
 
 
-def ingest_results(spark: SparkSession, root: str) -> DataFrame:
-    """Full ingest (not incremental, no purge), written as a new snapshot."""
-
+def _full_ingest(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """The new results table and the report per race, both written under one folder."""
     t = RaceTables(spark, root)
     run = I.plan_ingest(
-        t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, stage=writer("ingest_results")
+        t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, stage=writer(job)
     )
-    return I.write_results(spark, run.results, new_output_dir(spark, "ingest_results"))
+    out = new_output_dir(spark, job)
+    run.results = I.write_results(spark, run.results, os.path.join(out, "results"))
+    write_snapshot(I.ingest_audit(run, t.race_results), os.path.join(out, "report"))
+    return run.results, spark.read.parquet(os.path.join(out, "report"))
+
+
+def ingest_results(spark: SparkSession, root: str) -> DataFrame:
+    """Full ingest (not incremental, no purge), written as a new snapshot beside a report per race."""
+    return _full_ingest(spark, root, "ingest_results")[0]
 
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per race: rows parsed, replaced, genders filled, for a full ingest."""
-
-    t = RaceTables(spark, root)
-    run = I.plan_ingest(
-        t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, stage=writer("ingest_audit")
-    )
-    written = I.write_results(spark, run.results, new_output_dir(spark, "ingest_audit"))
-    run.results = written
-    return I.ingest_audit(run, t.race_results)
+    return _full_ingest(spark, root, "ingest_audit")[1]
 
 
 def ingest_event(spark: SparkSession, root: str, ref: str = "1", dry_run: bool = False) -> DataFrame:

@@ -48,6 +48,14 @@ def purge_excluded_events(results: DataFrame, distances: DataFrame, excluded_eve
     return results.join(excluded_race_ids_of_events(distances, excluded_events), "distance_id", "left_anti")
 
 
+def removed_per_event(results: DataFrame, distances: DataFrame, excluded_events: DataFrame) -> DataFrame:
+    """How many stored results a purge removes, per excluded event that has any."""
+    races = distances.join(excluded_events.select("event_id"), "event_id", "left_semi").select(
+        F.col("id").alias("distance_id"), "event_id"
+    )
+    return results.join(races, "distance_id").groupBy("event_id").agg(F.count(F.lit(1)).alias("removed"))
+
+
 def impute_gender(results: DataFrame) -> DataFrame:
     """Fill NULL genders with the commonest known gender of the same raw name (M on a tie).
 
@@ -114,7 +122,8 @@ def plan_ingest(
     parsed_races = parsed.select("distance_id").distinct()
     new = replace_races(stored, parsed_races, kept)
     if impute:
-        new = impute_gender(new).drop("filled")
+        # Filling genders reads the merged table three times.
+        new = impute_gender(stage(new, "merged")).drop("filled")
     return IngestRun(new.select(*RESULT_COLUMNS), parsed, chosen, excluded_ids)
 
 

@@ -8,6 +8,7 @@ import tempfile
 
 from finishline.plans import catalog as C
 from finishline.plans import ingest as I
+from finishline.session import writer
 from finishline.sources.tables import RaceTables
 
 from .compare import rows_of_spark
@@ -17,10 +18,13 @@ def test_ingest_rerun_is_idempotent(spark, data_dir):
     t = RaceTables(spark, os.path.join(data_dir, "sf0.001"))
     out = tempfile.mkdtemp(prefix="ingest-test-", dir="/tmp")
     first = I.write_results(
-        spark, I.plan_ingest(t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines).results,
-        os.path.join(out, "first"),
+        spark, I.plan_ingest(
+            t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, stage=writer("first")
+        ).results, os.path.join(out, "first"),
     )
-    second = I.plan_ingest(t.result_pages, first, t.race_distances, t.race_events, t.rule_lines).results
+    second = I.plan_ingest(
+        t.result_pages, first, t.race_distances, t.race_events, t.rule_lines, stage=writer("second")
+    ).results
     assert rows_of_spark(second) == rows_of_spark(first)
     assert first.count() == first.select("id").distinct().count()
 
