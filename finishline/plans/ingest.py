@@ -128,7 +128,10 @@ def plan_ingest(
 
 
 def ingest_audit(run: IngestRun, before: DataFrame) -> DataFrame:
-    """Per race chosen: rows parsed, whether stored rows were replaced, genders filled."""
+    """Per race chosen: rows parsed, whether stored rows were replaced, genders filled.
+
+    A gender counts as filled if it is set now and was missing before; rows that are new count too.
+    """
     parsed = run.parsed.groupBy("distance_id").agg(F.count(F.lit(1)).alias("parsed"))
     old = before.select("id", F.col("gender").alias("old_gender"))
     filled = (
