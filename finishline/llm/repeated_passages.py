@@ -111,6 +111,26 @@ def shared_parts(runs: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray
     return run[first], offset[first], offset[last] + window
 
 
+def distinct_parts(runs: list[bytes], window: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """(run, begin, end) of the parts left to compare, and of those that equal a part of an earlier run.
+
+    Copies that stand between different neighbours have different runs but equal parts; one of them is enough to sort.
+    What it shared only with its copies is then shared no more, so it may shrink or go.
+    """
+    run, begin, end = np.arange(len(runs)), np.zeros(len(runs), np.int64), np.array([len(r) for r in runs], np.int64)
+    equal = [(run[:0], begin[:0], end[:0])]
+    while True:
+        chosen, a, b = shared_parts([runs[i][x:y] for i, x, y in zip(run.tolist(), begin.tolist(), end.tolist())], window)
+        run, begin, end = run[chosen], begin[chosen] + a, begin[chosen] + b
+        earliest: dict[bytes, int] = {}
+        parts = [runs[i][x:y] for i, x, y in zip(run.tolist(), begin.tolist(), end.tolist())]
+        again = np.array([earliest.setdefault(part, n) != n for n, part in enumerate(parts)], dtype=bool)
+        equal.append((run[again], begin[again], end[again]))
+        run, begin, end = run[~again], begin[~again], end[~again]
+        if 8 * np.count_nonzero(again) <= len(again):  # each further look is at fewer parts by an eighth at least
+            return [run, begin, end], [np.concatenate(v) for v in zip(*equal)]
+
+
 def joined_ranges(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The same bytes in fewer ranges: those of one row that begin inside the one before are joined to it."""
     order = np.lexsort((end, start, row))
@@ -240,7 +260,7 @@ def repeated_ranges(rows: DataFrame, window: int = WINDOW) -> DataFrame:
         table = table.sort_by([("anchor", "ascending"), ("none", "ascending"), ("doc_id", "ascending"), ("row", "ascending"), ("start", "ascending")])
         runs, anchor = table.column("run").to_pylist(), table.column("anchor").to_numpy()
         # Runs that only share their anchor need no sorting, nor do the ends of the others.
-        chosen, begin, end = shared_parts(runs, window)
+        (chosen, begin, end), equal = distinct_parts(runs, window)
         runs = [runs[i][a:b] for i, a, b in zip(chosen.tolist(), begin.tolist(), end.tolist())]
         anchor = anchor[chosen]
         ends = np.cumsum([len(r) for r in runs])
@@ -252,9 +272,11 @@ def repeated_ranges(rows: DataFrame, window: int = WINDOW) -> DataFrame:
                 picked.append((run + at, offset))
                 at = turn
         run, offset = map(np.concatenate, zip(*picked))
-        source = chosen[run]
-        start = table.column("start").to_numpy()[source] + begin[run] + offset
-        row, start, end = joined_ranges(table.column("row").to_numpy()[source], start, start + window)
+        source, first, last = (
+            np.concatenate(v) for v in zip((chosen[run], begin[run] + offset, begin[run] + offset + window), equal)
+        )
+        start = table.column("start").to_numpy()[source]
+        row, start, end = joined_ranges(table.column("row").to_numpy()[source], start + first, start + last)
         return pa.table({"row": row, "start": start, "end": end})
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
