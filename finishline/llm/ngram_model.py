@@ -34,7 +34,7 @@ PAIR_WEIGHT = 0.75  # share of a context's seen pairs that is trusted
 HEAD_WORDS = 1 << 18
 FILTER_BYTES = 32 << 20
 BITS_PER_ENTRY = 16
-MERGE_ROWS = 1 << 21
+MERGE_ROWS = 1 << 20
 
 
 def _tokens(part) -> tuple[np.ndarray, np.ndarray]:
@@ -161,8 +161,9 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
 
 def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES) -> CountFilter:
-    """A filter over ``entries`` (name long, count long, all counts two or more).
+    """A filter over ``entries`` (name long, tag int, count long, all counts two or more).
 
+    Tag 0 stands for pairs; others name a word as a context, see ``_context``.
     At most ``filter_bytes`` are used: names with small counts stay out if the rest would not fit.
     """
     entries = entries.withColumn("levels", F.expr(f"1 + floor(ln(count / 2) / ln({LEVEL_BASE}) + 1e-9)"))
@@ -174,9 +175,12 @@ def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES) -> CountF
 
     def segment_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.column("name").to_numpy().view(np.uint64)
+            names, tag = batch.column("name").to_numpy().view(np.uint64), batch.column("tag").to_numpy().astype(np.uint64)
+            names = np.where(tag > 0, _context(names, tag), names)
             segment = ((mix(names) >> np.uint64(40)) % np.uint64(segments)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(segment), *batch.columns], ["segment", "name", "count"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(segment), pa.array(names.view(np.int64)), batch.column("count")], ["segment", "name", "count"]
+            )
 
     def fill(table: pa.Table) -> pa.Table:
         segment = table.column("segment")[0].as_py()
@@ -189,7 +193,7 @@ def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES) -> CountF
         return pa.table({"segment": pa.array([segment], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary())})
 
     built = (
-        kept.select("name", "count").mapInArrow(segment_of, "segment int, name long, count long")
+        kept.select("name", "tag", "count").mapInArrow(segment_of, "segment int, name long, count long")
         .groupBy("segment").applyInArrow(fill, "segment int, bits binary")
     )
     bits = np.zeros((segments, words), dtype=np.uint64)
@@ -198,9 +202,9 @@ def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES) -> CountF
     return CountFilter(bits.reshape(-1), segments)
 
 
-def _context(word: np.ndarray, tag: int) -> np.ndarray:
+def _context(word: np.ndarray, tag: int | np.ndarray) -> np.ndarray:
     """The filter name under which a context's total (tag 1) or its seen pairs (tag 2) are kept."""
-    return mix((word >> np.uint64(32)) + np.uint64(tag << 40))
+    return mix((word >> np.uint64(32)) + (np.uint64(tag) << np.uint64(40)))
 
 
 def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int = FILTER_BYTES) -> DataFrame:
@@ -231,15 +235,8 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
     )  # at most head_words rows
     contexts = by_context.where(F.col("total") < least).join(seen, "ctx")
 
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gram = batch.column("gram").to_numpy().view(np.uint64)
-            for tag, column in ((1, "trained"), (2, "seen")):
-                name = _context(gram, tag).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(name), batch.column(column)], ["name", "count"])
-
-    entries = pairs.select(F.col("gram").alias("name"), F.col("trained").alias("count")).unionByName(
-        contexts.select("gram", "trained", "seen").mapInArrow(named, "name long, count long")
+    entries = pairs.select(F.col("gram").alias("name"), F.lit(0).alias("tag"), F.col("trained").alias("count")).unionByName(
+        contexts.selectExpr("gram as name", "stack(2, 1, trained, 2, seen) as (tag, count)")
     )
     counted = build_filter(entries, filter_bytes)
     head_names = head["gram"].to_numpy().view(np.uint64)
