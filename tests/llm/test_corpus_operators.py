@@ -254,3 +254,13 @@ def test_mixture_meets_targets(spark, docs, empty):
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() >= docs.count()
     assert mixing.mix_documents(empty).count() == 0
+
+
+def test_equal_parts_are_sorted_once():
+    """Copies between different neighbours, as in a passage quoted by many texts, leave one part at most."""
+    passage = b"the quick brown fox"
+    runs = [bytes([65 + i]) * 3 + passage + bytes([97 + i]) * 3 for i in range(6)]
+    left, equal = repeated_passages.distinct_parts(runs, 10)
+    assert len(left[0]) == 0  # the earliest shares nothing but with its copies
+    assert [runs[i][a:b] for i, a, b in zip(*equal)] == [passage] * 5
+    assert sorted(equal[0].tolist()) == [1, 2, 3, 4, 5]
