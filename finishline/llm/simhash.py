@@ -148,8 +148,9 @@ def mark_near_copies(
     """Group texts whose fingerprints are connected by steps of at most ``radius`` bits.
 
     Returns the carried columns of every input row (all by default; doc_id must be one) as struct ``input`` with row,
-    fingerprint (long) and component_id, the smallest doc_id of its group.  Texts without words, null ones too, share fingerprint zero and are linked like any other.  A null
-    doc_id never names a group that has another.  Repeated rows fall into one group.
+    fingerprint (long), root, which tells groups apart, and component_id, the smallest doc_id of its group.  Groups
+    share a component_id where ids are null or repeat.  Texts without words, null ones too, share fingerprint zero and
+    are linked like any other.  A null doc_id never names a group that has another.  Repeated rows fall into one group.
     """
     # Row numbers are written with the rows: they tell repeated ids apart.
     prints = materialize(
@@ -162,7 +163,7 @@ def mark_near_copies(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = rooted.join(named, "root").select("fingerprint", "component_id")
+    groups = rooted.join(named, "root").select("fingerprint", "root", "component_id")
     return prints.join(groups, "fingerprint")
 
 
@@ -170,7 +171,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The input rows and columns with one row of each group of near copies: the one with the smallest doc_id."""
     marked = mark_near_copies(docs)
     key = F.struct(F.col("input.doc_id").isNull().alias("none"), F.col("input.doc_id"), "row")
-    kept = marked.groupBy("component_id").agg(F.min(key).alias("key")).select(F.col("key.row").alias("row"))
+    kept = marked.groupBy("root").agg(F.min(key).alias("key")).select(F.col("key.row").alias("row"))
     return marked.join(kept, "row", "left_semi").select("input.*")
 
 

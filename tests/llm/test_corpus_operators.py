@@ -89,6 +89,15 @@ def test_near_copies(docs, texts, empty):
     assert simhash.mark_near_copies(empty).count() == 0
 
 
+def test_different_texts_survive_null_and_repeated_ids(spark):
+    """Made-up texts: six different ones, each with a copy, under null ids or one shared id."""
+    rnd = random.Random(8)
+    some = [" ".join("".join(rnd.choice("abcde") for _ in range(5)) for _ in range(50)) for _ in range(6)]
+    rows = [(None if i < 3 else 7, t) for i, t in enumerate(some) for _ in range(2)]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in kept) == sorted(some)
+
+
 @pytest.mark.parametrize("radius", [2, 3])
 def test_links_connect_all_close_fingerprints(spark, radius):
     rnd = random.Random(radius)
