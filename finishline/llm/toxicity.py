@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finishline.llm.common import cutoff, in_fold, labelled_sample, materialize, read
+from finishline.llm.common import in_fold, labelled_sample, materialize, read
 from finishline.llm.tokens import Slice, mix, slices
 
 SAMPLE_PER_CLASS = 10_000  # labelled texts used at most, per class
-MAX_TERMS = 1 << 18
 STEM_BYTES = 4
 WORD_PRIOR = 2.0
 STEM_PRIOR = 1.0
@@ -155,24 +154,23 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     schema = "kind int, term long, stem long, toxic long, clean long"
     counts = materialize(
         texts.where("half = 0").select("text", "label").mapInArrow(count, schema).groupBy("kind", "term", "stem").agg(
-            F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum(F.col("toxic") + F.col("clean")).alias("n")
-        ).withColumn("one", F.lit(1)), "toxicity", "terms",
+            F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+        ), "toxicity", "terms",
     )
-    frequent = counts.where(F.col("n") >= cutoff(counts, "n", "one", MAX_TERMS)).drop("n", "one")
-    table = frequent.toArrow().to_pandas()  # at most MAX_TERMS rows
-    stems, words = table[table.kind == 1].set_index("term"), table[table.kind == 0]
-    toxic, clean = max(1, stems.toxic.sum()), max(1, stems.clean.sum())
+    stems, words = counts.where("kind = 1"), counts.where("kind = 0")
+    toxic, clean = (max(1, n or 0) for n in stems.agg(F.sum("toxic"), F.sum("clean")).first())
     usual = toxic / (toxic + clean)
-    share = (stems.toxic + STEM_PRIOR * usual) / (stems.toxic + stems.clean + STEM_PRIOR)
-    prior = words.stem.map(share).fillna(usual).to_numpy()
-    odds = lambda a, b: np.log(a / b) - np.log(toxic / clean)
-    model = ToxicityModel(
-        np.concatenate([stems.index.to_numpy(np.int64), words.term.to_numpy(np.int64)]).view(np.uint64),
-        np.concatenate([
-            odds(share.to_numpy(), 1 - share.to_numpy()),
-            odds(words.toxic.to_numpy() + WORD_PRIOR * prior, words.clean.to_numpy() + WORD_PRIOR * (1 - prior)),
-        ]).astype(float),
+    odds = lambda a, b: (F.log(a / b) - float(np.log(toxic / clean))).alias("odds")
+    shares = stems.select(
+        "stem", ((F.col("toxic") + STEM_PRIOR * usual) / (F.col("toxic") + F.col("clean") + STEM_PRIOR)).alias("share")
     )
+    share = F.col("share")
+    scored = shares.select(F.col("stem").alias("term"), odds(share, 1 - share)).unionByName(
+        words.join(shares, "stem").select(
+            "term", odds(F.col("toxic") + WORD_PRIOR * share, F.col("clean") + WORD_PRIOR * (1 - share))
+        )
+    ).toArrow()  # every term of the sample, 16 bytes each
+    model = ToxicityModel(scored["term"].to_numpy().view(np.uint64), scored["odds"].to_numpy())
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

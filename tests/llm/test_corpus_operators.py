@@ -201,6 +201,17 @@ def test_toxic_and_junk_texts_are_found(spark, docs, empty):
     assert quality.with_statistics(docs).select(quality.learn(measured, none).score()).count() == docs.count()
 
 
+def test_every_term_of_the_sample_is_scored(spark):
+    """Made-up texts with more different words than a table of frequent terms would hold."""
+    table = spark.range(80).selectExpr(
+        "id as doc_id", "array_join(transform(sequence(1, 10000), i -> concat(hex(i), 'x', id)), ' ') as text"
+    )
+    labels = table.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    used = table.where("pmod(xxhash64(doc_id, 'half'), 2) = 0").count() * 10_000
+    assert used > 1 << 18
+    assert len(toxicity.learn(table, labels).terms) > used
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.com/x": ("com/", "allow"), "https://Example.com/en/": ("example.com/en/", "block"),
