@@ -102,8 +102,11 @@ class ToxicityModel:
         a, b = self.weights
         return float(1 / (1 + np.exp(-np.clip(a + b * np.log1p(evidence), -30, 30))))
 
-    def fit(self, rows: list[tuple[int, int, list[float]]]) -> None:
-        """Fit both laws to (label, words, segment sums) of labelled texts that gave no term scores."""
+    def fit(self, rows: list[tuple[int, int, list[float]]], weight: dict[int, float]) -> None:
+        """Fit both laws to (label, words, segment sums) of labelled texts that gave no term scores.
+
+        ``weight`` says how many labelled texts of its class each one stands for.
+        """
         clean = [(max(n, 1), max(s, default=0.0)) for label, n, s in rows if not label]
         if clean:
             n, best = np.array(clean, dtype=float).T
@@ -114,20 +117,29 @@ class ToxicityModel:
             self.rate, self.density = float(rates[fit.argmax()]), float(density[fit.argmax()])
         x = np.array([np.log1p(self.evidence(n, [(0, 0, v) for v in s])) for _, n, s in rows])
         y = np.array([label for label, _, _ in rows], dtype=float)
+        k = np.array([weight[label] for label, _, _ in rows], dtype=float)
+        k *= len(k) / max(k.sum(), 1.0)  # the penalty keeps its share
         w = np.array([-2.0, 1.0])
         design = np.stack([np.ones_like(x), x], axis=1) if len(x) else np.zeros((0, 2))
+        loss = lambda w: k @ np.logaddexp(0, (1 - 2 * y) * (design @ w)) + 0.05 * w @ w
         for _ in range(50):  # Newton steps of a lightly penalised logistic fit
             p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-            slope = design.T @ (p - y) + 0.1 * w
-            w = w - np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2), slope)
+            slope = design.T @ (k * (p - y)) + 0.1 * w
+            step = np.linalg.solve((design * (k * p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2), slope)
+            while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:  # rare classes can make a step too long
+                step /= 2
+            w = w - step
         self.weights = (float(w[0]), float(w[1]))
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Learn from up to ``per_class`` texts of each class of ``labels`` (doc_id, toxic).
 
-    Half of them give the term scores, half the two laws.  Without labels every text scores as neutral.
+    Half of them give the term scores, half the two laws.  Scores are weighted back to the classes' shares among all
+    labels, so that they do not depend on how many texts are used.  Without labels every text scores as neutral.
     """
+    sizes = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("toxic").count().collect()
+    weight = {r["toxic"]: r["count"] / min(r["count"], per_class) for r in sizes}
     sample = F.broadcast(labelled_sample(labels, "toxic", per_class))  # at most 2 * per_class rows
     texts = docs.select("doc_id", "text").join(sample, "doc_id").withColumn(
         "half", F.expr("pmod(xxhash64(doc_id, 'half'), 2)").cast("int")
@@ -186,7 +198,7 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
         measure, "label int, words long, sums array<double>"
     )
     # Of each text only its best segments count here, so what is gathered follows the number of texts.
-    model.fit([tuple(r) for r in held.select("label", "words", F.slice("sums", 1, 64)).collect()])
+    model.fit([tuple(r) for r in held.select("label", "words", F.slice("sums", 1, 64)).collect()], weight)
     return model
 
 

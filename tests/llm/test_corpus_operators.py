@@ -212,6 +212,16 @@ def test_every_term_of_the_sample_is_scored(spark):
     assert len(toxicity.learn(table, labels).terms) > used
 
 
+def test_toxicity_scores_keep_the_true_class_shares(spark):
+    """Made-up texts: a tenth are toxic, and as many clean ones hold the same insult."""
+    rnd = random.Random(6)
+    salad = lambda: " ".join("".join(rnd.choice("abcde") for _ in range(4)) for _ in range(30))
+    rows = [(i, salad() + (" vileword nastyword" if i % 10 < 2 else ""), int(i % 10 == 0)) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.find_toxicity(table, toxicity.learn(table, table.select("doc_id", "toxic"), per_class=300))
+    assert 0.07 < found.agg(F.avg("score")).first()[0] < 0.13
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.com/x": ("com/", "allow"), "https://Example.com/en/": ("example.com/en/", "block"),
