@@ -4,8 +4,9 @@ Word and word-pair counts of the whole training part are summed in Spark by
 64-bit name.  Pairs seen at least twice go into a Bloom filter by quantised
 count: a pair whose count has level q is entered q times, once per level, so a
 reader recovers the level by probing upward until a probe fails.  The filter is
-built in segments, one per range of names, and never exceeds ``filter_bytes``:
-a larger corpus raises the least count a pair needs to be kept.
+built in segments, one per range of names, and never exceeds ``filter_bytes``.
+In a larger corpus only frequent pairs fit; tokens that need others are joined
+to the full count table, so what is known of pairs grows with the corpus.
 
 A word's probability after its predecessor interpolates the recovered pair
 count with the word's own smoothed share of the corpus.  Frequent words are
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline.llm.common import cutoff, in_fold, materialize, power_of_two, read
@@ -78,10 +79,10 @@ def _probe(names: np.ndarray, level: int, words_per_segment: int, segments: int)
 
 
 class CountFilter:
-    """Read access to the filter's bits."""
+    """Read access to the filter's bits.  Names with counts below ``least`` were not entered."""
 
-    def __init__(self, bits: np.ndarray, segments: int):
-        self.bits, self.segments = bits, segments
+    def __init__(self, bits: np.ndarray, segments: int, least: int = 2):
+        self.bits, self.segments, self.least = bits, segments, least
 
     def counts(self, names: np.ndarray) -> np.ndarray:
         """Approximate counts; 0 for names that were not entered."""
@@ -96,6 +97,12 @@ class CountFilter:
         return np.where(level > 0, 2 * LEVEL_BASE ** (level - 0.5), 0.0)
 
 
+def _as_read(count: str) -> Column:
+    """An exact count of two or more as ``CountFilter.counts`` gives it; 0 for null."""
+    level = F.floor(F.log(F.col(count) / 2) / float(np.log(LEVEL_BASE)) + 1e-9)
+    return F.coalesce(2 * F.pow(F.lit(LEVEL_BASE), level + 0.5), F.lit(0.0))
+
+
 def count_ngrams(docs: DataFrame) -> DataFrame:
     """Counts of every word and of every pair seen twice or more: (n, gram, trained, total).
 
@@ -168,7 +175,8 @@ def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES) -> CountF
     """
     entries = entries.withColumn("levels", F.expr(f"1 + floor(ln(count / 2) / ln({LEVEL_BASE}) + 1e-9)"))
     room = filter_bytes * 8 / BITS_PER_ENTRY
-    kept = entries.where(F.col("count") >= cutoff(entries, "count", "levels", room))
+    least = cutoff(entries, "count", "levels", room)
+    kept = entries.where(F.col("count") >= least)
     used = kept.agg(F.sum("levels")).first()[0] or 1
     segments = power_of_two(used / (1 << 18))
     words = max(1, min(filter_bytes // 8, int(used * BITS_PER_ENTRY / 64)) // segments)
@@ -199,7 +207,7 @@ def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES) -> CountF
     bits = np.zeros((segments, words), dtype=np.uint64)
     for row in built.collect():  # at most filter_bytes in all
         bits[row["segment"]] = np.frombuffer(row["bits"], dtype=np.uint64)
-    return CountFilter(bits.reshape(-1), segments)
+    return CountFilter(bits.reshape(-1), segments, least)
 
 
 def _context(word: np.ndarray, tag: int | np.ndarray) -> np.ndarray:
@@ -207,6 +215,35 @@ def _context(word: np.ndarray, tag: int | np.ndarray) -> np.ndarray:
     return mix((word >> np.uint64(32)) + (np.uint64(tag) << np.uint64(40)))
 
 
+def _resolve(scored: DataFrame, pairs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """(row, gram, n, later, value) of the tokens whose pair or context the filter does not hold.
+
+    ``value`` is the token's log10 probability, without its own share if ``later``; ``n`` is 0, as the token is counted
+    with the rare words.  Keys that need no partner are spread, so that none of them gathers in one task.
+    """
+    fields = ["pair", "word", "is_rare", "single", "seen", "before"]
+    apart = -1 - F.shiftrightunsigned(F.xxhash64("row", "pair"), 1)
+    tokens = scored.select("row", F.explode(F.arrays_zip(*fields)).alias("t")).select("row", "t.*").withColumn(
+        "ctx", F.when(F.col("seen") < 0, F.shiftrightunsigned("pair", 32)).otherwise(apart)
+    )
+    by_context = contexts.groupBy("ctx").agg(F.max("trained").alias("ctx_trained"), F.max("seen").alias("ctx_seen"))
+    known = F.col("seen") >= 0
+    joined = tokens.join(by_context, "ctx", "left").join(
+        pairs.select(F.col("gram").alias("pair"), F.col("trained").alias("pair_trained")), "pair", "left"
+    ).withColumn("before", F.when(known, F.col("before")).otherwise(_as_read("ctx_trained"))).withColumn(
+        "seen", F.when(known, F.col("seen")).otherwise(_as_read("ctx_seen"))
+    ).withColumn("before", F.greatest("before", "seen", F.lit(1.0))).withColumn(
+        "found", F.least(_as_read("pair_trained"), "seen")
+    ).withColumn("later", F.col("is_rare") & (F.col("found") == 0))
+    single = F.when(F.col("later"), 1.0).otherwise(F.col("single"))
+    rest = 1 - PAIR_WEIGHT * F.col("seen") / F.col("before")
+    return joined.select(
+        "row", F.when(F.col("is_rare"), F.col("word")).otherwise(F.xxhash64("row")).alias("gram"), F.lit(0).alias("n"),
+        F.col("later").cast("int").alias("later"),
+        F.log10(single * rest + PAIR_WEIGHT * F.col("found") / F.col("before")).alias("value"),
+    )
+
+
 def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """Score every text under a model learnt from the rows that are not held out.
 
@@ -239,6 +276,7 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
         contexts.selectExpr("gram as name", "stack(2, 1, trained, 2, seen) as (tag, count)")
     )
     counted = build_filter(entries, filter_bytes)
+    partial = counted.least > 2
     head_names = head["gram"].to_numpy().view(np.uint64)
     order = np.argsort(head_names)
     n_texts = int(docs.where(~F.col("held_out")).count())
@@ -265,6 +303,8 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
                 context_count = count.copy()
                 context_seen[rare] = bloom.counts(_context(names[rare], 2))
                 context_count[rare] = bloom.counts(_context(names[rare], 1))
+                if partial:
+                    context_seen[rare[(context_seen[rare] == 0) | (context_count[rare] == 0)]] = -1  # not known here
                 # What a token's predecessor says about it.
                 before_seen, before_count = np.empty_like(count), np.empty_like(count)
                 before_seen[1:], before_count[1:] = context_seen[:-1], context_count[:-1]
@@ -277,39 +317,50 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
                 rest = 1 - PAIR_WEIGHT * before_seen / before_count
                 single = (count + share) / total
                 # Rare words without a known pair leave their own share to the exact count joined below.
-                later = ~frequent & ~hit
+                unsettled = (before_seen != 0) & ~hit if partial else np.zeros(len(names), bool)
+                later = ~frequent & ~hit & ~unsettled
                 value = np.log10(np.where(later, 1.0, single) * rest + PAIR_WEIGHT * pair / before_count)
+                value[unsettled] = 0
                 row_sum = lambda v: np.add.reduceat(v, begins[:-1])
                 texts = slice(part.first, part.first + part.rows)
-                row_of = np.repeat(np.arange(part.rows), np.diff(begins))[rare]
-                cuts = np.searchsorted(row_of, np.arange(part.rows + 1))
-                lists = lambda v: pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(v))
+                left = np.flatnonzero(unsettled)
+                lists = lambda v, at: pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(at, begins).astype(np.int32)), pa.array(v[at])
+                )
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[texts], batch.column("held_out")[texts],
                     pa.array(np.diff(begins).astype(np.int64)),
                     pa.array(row_sum((frequent & (count > 0)).astype(np.int64))),
                     pa.array(row_sum(np.where(frequent, np.log10(single), 0.0))), pa.array(row_sum(value)),
-                    lists(names[rare].view(np.int64)), lists(later[rare]),
-                ], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare", "later"])
+                    lists(names.view(np.int64), rare), lists(later, rare),
+                    lists(_pairs(names, begins).view(np.int64), left), lists(names.view(np.int64), left),
+                    lists(~frequent, left), lists(single, left), lists(before_seen, left), lists(before_count, left),
+                ], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare", "later",
+                    "pair", "word", "is_rare", "single", "seen", "before"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.mapInArrow(score, (
         f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-        "rare array<long>, later array<boolean>"
+        "rare array<long>, later array<boolean>, pair array<long>, word array<long>, is_rare array<boolean>, "
+        "single array<double>, seen array<double>, before array<double>"
     ))
     # The row number must not change once rows are joined by it, so it is written with them.
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "ngram_model", "scored")
-    each = scored.select("row", F.explode(F.arrays_zip("rare", "later")).alias("w")).groupBy(
-        "row", F.col("w.rare").alias("gram")
-    ).agg(F.count("*").alias("n"), F.sum(F.col("w.later").cast("int")).alias("later"))
+    each = scored.select("row", F.explode(F.arrays_zip("rare", "later")).alias("w")).select(
+        "row", F.col("w.rare").alias("gram"), F.lit(1).alias("n"), F.col("w.later").cast("int").alias("later"),
+        F.lit(0.0).alias("value"),
+    )
+    if partial:
+        each = each.unionByName(_resolve(scored, pairs.where(F.col("trained") < counted.least), contexts))
+    each = each.groupBy("row", "gram").agg(*(F.sum(c).alias(c) for c in ("n", "later", "value")))
     log_share = F.log10((F.coalesce("trained", F.lit(0)) + share) / F.lit(float(total)))
     rest = each.join(words.where(F.col("total") < least).select("gram", "trained"), "gram", "left").groupBy("row").agg(
         F.sum(F.when(F.col("trained") > 0, F.col("n")).otherwise(0)).alias("more_known"),
         F.sum(F.col("n") * log_share).alias("more_base"),
-        F.sum(F.col("later") * log_share).alias("more_score"),
+        F.sum(F.col("later") * log_share + F.col("value")).alias("more_score"),
     )
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return scored.drop("rare", "later").join(rest, "row", "left").select(
+    return scored.select("row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score").join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", plus("n_known", "more_known"), F.lit(n_train).cast("long").alias("train_tokens"),
         plus("base_score", "more_base"), plus("score", "more_score"),
     )

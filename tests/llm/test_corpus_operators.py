@@ -136,6 +136,19 @@ def test_base_score_counts_every_token(docs, texts, empty):
     assert ngram_model.score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_pairs_beyond_the_filter_still_count(spark):
+    """Made-up texts of few words, so that most pairs recur; hardly any fit into the smaller filter."""
+    rnd = random.Random(9)
+    rows = [(i, " ".join(f"w{int(rnd.random() ** 2 * 60)}" for _ in range(20)), i % 5 == 0) for i in range(500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    for head in (8, 1 << 18):
+        whole, part = (
+            {r["doc_id"]: r["score"] for r in ngram_model.score_texts(table, head, size).collect()} for size in (1 << 20, 256)
+        )
+        off = [abs(whole[i] - part[i]) for i in whole]
+        assert np.median(off) < 1e-6 and np.mean(off) < 0.2  # the filters err on a few pairs
+
+
 def test_repeated_passages(docs, texts, empty, spark):
     unique = list({t[0]: t for t in texts if t[0] is not None}.values())
     seen, expected = set(), {}
