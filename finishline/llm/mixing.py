@@ -1,40 +1,36 @@
 """Mixing sources to target weights with soft domain membership.
 
 A naive Bayes classifier, counted from the documents whose source is known, gives every document a probability for
-each domain.  Its evidence is the language, the length, the length of words, and the source label itself, which is
-trusted but not wholly.  Non-negative document rates are then fitted by projected-gradient least squares, so that the
-expected tokens of each domain, rates times tokens times probabilities, meet the targets.
+each domain.  Its evidence is the language, the length and the length of words; a source label is trusted but not
+wholly.  Of all non-negative document rates for which the expected tokens of each domain, rates times tokens times
+probabilities, meet the targets, those nearest to one are taken.
 
-Documents with equal evidence have equal probabilities and so equal gradients in every step.  The fit therefore runs
-on one row per combination of evidence, and its cost does not follow the number of documents.
+Documents with equal evidence have equal probabilities and so equal rates.  The fit therefore runs on one row per
+combination of evidence, and its cost does not follow the number of documents.  Sources beyond the largest ones have
+targets too, but no soft membership: their rate is the target over their tokens.
 """
 
 from __future__ import annotations
 
+import warnings
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline.llm.common import materialize, read
 from finishline.session import broadcast_if_small
 
-MAX_DOMAINS = 200  # smaller sources than these share one domain
-LABEL_TRUST = 0.95
-EVENNESS = 0.9  # default targets: each domain's share of all tokens to this power
+MAX_DOMAINS = 200  # sources with soft membership
+LABEL_TRUST = 0.95  # probability that a document belongs to the source it names
+EVENNESS = 0.9  # default targets: each source's tokens to this power
 TOLERANCE = 0.001
-MAX_STEPS = 40
+MAX_STEPS = 200
 SPARE = 1.05  # rates spread around their domain's mean; this keeps the lowest at one or more by default
-OTHER = "(other)"
 EVIDENCE = ["lang", "size", "word_size"]
 
 
-def _doubles(values: list[float]) -> Column:
-    return F.array(*(F.lit(float(v)) for v in values))
-
-
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-
-
 def with_evidence(docs: DataFrame) -> DataFrame:
     """Every row as struct ``input`` with row, n_tokens (words and an end token), source and the evidence columns."""
     text = F.coalesce("text", F.lit(""))
@@ -48,97 +44,116 @@ def with_evidence(docs: DataFrame) -> DataFrame:
     }).drop("chars")
 
 
-def domain_probabilities(cells: DataFrame, domains: list[str]) -> DataFrame:
-    """Add ``p``, the probability of each domain in order, to rows of (domain, evidence, n documents).
+def domain_probabilities(domain: np.ndarray, evidence: list[np.ndarray], n: np.ndarray, domains: int) -> np.ndarray:
+    """The probability of each domain for rows of a domain's number, evidence and ``n`` documents.
 
-    ``domain`` is null where the source is unknown; such rows are judged by the other evidence and not learnt from.
+    The number is -1 where the source is unknown; such rows are judged by their evidence and not learnt from.
     """
-    at = F.array_position(F.array(*map(F.lit, domains)), F.col("domain"))
-    known = cells.where("domain is not null").withColumn("k", at)
-    count = lambda: F.array(*(F.sum(F.when(F.col("k") == i + 1, F.col("n")).otherwise(0)).cast("double") for i in range(len(domains))))
-    sizes = known.agg(count().alias("n")).first()["n"]
-    sizes = [s or 0.0 for s in sizes]
-    judged = cells.withColumn("log_p", F.transform(_doubles(sizes), lambda n: F.log(n + 1)))
-    for name in EVIDENCE:
-        # log P(value | domain), smoothed by one document of each domain.
-        table = known.groupBy(name).agg(count().alias("seen")).select(
-            F.col(name), F.zip_with("seen", _doubles(sizes), lambda c, n: F.log((c + 1) / (n + 2))).alias("more")
-        )
-        judged = judged.join(broadcast_if_small(table), name, "left").withColumn(
-            "log_p", F.when(F.col("more").isNull(), F.col("log_p")).otherwise(F.zip_with("log_p", "more", lambda a, b: a + b))
-        ).drop("more")
-    rest = (1 - LABEL_TRUST) / max(1, len(domains) - 1)
-    told = F.transform(
-        F.array(*map(F.lit, domains)),
-        lambda d: F.when(F.col("domain").isNull(), 1.0).when(d == F.col("domain"), LABEL_TRUST).otherwise(rest),
-    )
-    top = F.array_max("log_p")
-    odds = F.zip_with(F.transform("log_p", lambda x: F.exp(x - top)), told, lambda a, b: a * b)
-    return judged.withColumn("odds", odds).withColumn(
-        "p", F.transform("odds", lambda x: x / F.aggregate("odds", F.lit(0.0), lambda s, y: s + y))
-    ).drop("odds", "log_p")
-
-
-def fit_rates(cells: DataFrame, targets: list[float]) -> tuple[Column, list[float]]:
-    """The rate of a row as an expression of its ``p``, and the tokens expected of each domain.
-
-    ``cells`` has p and tokens; ``targets`` are tokens.  Every row's rate starts at one.  A step lowers it by what its
-    domains exceed their targets, weighted by its membership, and projects it back to zero or more.
+    known = domain >= 0
+    sizes = np.bincount(domain[known], weights=n[known], minlength=domains)
+    log_p = np.tile(np.log(sizes + 1), (len(n), 1))
+    for values in evidence:
+        names, at = np.unique(values, return_inverse=True)
+        seen = np.zeros((len(names), domains))
+        np.add.at(seen, (at[known], domain[known]), n[known])
+        log_p += np.log((seen + 1) / (sizes + 2))[at]  # smoothed by one document of each domain
+    p = np.exp(log_p - log_p.max(axis=1, keepdims=True))
+    if domains > 1:
+        rows = np.flatnonzero(known)
+        p[rows, domain[rows]] = 0
+        p[rows] *= (1 - LABEL_TRUST) / p[rows].sum(axis=1, keepdims=True)
+        p[rows, domain[rows]] = LABEL_TRUST
+    return p / p.sum(axis=1, keepdims=True)
+
+
+def fit_rates(p: np.ndarray, tokens: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rates nearest to one whose expected tokens meet the targets, and the tokens they reach.
+
+    Such rates are one plus a price for each domain, weighted by membership, and never below zero.  Prices are found
+    by Newton steps, each domain scaled by its own target.
     """
-    goals = [max(t, 1.0) for t in targets]
-    totals = [F.sum(F.col("tokens") * F.col("p")[i]).alias(f"t{i}") for i in range(len(goals))]
-    now = [v or 0.0 for v in cells.agg(*totals).first()]
-    pace = 1 / max([1.0, *(a / t for a, t in zip(now, goals))])
-    steps: list[list[float]] = []
-    rate = F.lit(1.0)
-    while len(steps) < MAX_STEPS:
-        excess = [(a - t) / t if a >= 1 else 0.0 for a, t in zip(now, goals)]  # without text there is nothing to fit
-        if max(map(abs, excess)) <= TOLERANCE:
+    scale = np.sqrt(targets)
+    q = p / scale  # prices times ``scale``
+    price = np.zeros(len(targets))
+    rates = lambda price: np.maximum(0.0, 1 + q @ price)
+    loss = lambda price: 0.5 * tokens @ rates(price) ** 2 - price @ scale
+    for _ in range(MAX_STEPS):
+        rate = rates(price)
+        reached = p.T @ (tokens * rate)
+        if np.all(np.abs(reached - targets) <= TOLERANCE * targets):
             break
-        steps.append([pace * e for e in excess])
-        history = F.from_json(F.lit(str(steps)), "array<array<double>>")
-        rate = F.aggregate(history, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - _dot(F.col("p"), g)))
-        rated = cells.select("p", (F.col("tokens") * rate).alias("tokens"))
-        now = [v or 0.0 for v in rated.agg(*totals).first()]
-    return rate, now
+        slope = (reached - targets) / scale
+        bend = (q * (tokens * (rate > 0))[:, None]).T @ q
+        step = np.linalg.solve(bend + 1e-9 * (1 + np.trace(bend)) * np.eye(len(price)), slope)
+        pace, now = 1.0, loss(price)
+        while loss(price - pace * step) > now - 1e-4 * pace * (slope @ step) and pace > 1e-6:
+            pace /= 2
+        price = price - pace * step
+    rate = rates(price)
+    return rate, p.T @ (tokens * rate)
 
 
 def mix_rates(docs: DataFrame, weights: dict[str, float] | None = None, tokens: float | None = None) -> DataFrame:
     """A rate for each document so that domains meet target shares of the token total.
 
     ``docs`` has text, source and lang; other columns are passed on.  ``weights`` are relative targets by source;
-    sources without one aim at zero.  By default shares are evened out by the power EVENNESS.  ``tokens`` is the total
-    to aim at; by default the least total for which no domain has to give up text.  Returns every input row as struct
-    ``input`` with row, n_tokens, source and rate, to be read as the expected number of copies.  A null source is
-    inferred from the other evidence.  Null and empty texts have one token.  An empty table gives an empty result.
+    sources without one get the rate zero.  By default shares are evened out by the power EVENNESS.  ``tokens`` is the
+    total to aim at; by default the least total for which no domain has to give up text.  Returns every input row as
+    struct ``input`` with row, n_tokens, source and rate, to be read as the expected number of copies.  A null source
+    is inferred from the other evidence.  Null and empty texts have one token.  An empty table gives an empty result.
+    Warns of targets that no rates can meet.
     """
+    spark = docs.sparkSession
     rows = materialize(with_evidence(docs), "mixing", "rows")
-    sizes = rows.where("source is not null").groupBy("source").agg(F.sum("n_tokens").alias("n"))
+    sizes = rows.where("source is not null").groupBy("source").agg(F.sum("n_tokens").cast("double").alias("own"))
     if weights:
-        domains = sorted(weights)
+        given = spark.createDataFrame(pa.table({
+            "source": pa.array(list(weights), pa.string()), "weight": pa.array(list(weights.values()), pa.float64()),
+        }))
+        sizes = sizes.join(given, "source", "left").fillna(0.0, ["weight"])
     else:
-        largest = sizes.orderBy(F.desc("n"), "source").limit(MAX_DOMAINS + 1).collect()
-        domains = sorted(r["source"] for r in largest[:MAX_DOMAINS])
-    if len(domains) < sizes.count() or not domains:
-        domains = [*domains, OTHER]
-    domain = F.when(F.col("source").isin(domains), F.col("source")).when(F.col("source").isNotNull(), OTHER)
-    cells = rows.withColumn("domain", domain).groupBy("domain", *EVIDENCE).agg(
-        F.count("*").alias("n"), F.sum("n_tokens").alias("tokens")
-    )
-    cells = materialize(domain_probabilities(materialize(cells, "mixing", "cells"), domains), "mixing", "judged")
-    found = cells.agg(*(F.sum(F.col("tokens") * F.col("p")[i]) for i in range(len(domains)))).first()
-    found = [v or 0.0 for v in found]
-    total = sum(found) or 1.0
-    wanted = [weights.get(d, 0.0) for d in domains] if weights else [(v / total) ** EVENNESS for v in found]
-    wanted = [w / (sum(wanted) or 1.0) for w in wanted]
-    tokens = tokens or SPARE * max([total, *(v / w for v, w in zip(found, wanted) if w > 0)])
-    rate, _ = fit_rates(cells, [w * tokens for w in wanted])
-    rates = cells.select("domain", *EVIDENCE, rate.alias("rate"))
+        sizes = sizes.withColumn("weight", F.pow("own", F.lit(EVENNESS)))
+    sizes = materialize(sizes, "mixing", "sources")
+    total_weight = sizes.agg(F.sum("weight")).first()[0] or 1.0
+    largest = sizes.where("weight > 0").orderBy(F.desc("own"), "source").limit(MAX_DOMAINS).collect()
+    domains = [r["source"] for r in largest]
+    wanted = {k for k, v in (weights or {}).items() if v > 0}
+    absent = sorted(wanted - {r["source"] for r in sizes.where("weight > 0").collect()}) if wanted else []
+    if absent:
+        warnings.warn(f"no text for the targets of {', '.join(absent)}")
+    numbers = spark.createDataFrame(pa.table({
+        "source": pa.array(domains, pa.string()), "domain": pa.array(range(len(domains)), pa.int32()),
+    }))
+    rows = rows.join(F.broadcast(numbers), "source", "left")  # at most MAX_DOMAINS rows
+    soft = F.col("domain").isNotNull() | F.col("source").isNull()
     keys = ["domain", *EVIDENCE]
-    rated = rows.withColumn("domain", domain).alias("r").join(
-        broadcast_if_small(rates).alias("c"), [F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]
-    )
-    return rated.select("input", "row", "n_tokens", "r.source", "rate")
+    cells = rows.where(soft).withColumn("domain", F.coalesce("domain", F.lit(-1))).groupBy(*keys).agg(
+        F.count("*").alias("n"), F.sum("n_tokens").alias("tokens")
+    ).toArrow()  # one row per combination of evidence
+    column = lambda name: cells[name].to_numpy()
+    rate = np.ones(cells.num_rows)
+    alone = sizes.join(F.broadcast(numbers), "source", "left_anti")
+    total = rows.agg(F.sum("n_tokens")).first()[0] or 1
+    share = np.array([r["weight"] for r in largest]) / total_weight
+    p = domain_probabilities(column("domain"), [column(e) for e in EVIDENCE], column("n"), len(domains)) if domains else None
+    if not tokens:
+        most = alone.where("weight > 0").agg(F.max(F.col("own") / F.col("weight"))).first()[0] or 0.0
+        found = p.T @ column("tokens") if domains else np.zeros(0)
+        tokens = SPARE * max([total, most * total_weight, *(found / share)])
+    if domains:
+        rate, reached = fit_rates(p, column("tokens").astype(float), share * tokens)
+        missed = [
+            f"{d} ({r:.0f} of {t:.0f} tokens)" for d, r, t in zip(domains, reached, share * tokens)
+            if abs(r - t) > TOLERANCE * t
+        ]
+        if missed:
+            warnings.warn(f"targets out of reach: {', '.join(missed)}")
+    rates = spark.createDataFrame(cells.select(keys).append_column("soft_rate", pa.array(rate)))
+    own_rates = alone.select("source", (F.col("weight") / total_weight * tokens / F.col("own")).alias("own_rate"))
+    rated = rows.withColumn("domain", F.when(soft, F.coalesce("domain", F.lit(-1)))).join(
+        broadcast_if_small(rates), keys, "left"
+    ).join(broadcast_if_small(own_rates), "source", "left")
+    return rated.select("input", "row", "n_tokens", "source", F.coalesce("soft_rate", "own_rate").alias("rate"))
 
 
 def copies(rate: Column) -> Column:

@@ -299,6 +299,28 @@ def test_mixture_meets_targets(spark, docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def _totals(rated):
+    return {r["source"]: r["t"] for r in rated.groupBy("source").agg(F.sum(F.col("n_tokens") * F.col("rate")).alias("t")).collect()}
+
+
+def test_small_source_is_raised_to_its_target(spark):
+    rows = [(i, "word " * (i % 7 + 1), "en", "small" if i % 100 == 0 else "big") for i in range(5000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    sums = _totals(mixing.mix_rates(table, {"big": 1.0, "small": 1.0}, 20_000))
+    assert abs(sums["big"] - 10_000) < 300 and abs(sums["small"] - 10_000) < 300
+
+
+def test_every_source_has_its_own_target(spark):
+    """More sources than have soft membership; the smallest ones differ in size."""
+    table = spark.range(6000).selectExpr(
+        "id as doc_id", "'some words' as text", "'en' as lang", "concat('s', floor(sqrt(id * 10))) as source"
+    )
+    names = [r[0] for r in table.select("source").distinct().collect()]
+    assert len(names) > mixing.MAX_DOMAINS
+    sums = _totals(mixing.mix_rates(table, dict.fromkeys(names, 1.0), 100.0 * len(names)))
+    assert all(abs(sums[n] - 100) < 10 for n in names)
+
+
 def test_equal_parts_are_sorted_once():
     """Copies between different neighbours, as in a passage quoted by many texts, leave one part at most."""
     passage = b"the quick brown fox"
