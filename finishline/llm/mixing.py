@@ -1,8 +1,8 @@
 """Mixing sources to target weights with soft domain membership.
 
 A naive Bayes classifier, counted from the documents whose source is known, gives every document a probability for
-each domain.  Its evidence is the language, the length and the length of words; a source label is trusted but not
-wholly.  Of all non-negative document rates for which the expected tokens of each domain, rates times tokens times
+each domain.  Its evidence is the language, the length, the length of words, and the domain that the text's words speak
+for; a source label is trusted but not wholly.  Of all non-negative document rates for which the expected tokens of each domain, rates times tokens times
 probabilities, meet the targets, those nearest to one are taken.
 
 Documents with equal evidence have equal probabilities and so equal rates.  The fit therefore runs on one row per
@@ -16,7 +16,7 @@ import warnings
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finishline.llm.common import materialize, read
@@ -28,7 +28,8 @@ EVENNESS = 0.9  # default targets: each source's tokens to this power
 TOLERANCE = 0.001
 MAX_STEPS = 200
 SPARE = 1.05  # rates spread around their domain's mean; this keeps the lowest at one or more by default
-EVIDENCE = ["lang", "size", "word_size"]
+TELLING = 15.0  # a word speaks for a domain if chance explains its documents there with odds of e to minus this
+EVIDENCE = ["lang", "size", "word_size", "words"]
 
 
 def with_evidence(docs: DataFrame) -> DataFrame:
@@ -44,6 +45,38 @@ def with_evidence(docs: DataFrame) -> DataFrame:
     }).drop("chars")
 
 
+def domain_by_words(rows: DataFrame) -> DataFrame:
+    """(row, words) for rows of (row, text, domain): the domain that a text's words speak for most, and how clearly.
+
+    ``words`` is eight times the domain's number plus the binary logarithm of its words' summed log-odds, at most 7.
+    A word speaks for a domain if far more of the domain's documents hold it than its share of all documents explains.
+    Texts without such words are left out.
+    """
+    each = rows.select(
+        "row", "domain", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).alias("word")
+    ).where("word <> ''").select("row", "domain", F.xxhash64("word").alias("word"))
+    counts = each.where("domain is not null").groupBy("word", "domain").agg(F.count("*").alias("n"))
+    counts = materialize(counts, "mixing", "words")
+    shares = counts.groupBy("domain").agg(F.sum("n").alias("size"))
+    shares = shares.crossJoin(F.broadcast(shares.agg(F.sum("size").alias("all")))).select(
+        "domain", (F.col("size") / F.col("all")).alias("share")
+    )  # one row per domain
+    usual = F.sum("n").over(Window.partitionBy("word")) * F.col("share")
+    telling = materialize(
+        counts.join(F.broadcast(shares), "domain").withColumn("usual", usual).withColumn("more", F.log(F.col("n") / F.col("usual")))
+        .where((F.col("more") > 0) & (F.col("n") * F.col("more") - F.col("n") + F.col("usual") > TELLING))
+        .select("word", F.col("domain").alias("words"), "more"), "mixing", "telling",
+    )
+    if telling.isEmpty():
+        return rows.select("row", F.col("domain").alias("words")).limit(0)
+    votes = each.join(broadcast_if_small(telling), "word").groupBy("row", "words").agg(F.sum("more").alias("more"))
+    return materialize(
+        votes.groupBy("row").agg(F.max(F.struct("more", "words")).alias("best")).select(
+            "row", (F.col("best.words") * 8 + F.greatest(F.lit(0), F.least(F.lit(7), F.floor(F.log2("best.more"))))).cast("int").alias("words")
+        ), "mixing", "votes",
+    )
+
+
 def domain_probabilities(domain: np.ndarray, evidence: list[np.ndarray], n: np.ndarray, domains: int) -> np.ndarray:
     """The probability of each domain for rows of a domain's number, evidence and ``n`` documents.
 
@@ -125,6 +158,8 @@ def mix_rates(docs: DataFrame, weights: dict[str, float] | None = None, tokens:
         "source": pa.array(domains, pa.string()), "domain": pa.array(range(len(domains)), pa.int32()),
     }))
     rows = rows.join(F.broadcast(numbers), "source", "left")  # at most MAX_DOMAINS rows
+    voted = domain_by_words(rows.select("row", F.col("input.text").alias("text"), "domain"))
+    rows = rows.join(voted, "row", "left").fillna(-1, ["words"])
     soft = F.col("domain").isNotNull() | F.col("source").isNull()
     keys = ["domain", *EVIDENCE]
     cells = rows.where(soft).withColumn("domain", F.coalesce("domain", F.lit(-1))).groupBy(*keys).agg(

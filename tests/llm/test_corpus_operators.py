@@ -310,6 +310,15 @@ def test_small_source_is_raised_to_its_target(spark):
     assert abs(sums["big"] - 10_000) < 300 and abs(sums["small"] - 10_000) < 300
 
 
+def test_words_tell_the_source(spark):
+    """Made-up texts that differ in words only; a tenth of the small source's have no label."""
+    text = lambda i, small: f"some {'pots and pans' if small else 'cats and dogs'} {i % 10}"
+    rows = [(i, text(i, i % 20 == 0), "en", None if i % 200 == 0 else "small" if i % 20 == 0 else "big") for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rates = {r["source"]: r["rate"] for r in mixing.mix_rates(table, {"big": 1.0, "small": 1.0}).groupBy("source").agg(F.avg("rate").alias("rate")).collect()}
+    assert rates["small"] > 10 * rates["big"] and rates[None] > 0.8 * rates["small"]
+
+
 def test_every_source_has_its_own_target(spark):
     """More sources than have soft membership; the smallest ones differ in size."""
     table = spark.range(6000).selectExpr(
