@@ -24,7 +24,7 @@ from finishline.session import broadcast_if_small
 
 MAX_DOMAINS = 200  # sources with soft membership
 LABEL_TRUST = 0.95  # probability that a document belongs to the source it names
-EVENNESS = 0.9  # default targets: each source's tokens to this power
+EVENNESS = 0.5  # default targets: each source's tokens to this power, so four times the tokens aim at twice the share
 TOLERANCE = 0.001
 MAX_STEPS = 200
 SPARE = 1.05  # rates spread around their domain's mean; this keeps the lowest at one or more by default
@@ -171,7 +171,8 @@ def mix_rates(docs: DataFrame, weights: dict[str, float] | None = None, tokens:
     total = rows.agg(F.sum("n_tokens")).first()[0] or 1
     share = np.array([r["weight"] for r in largest]) / total_weight
     p = domain_probabilities(column("domain"), [column(e) for e in EVIDENCE], column("n"), len(domains)) if domains else None
-    if not tokens:
+    least_total = not tokens
+    if least_total:
         most = alone.where("weight > 0").agg(F.max(F.col("own") / F.col("weight"))).first()[0] or 0.0
         found = p.T @ column("tokens") if domains else np.zeros(0)
         tokens = SPARE * max([total, most * total_weight, *(found / share)])
@@ -183,6 +184,10 @@ def mix_rates(docs: DataFrame, weights: dict[str, float] | None = None, tokens:
         ]
         if missed:
             warnings.warn(f"targets out of reach: {', '.join(missed)}")
+        if least_total and not weights and 0 < rate.min() < 1:
+            # A larger total keeps all shares, and with them no text is given up.
+            lift = (1 + 1e-9) / rate.min()
+            rate, tokens = rate * lift, tokens * lift
     rates = spark.createDataFrame(cells.select(keys).append_column("soft_rate", pa.array(rate)))
     own_rates = alone.select("source", (F.col("weight") / total_weight * tokens / F.col("own")).alias("own_rate"))
     rated = rows.withColumn("domain", F.when(soft, F.coalesce("domain", F.lit(-1)))).join(

@@ -319,6 +319,18 @@ def test_words_tell_the_source(spark):
     assert rates["small"] > 10 * rates["big"] and rates[None] > 0.8 * rates["small"]
 
 
+def test_default_mixture_differs_from_the_input_and_keeps_all_texts(spark):
+    """Sixteen times the tokens aim at four times the share."""
+    rows = [(i, "some words", "en", "small" if i % 17 == 0 else "big") for i in range(3400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rated = mixing.mix_rates(table)
+    sums = _totals(rated)
+    trust = mixing.LABEL_TRUST
+    expected = (trust * sums["small"] + (1 - trust) * sums["big"]) / sum(sums.values())
+    assert abs(expected - 0.2) < 0.001
+    assert rated.where("rate < 1").count() == 0
+
+
 def test_every_source_has_its_own_target(spark):
     """More sources than have soft membership; the smallest ones differ in size."""
     table = spark.range(6000).selectExpr(
