@@ -69,9 +69,12 @@ class Slice:
     def rows(self) -> int:
         return len(self.offsets) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end byte of every word, and for each row the index of its first word (plus the total)."""
-        inside = _IS_WORD[self.data]
+    def words(self, letters: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end byte of every word, and for each row the index of its first word (plus the total).
+
+        ``letters`` tells for each byte value whether it belongs to words.
+        """
+        inside = letters[self.data]
         before = np.empty(len(inside) + 1, dtype=bool)
         before[0] = False
         before[1:] = inside
