@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from finishline.llm.tokens import mix
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 TEXTS_AT_ONCE = 256
+TOKENS_AT_ONCE = 1 << 19  # of both sides, or those of one text
 FAN_IN = 8  # partial count vectors summed by one task
 LONG_TEXT = 100_000  # characters; beyond, white space could exhaust the faster encoder's regular expressions
 
@@ -48,9 +49,7 @@ class ByteTokenizer:
     """A byte-level BPE vocabulary; ``bytes_of[id]`` are a token's bytes."""
 
     def __init__(self, spec: bytes):
-        self.exact = tokenizers.Tokenizer.from_str(spec.decode())
-        self.exact.encode_special_tokens = True
-        content = json.loads(spec)
+        self.spec, content = spec, json.loads(spec)
         special = {t["content"] for t in content["added_tokens"]}
         value = _byte_values()
         ranks = {
@@ -61,10 +60,16 @@ class ByteTokenizer:
         for token, i in ranks.items():
             self.bytes_of[i] = token
 
-    def encode(self, text: str) -> list[int]:
+    @cached_property
+    def exact(self) -> tokenizers.Tokenizer:
+        tokenizer = tokenizers.Tokenizer.from_str(self.spec.decode())
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode(self, text: str) -> np.ndarray:
         if len(text) > LONG_TEXT:
-            return self.exact.encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
+            return np.array(self.exact.encode(text, add_special_tokens=False).ids, dtype=np.int32)
+        return self.fast.encode_to_numpy(text).view(np.int32)
 
 
 class PieceTokenizer:
@@ -88,18 +93,27 @@ def _tokenizers(spec: bytes, model: bytes) -> tuple[ByteTokenizer, PieceTokenize
     return ByteTokenizer(spec), PieceTokenizer(model)
 
 
-def _lists(rows: list[list[int]]) -> pa.ListArray:
-    sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-    flat = np.fromiter((i for r in rows for i in r), np.int32, int(sizes.sum()))
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(flat))
+def _packed(rows: list[np.ndarray], kind: np.dtype) -> pa.Array:
+    return pa.array([r.astype(kind).tobytes() for r in rows], pa.binary())
+
+
+def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a packed column, and the index where each row begins."""
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int32)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(data or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
+    return np.frombuffer(data, dtype=kind), (offsets - offsets[0]).astype(np.int64) // kind.itemsize
 
 
 def tokenise(docs: DataFrame, spec: bytes, model: bytes) -> DataFrame:
-    """(doc_id, a, b): the ids that both tokenizers give each text; none where a text does not come back from its ids."""
+    """(doc_id, a, b): the packed ids that both tokenizers give each text, none where a text does not come back from them."""
     files = docs.sparkSession.sparkContext.broadcast((spec, model))
+    none = np.zeros(0, dtype=np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte, piece = _tokenizers(*files.value)
+        sizes = np.array([len(x) for x in byte.bytes_of])
+        kinds = [np.min_scalar_type(len(t.bytes_of)) for t in (byte, piece)]
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 some = batch.slice(at, TEXTS_AT_ONCE)
@@ -107,31 +121,33 @@ def tokenise(docs: DataFrame, spec: bytes, model: bytes) -> DataFrame:
                 left, right = [], []
                 for text, b in zip(texts, piece.encode(texts)):
                     whole = (" " + text).encode()
-                    a = byte.encode(" " + text) if text and b"".join(map(piece.bytes_of.__getitem__, b)) == whole else []
-                    same = b"".join(map(byte.bytes_of.__getitem__, a)) == whole
-                    left.append(a if same else [])
-                    right.append(b if same else [])
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), _lists(left), _lists(right)], ["doc_id", "a", "b"])
+                    same = text and b"".join(map(piece.bytes_of.__getitem__, b)) == whole
+                    a = byte.encode(" " + text) if same else none
+                    same = same and sizes[a].sum() == len(whole)  # a byte-level token can only be missing, not changed
+                    left.append(a if same else none)
+                    right.append(np.array(b, dtype=np.int32) if same else none)
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), *map(_packed, (left, right), kinds)], ["doc_id", "a", "b"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, a array<int>, b array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, a binary, b binary")
 
 
 class Aligned:
     """The tokens of some rows with the places where both sides end together.
 
-    ``a`` and ``b`` are the ids of all rows in order; ``ends_a`` and ``ends_b`` index the linked ones, and ``row`` tells
-    each link's row.
+    ``a`` and ``b`` are the ids of all rows in order, ``ends_a`` and ``ends_b`` index the linked ones, and ``first_link``
+    tells where each row's links begin.
     """
 
     def __init__(self, batch: pa.RecordBatch, sizes_a: np.ndarray, sizes_b: np.ndarray):
-        lists = [batch.column(c) for c in ("a", "b")]
-        self.a, self.b = (x.flatten().to_numpy() for x in lists)
-        # As both sides of a row cover the same bytes, running sums over all rows stay in step.
-        _, self.ends_a, self.ends_b = np.intersect1d(
-            np.cumsum(sizes_a[self.a]), np.cumsum(sizes_b[self.b]), assume_unique=True, return_indices=True
+        (self.a, self.first_a), (self.b, self.first_b) = (
+            _unpacked(batch.column(c), np.min_scalar_type(len(s))) for c, s in (("a", sizes_a), ("b", sizes_b))
         )
-        self.first_a, self.first_b = (np.append(0, np.cumsum(x.value_lengths().to_numpy())) for x in lists)
+        # As both sides of a row cover the same bytes, running sums over all rows stay in step.
+        ends_a, ends_b = np.cumsum(sizes_a[self.a]), np.cumsum(sizes_b[self.b])
+        is_end = np.zeros((2, 1 + int(ends_a[-1]) if len(ends_a) else 1), dtype=bool)
+        is_end[0, ends_a] = is_end[1, ends_b] = True
+        self.ends_a, self.ends_b = np.flatnonzero(is_end[1, ends_a]), np.flatnonzero(is_end[0, ends_b])
         self.first_link = np.searchsorted(self.ends_a, self.first_a)
 
     def pairs(self) -> np.ndarray:
@@ -139,6 +155,23 @@ class Aligned:
         return (self.a[self.ends_a].astype(np.int64) << 32) | self.b[self.ends_b]
 
 
+def _aligned(
+    batches: Iterator[pa.RecordBatch], sizes_a: np.ndarray, sizes_b: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
+    """The rows of all batches in parts of about ``TOKENS_AT_ONCE`` tokens, aligned."""
+    for batch in batches:
+        tokens = sum(
+            _unpacked(batch.column(c), np.min_scalar_type(len(s)))[1] for c, s in (("a", sizes_a), ("b", sizes_b))
+        )[1:]
+        row = 0
+        while row < len(batch):
+            before = tokens[row - 1] if row else 0
+            end = max(row + 1, int(np.searchsorted(tokens, before + TOKENS_AT_ONCE, side="right")))
+            part = batch.slice(row, end - row)
+            yield part, Aligned(part, sizes_a, sizes_b)
+            row = end
+
+
 class PerfectHash:
     """A minimal perfect hash of distinct keys.
 
@@ -184,16 +217,26 @@ class PerfectHash:
         return np.where(self.keys[found] == keys, found, -1)
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order with their counts summed."""
+    keys, at = np.unique(keys, return_inverse=True)
+    total = np.zeros(len(keys), dtype=np.int64)
+    np.add.at(total, at, counts)
+    return keys, total
+
+
 def count_links(tokens: DataFrame, sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[PerfectHash, np.ndarray]:
     """A perfect hash of all linked pairs and how many links hold each."""
     context = tokens.sparkSession.sparkContext
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            more, n = np.unique(Aligned(batch, sizes_a, sizes_b).pairs(), return_counts=True)
-            pairs, at = np.unique(np.concatenate([pairs, more]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
+        held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        merge = lambda: _summed(*map(np.concatenate, zip(*held)))
+        for _, found in _aligned(batches, sizes_a, sizes_b):
+            held.append(np.unique(found.pairs(), return_counts=True))
+            if len(held) > 16:
+                held = [merge()]
+        pairs, counts = merge()
         lists = lambda v: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v))
         yield pa.RecordBatch.from_arrays([lists(pairs), lists(counts)], ["pairs", "counts"])
 
@@ -237,7 +280,7 @@ def _groups(found: Aligned, row: int, names: list[str], size_a: int, size_b: int
     links = slice(found.first_link[row], found.first_link[row + 1])
     last_a, last_b = found.ends_a[links] - found.first_a[row], found.ends_b[links] - found.first_b[row]
     # A token stands behind all tokens of its own side before it and those of the other side's earlier groups.
-    code_a, code_b = a.astype(np.int64), b + 2 * size_a
+    code_a, code_b = a.astype(np.int64), b.astype(np.int64) + 2 * size_a
     code_a[last_a] += size_a
     code_b[last_b] += size_b
     out = np.empty(len(a) + len(b), dtype=np.int64)
@@ -267,21 +310,18 @@ def align(docs: DataFrame, spec: bytes, model: bytes) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, counts, best = model_of_pairs.value
         names = [f"{i}{end}" for size, ends in ((len(sizes_a), ",|"), (len(sizes_b), ",;")) for end in ends for i in range(size)]
-        for whole in batches:
-            for at in range(0, len(whole), TEXTS_AT_ONCE):
-                batch = whole.slice(at, TEXTS_AT_ONCE)
-                found = Aligned(batch, sizes_a, sizes_b)
-                pair = numbers(found.pairs())
-                total = lambda v: np.diff(np.append(0, np.cumsum(v))[found.first_link])
-                links = np.diff(found.first_link)
-                groups = [
-                    _groups(found, r, names, len(sizes_a), len(sizes_b)) if n else "" for r, n in enumerate(links.tolist())
-                ]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id"), *(pa.array(np.diff(x).astype(np.int64)) for x in (found.first_a, found.first_b)),
-                    pa.array(links), pa.array(links), pa.array(total(best[pair].astype(np.int64))),
-                    pa.array(total(counts[pair])), pa.array(groups, pa.string()),
-                ], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+        for batch, found in _aligned(batches, sizes_a, sizes_b):
+            pair = numbers(found.pairs())
+            total = lambda v: np.diff(np.append(0, np.cumsum(v))[found.first_link])
+            links = np.diff(found.first_link)
+            groups = [
+                _groups(found, r, names, len(sizes_a), len(sizes_b)) if n else "" for r, n in enumerate(links.tolist())
+            ]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), *(pa.array(np.diff(x).astype(np.int64)) for x in (found.first_a, found.first_b)),
+                pa.array(links), pa.array(links), pa.array(total(best[pair].astype(np.int64))),
+                pa.array(total(counts[pair])), pa.array(groups, pa.string()),
+            ], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return tokens.mapInArrow(look_up, (

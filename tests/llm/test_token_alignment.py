@@ -61,6 +61,7 @@ def brute_force(texts, spec, model):
 def test_equals_brute_force(spark, files, monkeypatch):
     """Made-up texts with several scripts, odd white space, a special token's string, nulls, copies and a long run."""
     monkeypatch.setattr(token_alignment, "FAN_IN", 2)
+    monkeypatch.setattr(token_alignment, "TOKENS_AT_ONCE", 500)
     rnd = random.Random(3)
     parts = ["the", "Running", " ", "  ", "\n", "\t", "maratón", "õhtu", "123", "4,5", "...", "日本", "🙂", "<|endoftext|>", "<s>", "\x00", "don't"]
     texts = [" ".join(rnd.choice(parts) for _ in range(rnd.randint(1, 60))) for _ in range(80)]
