@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 
 from . import config
 from .operators import bests as B
+from .operators import corrections as CR
+from .operators import courses as CO
 from .operators import distributions as DS
+from .operators import duplicates as DU
 from .operators import extract as X
 from .operators import facts as FX
 from .operators import labels as L
 from .operators import predictions as PR
+from .operators import progress as PG
 from .operators import quality as Q
 from .operators import rankings as R
 from .operators import reports as RP
 from .operators import search as S
 from .plans import catalog as C
 from .plans import ingest as I
-from .session import materialize, new_output_dir, writer
+from .session import keep, materialize, new_output_dir, writer
 from .sources import rules
 from .sources.tables import RaceTables, write_snapshot
 
@@ -35,21 +39,22 @@ from .sources.tables import RaceTables, write_snapshot
 class _Context:
     """Shared building blocks of one job run: facts, excluded races and PBs."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF, results: DataFrame | None = None):
         self.t = RaceTables(spark, root)
+        self.results = self.t.race_results if results is None else results
         self.as_of = as_of
         self._excluded: DataFrame | None = None
         self._pbs: DataFrame | None = None
 
     def facts(self) -> DataFrame:
         t = self.t
-        return FX.result_facts(t.race_results, t.race_distances, t.race_events, t.rule_lines)
+        return FX.result_facts(self.results, t.race_distances, t.race_events, t.rule_lines)
 
     def excluded(self) -> DataFrame:
         """Excluded races, written once per job run: one row per excluded race, read by many steps."""
         if self._excluded is None:
             self._excluded = materialize(
-                Q.excluded_races(self.t.race_results, self.t.race_distances), "excluded_races", "races"
+                Q.excluded_races(self.results, self.t.race_distances), "excluded_races", "races"
             )
         return self._excluded
 
@@ -65,6 +70,10 @@ class _Context:
             self._pbs = materialize(self.pbs(), job, "pbs")
         return self._pbs
 
+    def counted(self, job: str) -> DataFrame:
+        """Finishes that count toward personal bests and are no outliers."""
+        return PG.counted_finishes(self.facts(), self.excluded(), self.excluded_runners(), self.shared_pbs(job))
+
     def pbs_all(self, job: str) -> DataFrame:
         p = self.shared_pbs(job)
         return p.filter((p.gender_scope == "all") & (p.period == "all"))
@@ -191,6 +200,34 @@ def fit_fatigue_exponent(spark: SparkSession, root: str) -> DataFrame:
     return PR.fit_fatigue_exponent(_Context(spark, root).pbs_all("fit_fatigue_exponent"))
 
 
+def best_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Every personal best as it was set, with the time it improved on and whether it was a record."""
+    finishes = materialize(_Context(spark, root).counted("best_progression"), "best_progression", "finishes")
+    return PG.best_progression(finishes)
+
+
+def prediction_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted against run time for every finish with an earlier one at another distance."""
+    finishes = materialize(_Context(spark, root).counted("prediction_backtest"), "prediction_backtest", "finishes")
+    return PG.prediction_backtest(finishes)
+
+
+def course_factors(spark: SparkSession, root: str) -> DataFrame:
+    """How slow or fast each race was, learnt from runners who ran several."""
+    c = _Context(spark, root)
+    return CO.course_factors(c.facts(), c.excluded(), c.excluded_runners(), writer("course_factors"))
+
+
+def duplicate_races(spark: SparkSession, root: str) -> DataFrame:
+    """For each race, the other race that repeats most of its results."""
+    return DU.duplicate_races(_Context(spark, root).facts(), writer("duplicate_races"))
+
+
+def suggest_name_merges(spark: SparkSession, root: str) -> DataFrame:
+    """Runner names that are probably misspelt forms of one another."""
+    return DU.suggest_name_merges(_Context(spark, root).facts(), writer("suggest_name_merges"))
+
+
 # Distributions
 
 def normalise_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -452,6 +489,11 @@ def preview_parsed_results(spark: SparkSession, root: str) -> DataFrame:
     return X.preview_parsed_results(parse_result_pages(spark, root))
 
 
+def result_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Results that were added, removed or corrected when races' pages were fetched again."""
+    return CR.result_corrections(RaceTables(spark, root).refetched_pages, writer("result_corrections"))
+
+
 def orphan_result_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages no race owns or no ingest reads; written to a quarantine folder."""
 
@@ -529,27 +571,49 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     return _full_ingest(spark, root, "ingest_audit")[1]
 
 
-def ingest_event(spark: SparkSession, root: str, ref: str = "1", dry_run: bool = False) -> DataFrame:
-    """Ingest one event, named by number or slug, and write the new results table as a snapshot.
+def ingest_event(spark: SparkSession, root: str, ref: str | None = None, dry_run: bool = False) -> DataFrame:
+    """Ingest one event, named by number or slug, and return its parsed results.
 
-    An unknown or excluded event gives no rows and writes nothing.  A dry run writes nothing either and returns the
-    first and last five parsed rows of each race.
+    By default it is the event with the most saved pages.  The new results table is written as a snapshot beside a
+    preview of each race's first and last rows.  A dry run returns the same rows, prints the preview and writes nothing.
+    An unknown or excluded event gives no rows and writes nothing.
     """
     t = RaceTables(spark, root)
-    target = I.accepted_event(t.race_events, t.rule_lines, ref)
-    if dry_run:
-        pages = I.event_pages(t.result_pages, t.race_distances, target)
-        return X.preview_parsed_results(X.parse_result_pages(X.current_result_pages(pages)))
-    if target.isEmpty():
+    ref = ref or I.busiest_event(t.result_pages, t.race_distances, t.race_events, t.rule_lines)
+    if ref is None or I.accepted_event(t.race_events, t.rule_lines, ref).isEmpty():
         return t.race_results.limit(0)
-    rows, table = I.plan_event_ingest(
+    rows, table, preview = I.plan_event_ingest(
         t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, ref=ref,
-        stage=writer("ingest_event"),
+        stage=keep if dry_run else writer("ingest_event"),
     )
-    I.write_results(spark, table, new_output_dir(spark, "ingest_event"))
+    if dry_run:
+        preview.orderBy("distance_id", "position").show(100, truncate=False)
+        return rows
+    out = new_output_dir(spark, "ingest_event")
+    I.write_results(spark, table, os.path.join(out, "results"))
+    write_snapshot(preview, os.path.join(out, "preview"))
     return rows
 
 
+def refresh_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest all saved pages, rebuild the rankings and report every personal best that came, went or changed.
+
+    The new ``race_results``, ``clean_personal_bests`` and ``leaderboard`` tables are written under one folder, where the
+    next run can read the results.
+    """
+    t = RaceTables(spark, root)
+    stage = writer("refresh_rankings")
+    run = I.plan_ingest(t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, stage=stage)
+    out = new_output_dir(spark, "refresh_rankings")
+    results = I.write_results(spark, run.results, os.path.join(out, "race_results"))
+    old, new = _Context(spark, root), _Context(spark, root, results=results)
+    rankings = new.pbs()
+    write_snapshot(rankings, os.path.join(out, "clean_personal_bests"))
+    rankings = spark.read.schema(rankings.schema).parquet(os.path.join(out, "clean_personal_bests"))
+    write_snapshot(R.leaderboard(rankings, new.facts(), new.excluded()), os.path.join(out, "leaderboard"))
+    return R.ranking_changes(old.shared_pbs("refresh_rankings"), rankings)
+
+
 def validate_race_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rule breaks of the three stored tables, written to a quarantine folder."""
 

@@ -245,7 +245,7 @@ def discover_events(
 
 # Result pages
 
-def current_result_pages(result_pages: DataFrame, stage: Stage = keep) -> DataFrame:
+def current_result_pages(result_pages: DataFrame, stage: Stage = keep, earliest: bool = False) -> DataFrame:
     """Latest fetch of each (race, page), tokenised, with fetch count and usable flags.
 
     Usable pages of a race are 0, 1, 2, ... up to the first page that is missing
@@ -254,15 +254,16 @@ def current_result_pages(result_pages: DataFrame, stage: Stage = keep) -> DataFr
     an anti-join on (race, page) rather than a window over the race, so a race
     with any number of pages spreads over many tasks.  The tokens are read three
     times, so ``stage`` may write them once instead of tokenising three times.
+    ``earliest`` takes each page's first fetch instead.
     """
     spark = result_pages.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     # An explicit partition count keeps tokenising, the costly Python step, spread
     # over at least every core; the grouping reuses this partitioning.
     latest = result_pages.repartition(tasks, "distance_id", "page").groupBy("distance_id", "page").agg(
-        F.max("fetched_at").alias("fetched_at"),
+        (F.min if earliest else F.max)("fetched_at").alias("fetched_at"),
         F.count(F.lit(1)).alias("fetches"),
-        F.max_by("html", "fetched_at").alias("html"),
+        (F.min_by if earliest else F.max_by)("html", "fetched_at").alias("html"),
     )
     tokens = _tokenised(latest, H.result_page_batches, H.RESULT_FIELDS)
     tokens = stage(tokens.withColumn("has_table", F.col("has_table") & (F.size("rows") > 0)), "tokens")

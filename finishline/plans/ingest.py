@@ -166,6 +166,19 @@ def resolve_event(events: DataFrame, ref: str) -> DataFrame:
     return events.filter(F.col("id") == ref).select(F.col("id").alias("event_id"))
 
 
+def busiest_event(result_pages: DataFrame, distances: DataFrame, events: DataFrame, rule_lines: DataFrame) -> str | None:
+    """The number of the event whose races have the most saved pages, excluded events aside; the lowest on a tie."""
+    excluded = resolve_excluded_events(rule_lines, events).select("event_id")
+    per_race = result_pages.groupBy("distance_id").agg(F.count(F.lit(1)).alias("pages"))
+    per_event = (
+        distances.select(F.col("id").alias("distance_id"), "event_id").join(per_race, "distance_id")
+        .groupBy("event_id").agg(F.sum("pages").alias("pages")).join(excluded, "event_id", "left_anti")
+    )
+    numbered = RP.number_events(events).select("number", F.col("id").alias("event_id"))
+    first = per_event.join(numbered, "event_id").orderBy(F.desc("pages"), "number").first()
+    return str(first["number"]) if first else None
+
+
 def accepted_event(events: DataFrame, rule_lines: DataFrame, ref: str) -> DataFrame:
     """The event a caller names, or no row if it is unknown or excluded."""
     excluded = resolve_excluded_events(rule_lines, events).select("event_id")
@@ -186,10 +199,11 @@ def plan_event_ingest(
     rule_lines: DataFrame,
     ref: str,
     stage: Stage = keep,
-) -> tuple[DataFrame, DataFrame]:
-    """Parsed rows of one event's races and the table with those races replaced (no gender filling).
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parsed rows of one event's races, the table with those races replaced (no gender filling), and a preview.
 
-    An unknown or excluded event yields no rows and the stored table unchanged.
+    The preview holds the first and last five parsed rows of each race.  An unknown or excluded event yields no rows and
+    the stored table unchanged.
     """
     target = accepted_event(events, rule_lines, ref)
     pages = event_pages(result_pages, distances, target)
@@ -197,7 +211,7 @@ def plan_event_ingest(
     excluded_ids = rules.rule_values(rule_lines, config.EXCLUDED_RESULTS).select(F.col("value").alias("id"))
     kept = last_row_per_id(parsed.join(broadcast_if_small(excluded_ids), "id", "left_anti"))
     new = replace_races(results, parsed.select("distance_id").distinct(), kept)
-    return kept.select(*RESULT_COLUMNS), new
+    return kept.select(*RESULT_COLUMNS), new, X.preview_parsed_results(parsed)
 
 
 def orphan_result_pages(current: DataFrame, distances: DataFrame) -> DataFrame:

@@ -83,11 +83,20 @@ TIME_TARGETS = T.StructType([
     T.StructField("clock", T.StringType()),
 ])
 
+# A page archive that keeps more than one save of a page.
+REFETCHED_PAGES = T.StructType([
+    T.StructField("distance_id", T.StringType()),
+    T.StructField("page", T.LongType()),
+    T.StructField("html", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
     "race_events": RACE_EVENTS,
     "race_distances": RACE_DISTANCES,
     "race_results": RACE_RESULTS,
     "result_pages": RESULT_PAGES,
+    "refetched_pages": REFETCHED_PAGES,
     "listing_pages": LISTING_PAGES,
     "event_pages": EVENT_PAGES,
     "rule_lines": RULE_LINES,

@@ -31,7 +31,7 @@ def test_ingest_rerun_is_idempotent(spark, data_dir):
 
 def test_event_ingest_refuses_unknown_event(spark, data_dir):
     t = RaceTables(spark, os.path.join(data_dir, "sf0.001"))
-    rows, table = I.plan_event_ingest(
+    rows, table, _ = I.plan_event_ingest(
         t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines, ref="no-such-event"
     )
     assert rows.count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -48,9 +49,20 @@ def test_refusal_and_dry_run_write_nothing(spark, data_dir, event_with_pages):
     excluded = jobs.resolve_excluded_events(spark, root).first()
     assert jobs.ingest_event(spark, root, "no-such-event").count() == 0
     assert jobs.ingest_event(spark, root, excluded["event_id"]).count() == 0
-    shown = jobs.ingest_event(spark, root, event_with_pages, dry_run=True)
-    assert 0 < shown.groupBy("distance_id").count().agg({"count": "max"}).first()[0] <= 10
+    shown = jobs.ingest_event(spark, root, event_with_pages, dry_run=True).collect()
     assert written(spark) == before
+    assert sorted(shown) == sorted(jobs.ingest_event(spark, root, event_with_pages).collect())
+
+
+def test_event_ingest_defaults_to_the_event_with_most_pages(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    t = RaceTables(spark, root)
+    excluded = {r["event_id"] for r in jobs.resolve_excluded_events(spark, root).collect()}
+    event_of = {r["id"]: r["event_id"] for r in t.race_distances.collect()}
+    pages = Counter(event_of.get(r["distance_id"]) for r in t.result_pages.collect())
+    most = max(n for e, n in pages.items() if e and e not in excluded)
+    found = {event_of[r["distance_id"]] for r in jobs.ingest_event(spark, root).collect()}
+    assert len(found) == 1 and pages[found.pop()] == most
 
 
 def test_link_in_a_later_competition_block():
