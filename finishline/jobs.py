@@ -444,6 +444,14 @@ def discover_events(spark: SparkSession, root: str) -> DataFrame:
     return X.discover_events(t.listing_pages, _event_tokens(spark, root), t.race_events, C.default_since())
 
 
+def build_catalog_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What the discovery scan saw on each listing page and why it ended (same defaults as the catalogue build)."""
+    t = RaceTables(spark, root)
+    return X.build_catalog_audit(
+        t.listing_pages, _event_tokens(spark, root), t.race_events, C.default_since(), stage=writer("build_catalog_audit")
+    )
+
+
 def build_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Upsert discovered events and races into new catalogue snapshots (now = 2026-12-31 00:00)."""
 

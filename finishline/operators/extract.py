@@ -181,20 +181,14 @@ def extract_races(tokens: DataFrame, base_url: str = config.DEFAULT_BASE_URL) ->
     return tab_races.unionByName(default_races)
 
 
-def discover_events(
-    listing_pages: DataFrame,
-    tokens: DataFrame,
-    events: DataFrame,
-    since: dt.date,
-    limit: int = 0,
-    incremental: bool = False,
+def _scanned_boxes(
+    listing_pages: DataFrame, tokens: DataFrame, events: DataFrame, since: dt.date, incremental: bool
 ) -> DataFrame:
-    """New, dated running events with results, in listing order, until a stop rule ends the scan.
+    """Running boxes in listing order up to the one that ends the scan, with ``accept``, ``stop`` and ``known`` flags.
 
     Stop rules, in listing order: a page without boxes (a missing page counts),
     the third page in a row without a running box, page 500, a known slug when
-    ``incremental``, an event dated before ``since``, and ``limit`` accepted
-    events.  The listing is bounded by the 500-page rule, so its windows run
+    ``incremental`` and an event dated before ``since``.  The listing is bounded by the 500-page rule, so its windows run
     over at most a few thousand boxes.
     """
     boxes = extract_listing(listing_pages).filter(F.col("page") <= config.LISTING_MAX_PAGE)
@@ -231,16 +225,93 @@ def discover_events(
     known_now = stored | F.col("dup")
     too_old = ~known_now & results_ok & F.col("date").isNotNull() & (F.col("date") < F.lit(since))
     stop = (known_now & F.lit(incremental)) | too_old
-    cand = cand.withColumn("stop", stop).withColumn("accept", F.col("eligible") & ~F.col("dup"))
+    cand = cand.withColumn("stop", stop).withColumn("known", known_now).withColumn("accept", F.col("eligible") & ~F.col("dup"))
     bounded = cand.join(scanned_pages, "page", "inner")
     w = Window.orderBy("page", "position")
-    scanned = bounded.withColumn(
+    return bounded.withColumn(
         "stopped_before", F.max(F.col("stop").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1))
     ).filter(F.coalesce(F.col("stopped_before"), F.lit(0)) == 0)
-    accepted = scanned.filter(F.col("accept") & ~F.col("stop")).withColumn("order", F.row_number().over(w))
-    if limit > 0:
-        accepted = accepted.filter(F.col("order") <= limit)
-    return accepted.select(F.col("order").cast("int"), F.col("slug").alias("event_id"), "name", "date")
+
+
+def _accepted_boxes(scanned: DataFrame, limit: int) -> DataFrame:
+    accepted = scanned.filter(F.col("accept") & ~F.col("stop")).withColumn(
+        "order", F.row_number().over(Window.orderBy("page", "position"))
+    )
+    return accepted.filter(F.col("order") <= limit) if limit > 0 else accepted
+
+
+def discover_events(
+    listing_pages: DataFrame,
+    tokens: DataFrame,
+    events: DataFrame,
+    since: dt.date,
+    limit: int = 0,
+    incremental: bool = False,
+) -> DataFrame:
+    """New, dated running events with results, in listing order, until a stop rule or ``limit`` ends the scan."""
+    scanned = _scanned_boxes(listing_pages, tokens, events, since, incremental)
+    return _accepted_boxes(scanned, limit).select(F.col("order").cast("int"), F.col("slug").alias("event_id"), "name", "date")
+
+
+def build_catalog_audit(
+    listing_pages: DataFrame,
+    tokens: DataFrame,
+    events: DataFrame,
+    since: dt.date,
+    limit: int = 0,
+    incremental: bool = False,
+    stage: Stage = keep,
+) -> DataFrame:
+    """Per listing page: whether the scan reached it, its boxes and accepted events, and the rule that ended the scan there.
+
+    A missing page that ended the scan has a row too.  Rules met at a box come before those on whole pages.
+    """
+    scanned = stage(_scanned_boxes(listing_pages, tokens, events, since, incremental).select(
+        "page", "position", "accept", "stop", "known"
+    ), "scanned")
+    accepted = _accepted_boxes(scanned, limit)
+    pages = stage(listing_pages.select("page").distinct().join(
+        extract_listing(listing_pages).groupBy("page").agg(
+            F.count(F.lit(1)).alias("boxes"), F.count_if("running").alias("running")
+        ), "page", "left"
+    ).na.fill(0), "pages")
+
+    # The first page without boxes, missing ones included, follows a filled page or is page 0.
+    filled = pages.filter(F.col("boxes") > 0)
+    after = filled.select((F.col("page") + 1).alias("page")).unionByName(
+        pages.sparkSession.range(1).select(F.col("id").alias("page"))
+    )
+    no_boxes = after.join(filled, "page", "left_anti").select("page", F.lit("no_boxes").alias("rule"))
+    three = Window.orderBy("page").rowsBetween(1 - config.LISTING_MAX_EMPTY_RUNS, 0)
+    dry = filled.withColumn("most", F.max("running").over(three)).withColumn("n", F.count("page").over(three)).filter(
+        (F.col("most") == 0) & (F.col("n") == config.LISTING_MAX_EMPTY_RUNS)
+    )
+    ends = [
+        scanned.filter("stop").select("page", F.when(F.col("known"), "known").otherwise("too_old").alias("rule")),
+        accepted.filter((F.col("order") == limit) & F.lit(limit > 0)).select("page", F.lit("limit").alias("rule")),
+        no_boxes,
+        dry.select("page", F.lit("no_running").alias("rule")),
+        pages.sparkSession.range(1).select(
+            F.lit(config.LISTING_MAX_PAGE).cast("long").alias("page"), F.lit("page_limit").alias("rule")
+        ),
+    ]
+    # A scan that reaches its limit never comes to a later box.
+    order = [1, 0, 2, 3, 4]
+    rules = [e.withColumn("place", F.lit(i)) for e, i in zip(ends, order)]
+    every = rules[0]
+    for more in rules[1:]:
+        every = every.unionByName(more)
+    end = every.agg(F.min(F.struct("page", "place", "rule")).alias("end")).select("end.page", "end.rule")
+    known_pages = pages.join(F.broadcast(end.select("page")), "page", "full").na.fill(0, ["boxes", "running"])
+    return (
+        known_pages.join(accepted.groupBy("page").agg(F.count(F.lit(1)).alias("accepted")), "page", "left")
+        .join(F.broadcast(end.select(F.col("page").alias("last"), "rule")))
+        .select(
+            "page", (F.col("page") <= F.col("last")).alias("scanned"), "boxes", "running",
+            F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
+            F.when(F.col("page") == F.col("last"), F.col("rule")).alias("stop_rule"),
+        )
+    )
 
 
 # Result pages
