@@ -390,7 +390,7 @@ def runner_profile(spark: SparkSession, root: str) -> DataFrame:
     def stage(df: DataFrame, part: str) -> DataFrame:
         return materialize(df, "runner_profile", part)
 
-    return S.runner_profile(history, pbs, c.facts(), c.as_of, stage=stage)
+    return S.runner_profile(history, pbs, c.facts(), c.t.race_events, c.as_of, stage=stage)
 
 
 # Page extraction

@@ -1,7 +1,51 @@
 """Labels on runner cards."""
 
+import datetime as dt
+
 from finishline import config, jobs
-from finishline.operators.search import rank_label
+from finishline.operators.bests import clean_personal_bests
+from finishline.operators.search import rank_label, runner_history, runner_profile
+from finishline.session import writer
+from finishline.sources.tables import RACE_EVENTS, RUNNER_SEARCHES
+
+from .test_catalogue_keeping import FACTS
+
+
+def test_card_of_a_made_up_runner(spark):
+    """Every column, worked out by hand: Mari has two finishes over 10 km, one of them recent, and none elsewhere."""
+    url = "https://results.example/ee/et/"
+    events = [(e, e.upper(), day, f"{url}{e}/", None) for e, day in (("old", dt.date(2024, 5, 1)), ("new", dt.date(2026, 5, 1)))]
+    day = {e[0]: e[2] for e in events}
+
+    def fact(i, name, gender, seconds, printed, event):
+        return (str(i), name, name, gender, "", seconds, printed, False, 1, f"{event}_10km", "10 km", 10000, 10000, event,
+                event.upper(), day[event])
+
+    facts = writer("test")(spark.createDataFrame([
+        fact(1, "Mari Maa", "N", 3000, "50:00", "old"), fact(2, "Mari Maa", "N", 3060, "0:51:00", "new"),
+        fact(3, "Jaan Tamm", "M", 2400, "40:00", "old"), fact(4, "Kati Karu", "N", 3100, "51:40", "new"),
+    ], FACTS), "facts")
+    none = spark.createDataFrame([], "distance_id string"), spark.createDataFrame([], "value string")
+    pbs = writer("test")(clean_personal_bests(facts, *none), "pbs")
+    history = writer("test")(runner_history(spark.createDataFrame([(7, "mari")], RUNNER_SEARCHES), facts), "history")
+    cards = runner_profile(history, pbs, facts, spark.createDataFrame(events, RACE_EVENTS), stage=writer("test")).collect()
+    found = {(r["period"], r["dm"]): r.asDict() for r in cards}
+    assert len(cards) == len(found) == 8
+    assert found["all", 10000] == {
+        "query_id": 7, "period": "all", "dm": 10000, "runner": "Mari Maa", "source": "actual", "time_s": 3000.0,
+        "time_label": "50:00", "pace": "5:00", "event_name": "OLD", "date": dt.date(2024, 5, 1), "rank": 2, "total": 3,
+        "search_gender": "N", "gender_rank": 1, "gender_total": 2, "races": 2, "time_raw": "50:00",
+        "results_url": f"{url}old/tulemused/", "distance": found["all", 10000]["distance"], "rank_label": "2 / 3",
+        "gender_rank_label": "1 / 2",
+    }
+    recent = found["12m", 10000]
+    assert (recent["time_raw"], recent["rank"], recent["total"], recent["races"], recent["results_url"]) == (
+        "0:51:00", 1, 2, 1, f"{url}new/tulemused/"
+    )
+    half = found["all", 21100]
+    assert half["source"] == "predicted" and abs(half["time_s"] - 3000 * 2.11**1.06) < 1e-6
+    assert half["event_name"] == "ennustus (10 km)" and half["time_label"] == "~1:50:20"
+    assert [half[c] for c in ("date", "rank", "gender_rank", "time_raw", "results_url")] == [None] * 5
 
 
 def test_rank_label(spark):
