@@ -3,7 +3,10 @@
 Texts longer than a sequence are cut into pieces.  Pieces are dealt to groups of bounded size and packed there, the
 largest first.  Open bins are kept by what room is left in them and carry two bitmaps: the sources and the clusters of
 equal texts they hold.  The search starts at the tightest bin with enough room and goes on to the next until one is
-compatible: a sequence never holds two pieces of one cluster, nor more than ``per_source`` of one source.
+compatible: a sequence never holds two pieces of one cluster, nor more than ``per_source`` of one source.  Copies of one
+piece are placed in one search: each goes on where the one before it found its bin.
+
+Only narrow rows are dealt and placed.  Where texts are wanted, each distinct row's text is joined once, at the end.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,51 +39,57 @@ def best_fit(sizes: list[int], sources: list, clusters: list, room: int, per_sou
     held: list[int] = []  # clusters in each bin
     residuals: list[int] = []  # in order
     by_residual: dict[int, dict[int, list[int]]] = {}  # room left: source bitmap: bins
-    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
-        size, slot = sizes[i], slots[sources[i]]
+    alike = lambda i: (-sizes[i], repeated[clusters[i]], slots[sources[i]]) if clusters[i] in repeated else (-sizes[i], -1, i)
+    for _, run in groupby(sorted(range(len(sizes)), key=alike), alike):
+        copies = list(run)
+        size, slot = sizes[copies[0]], slots[sources[copies[0]]]
         last = 1 << (slot + per_source - 1)
-        cluster = 1 << repeated[clusters[i]] if clusters[i] in repeated else 0
-        chosen = None
+        cluster = 1 << repeated[clusters[copies[0]]] if clusters[copies[0]] in repeated else 0
+        chosen: list[tuple[int, int, int]] = []  # room left before, source bitmap, bin
         at = bisect_left(residuals, size)
-        while chosen is None and at < len(residuals):
-            left = residuals[at]
-            for bitmap, some in by_residual[left].items():
+        while len(chosen) < len(copies) and at < len(residuals):
+            for bitmap, some in by_residual[residuals[at]].items():
                 if bitmap & last:
                     continue
-                k = next((k for k in range(len(some) - 1, -1, -1) if not held[some[k]] & cluster), None)
-                if k is not None:
-                    chosen = some.pop(k)
-                    if not some:
-                        del by_residual[left][bitmap]
-                        if not by_residual[left]:
-                            del by_residual[left], residuals[at]
+                k = len(some) - 1
+                while k >= 0 and len(chosen) < len(copies):
+                    if not held[some[k]] & cluster:
+                        chosen.append((residuals[at], bitmap, some.pop(k)))
+                    k -= 1
+                if len(chosen) == len(copies):
                     break
             at += 1
-        if chosen is None:
-            chosen, left, bitmap = len(held), room, 0
+        for left, bitmap in {c[:2] for c in chosen}:
+            if not by_residual[left][bitmap]:
+                del by_residual[left][bitmap]
+                if not by_residual[left]:
+                    del by_residual[left], residuals[bisect_left(residuals, left)]
+        for _ in range(len(copies) - len(chosen)):
+            chosen.append((room, 0, len(held)))
             held.append(0)
-        held[chosen] |= cluster
-        own = bitmap >> slot & ((1 << per_source) - 1)
-        bitmap |= (own + 1) << slot  # sets the lowest free bit
-        left -= size
-        if left not in by_residual:
-            insort(residuals, left)
-            by_residual[left] = {}
-        by_residual[left].setdefault(bitmap, []).append(chosen)
-        bins[i] = chosen
+        for i, (left, bitmap, place) in zip(copies, chosen):
+            held[place] |= cluster
+            own = bitmap >> slot & ((1 << per_source) - 1)
+            bitmap |= (own + 1) << slot  # sets the lowest free bit
+            left -= size
+            if left not in by_residual:
+                insort(residuals, left)
+                by_residual[left] = {}
+            by_residual[left].setdefault(bitmap, []).append(place)
+            bins[i] = place
     return bins
 
 
-def cut_texts(docs: DataFrame, room: int, with_text: bool) -> DataFrame:
+def cut_texts(docs: DataFrame, room: int, carried: list[str]) -> DataFrame:
     """Pieces of at most ``room`` tokens: words, and one end token after each text.
 
-    A piece has its first token, its byte range and a hash of the whole text's words that names its cluster.
+    A piece has the carried columns, its first token, its byte range and a hash of the whole text's words that names its
+    cluster.
     """
-    rows = docs.select("doc_id", "source", "text")
+    rows = docs.select(*carried, "text")
     fields = [
-        rows.schema["doc_id"], rows.schema["source"], T.StructField("cluster", T.LongType()),
-        *(T.StructField(n, T.LongType()) for n in ("first_token", "n_tokens", "start_byte", "end_byte")),
-        *([T.StructField("text", T.StringType())] if with_text else []),
+        *(rows.schema[c] for c in carried),
+        *(T.StructField(n, T.LongType()) for n in ("cluster", "first_token", "n_tokens", "start_byte", "end_byte")),
     ]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,12 +110,9 @@ def cut_texts(docs: DataFrame, room: int, with_text: bool) -> DataFrame:
                 end = np.where(token + size >= words[row], part.offsets[row + 1], edge(token + size))
                 at = pa.array(row + part.first)
                 columns = [
-                    batch.column("doc_id").take(at), batch.column("source").take(at), pa.array(cluster[row].view(np.int64)),
+                    *(batch.column(c).take(at) for c in carried), pa.array(cluster[row].view(np.int64)),
                     pa.array(token), pa.array(size), pa.array(begin - part.offsets[row]), pa.array(end - part.offsets[row]),
                 ]
-                if with_text:
-                    texts = [part.data[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist())]
-                    columns.append(pa.array(texts, pa.binary()).cast(pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
 
     return rows.mapInArrow(run, T.StructType(fields))
@@ -121,9 +128,15 @@ def pack(
     text.  Pieces of one text join to the text without loss.  Null and empty texts are one end token each.  Rows
     without a source count as one source.  Repeated rows are packed each, in different sequences.
     """
-    pieces = materialize(
-        cut_texts(docs, room, with_text).withColumn("piece", F.monotonically_increasing_id()), "packing", "pieces"
-    )
+    fields = ["doc_id", "source"]
+    if with_text:
+        # Equal rows, such as a mixture's repeated documents, are stored once.
+        texts = docs.groupBy(*fields, "text").agg(F.count("*").alias("copies"))
+        texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()), "packing", "texts")
+        cut = cut_texts(texts, room, [*fields, "row", "copies"]).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    else:
+        cut = cut_texts(docs, room, fields)
+    pieces = materialize(cut.withColumn("piece", F.monotonically_increasing_id()), "packing", "pieces")
     total = pieces.agg(F.sum("n_tokens")).first()[0] or 0
     groups = max(1, round(total / GROUP_TOKENS))
 
@@ -144,9 +157,13 @@ def pack(
     placed = pieces.select(
         F.expr(f"pmod(xxhash64(piece), {groups})").cast("long").alias("group"), "piece", "n_tokens", "source", "cluster"
     ).groupBy("group").applyInArrow(place, "piece long, sequence long, offset long")
-    return pieces.join(placed, "piece").select(
-        "sequence", "offset", "doc_id", "source", "first_token", "n_tokens", "start_byte", "end_byte",
-        *(["text"] if with_text else []),
+    columns = ["sequence", "offset", *fields, "first_token", "n_tokens", "start_byte", "end_byte"]
+    found = pieces.join(placed, "piece")
+    if not with_text:
+        return found.select(columns)
+    cut_out = F.substring(F.col("text").cast("binary"), F.col("start_byte") + 1, F.col("end_byte") - F.col("start_byte"))
+    return found.drop("copies").join(texts.select("row", "text"), "row").select(
+        *columns, F.coalesce(cut_out.cast("string"), F.lit("")).alias("text")
     )
 
 

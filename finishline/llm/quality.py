@@ -127,7 +127,8 @@ def learn(measured: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CL
     """Fit rules to ``measured`` (input.doc_id and statistics) and ``labels`` (doc_id, quality).
 
     Up to ``per_class`` texts of each class are used and weighted back to the classes' shares among all labels.  With
-    labels of one class only, or none, the ensemble is an intercept.
+    labels of one class only, or none, the ensemble is an intercept; so it is if no text of one class is there to learn from.
+    Null texts count as empty, repeated rows each.
     """
     sizes = {r["quality"]: r["count"] for r in labels.where("quality in (0, 1)").groupBy("quality").count().collect()}
     if len(sizes) < 2:
@@ -140,6 +141,8 @@ def learn(measured: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CL
             F.when(F.col("label") == 1, weight[1]).otherwise(weight[0]).alias("weight"), *STATISTICS,
         ), "quality", "sample",
     ).coalesce(8)
+    if rows.select("label").distinct().count() < 2:
+        return RuleEnsemble([], float(np.log(sizes[1] / sizes[0])))
     forest = RandomForestClassifier(
         numTrees=TREES, maxDepth=DEPTH, seed=11, weightCol="weight", featureSubsetStrategy="onethird"
     ).fit(rows)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 import re
+import tempfile
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from finishline.llm import (
     exact_dedup, mixing, ngram_model, packing, quality, repeated_passages, simhash, toxicity, url_filter, vector_search,
 )
@@ -350,3 +353,48 @@ def test_equal_parts_are_sorted_once():
     assert len(left[0]) == 0  # the earliest shares nothing but with its copies
     assert [runs[i][a:b] for i, a, b in zip(*equal)] == [passage] * 5
     assert sorted(equal[0].tolist()) == [1, 2, 3, 4, 5]
+
+
+def test_many_equal_texts_are_packed_in_one_search():
+    sizes = [5] * 30_000 + [7, 3] * 2000
+    sources, clusters = ["a"] * 30_000 + ["b"] * 4000, [1] * 30_000 + list(range(2, 4002))
+    began = time.monotonic()
+    bins = packing.best_fit(sizes, sources, clusters, 20, 2)
+    assert time.monotonic() - began < 20
+    held = {}
+    for size, source, cluster, place in zip(sizes, sources, clusters, bins):
+        held.setdefault(place, []).append((size, source, cluster))
+    assert all(sum(p[0] for p in some) <= 20 for some in held.values())
+    assert all(len({p[2] for p in some}) == len(some) for some in held.values())
+    assert all(max(Counter(p[1] for p in some).values()) <= 2 for some in held.values())
+    assert len(held) == 30_000  # one for each copy; the others fit beside them
+
+
+def test_pipeline_on_odd_documents(spark, texts):
+    """All five stages on made-up documents with copies, near copies, nulls, a repeated row and toxic words."""
+    folder = tempfile.mkdtemp(prefix="finishline-tests-")
+    toxic = {i: f"{texts[i][1]} you vile rotten scum you vile rotten scum" for i in range(8)}
+    rows = [(r[0], toxic.get(r[0], r[1]), r[2], r[3], len(r[1] or "")) for r in texts]
+    rows += [(1000 + i, toxic[i % 8][: 40 + i] + " vile rotten scum vile rotten scum", "en", "s1", 9) for i in range(40)]
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/documents.parquet")
+    labels = [(r[0], 1, int("scum" in (r[1] or ""))) for r in rows if r[0] is not None and r[0] % 3]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    packed = corpus_pipeline.run(spark, folder).collect()
+    pieces = {}
+    for r in packed:
+        pieces.setdefault(r["doc_id"], {})[r["first_token"]] = r["text"]
+    kept = {i: "".join(p[t] for t in sorted(p)) for i, p in pieces.items()}
+    sent = {r[0]: r[1] or "" for r in rows}
+    assert kept and all(text == sent[i] for i, text in kept.items())
+    assert len(set(kept.values())) == len(kept)
+    assert not any("scum" in text for text in kept.values())
+    # Clean texts without a copy stay.
+    assert {i for i in range(8, 30) if sum(words(sent[i]) == words(t) for t in sent.values()) == 1} <= set(kept)
+
+
+def test_quality_of_an_empty_table_with_labels(empty, spark):
+    measured = quality.with_statistics(empty, ["doc_id"])
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "doc_id long, quality int")
+    rules = quality.learn(measured, labels)
+    assert not rules.rules and measured.select(rules.score()).count() == 0
