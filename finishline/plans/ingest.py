@@ -56,16 +56,15 @@ def removed_per_event(results: DataFrame, distances: DataFrame, excluded_events:
     return results.join(races, "distance_id").groupBy("event_id").agg(F.count(F.lit(1)).alias("removed"))
 
 
-def impute_gender(results: DataFrame) -> DataFrame:
-    """Fill NULL genders with the commonest known gender of the same raw name (M on a tie).
-
-    Returns the results with ``gender`` filled and a ``filled`` flag.  Counts
-    per name aggregate partially before the shuffle, and only rows with a
-    missing gender are joined to them.
-    """
-    votes = results.filter(F.col("gender").isin("M", "N")).groupBy("name").agg(
+def gender_votes(results: DataFrame, *keys: str) -> DataFrame:
+    """How many results of each raw name are known to be of men (``m``) and women (``n``)."""
+    return results.filter(F.col("gender").isin("M", "N")).groupBy(*keys, "name").agg(
         F.count_if(F.col("gender") == "M").alias("m"), F.count_if(F.col("gender") == "N").alias("n")
     )
+
+
+def fill_gender(results: DataFrame, votes: DataFrame) -> DataFrame:
+    """Fill NULL genders with the majority of ``votes`` for the same raw name (M on a tie), flagged ``filled``."""
     majority = votes.select("name", F.when(F.col("m") >= F.col("n"), F.lit("M")).otherwise(F.lit("N")).alias("g"))
     known = results.filter(F.col("gender").isNotNull()).withColumn("filled", F.lit(False))
     missing = results.filter(F.col("gender").isNull()).join(majority, "name", "left")
@@ -73,6 +72,16 @@ def impute_gender(results: DataFrame) -> DataFrame:
     return known.unionByName(missing.select(*known.columns))
 
 
+def impute_gender(results: DataFrame) -> DataFrame:
+    """Fill NULL genders with the commonest known gender of the same raw name (M on a tie).
+
+    Returns the results with ``gender`` filled and a ``filled`` flag.  Counts
+    per name aggregate partially before the shuffle, and only rows with a
+    missing gender are joined to them.
+    """
+    return fill_gender(results, gender_votes(results))
+
+
 def last_row_per_id(parsed: DataFrame) -> DataFrame:
     """Of parsed rows sharing an id within a race, the one at the later position."""
     latest = parsed.groupBy("id").agg(F.max_by(F.struct(*RESULT_COLUMNS), "position").alias("r"))

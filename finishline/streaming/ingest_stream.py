@@ -2,21 +2,24 @@
 
 Result pages arrive as Parquet files in a landing folder.  Each micro-batch
 re-parses every race that has a page in it from all pages of that race seen so
-far, replaces that race's rows and fills missing genders over the whole
-table, so after the last page the table equals one batch ingest over all
-pages whatever the batch split or arrival order.
+far and replaces that race's rows.  After the last page the table equals one
+batch ingest over all pages, whatever the batch split or arrival order.
+
+Pages, results and gender votes are kept in buckets of races, and a batch reads
+and writes only the buckets of its own races.  Missing genders depend on all
+results of a name, so they are filled from the votes whenever the table is read.
 
 State lives in one folder:
 
 - ``checkpoint/``: Structured Streaming progress, so a restarted query resumes
   at the first batch not committed.
-- ``pages/batch=N``: the pages of batch N.
-- ``parsed/v=N``: the current parse of every race whose parse is non-empty,
-  with genders as parsed (before filling), after batch N.
-- ``results/v=N``: the results table after batch N.
+- ``pages/batch=N/bucket=B``: the pages of batch N.
+- ``stored/``: the results from before the stream, for races whose pages yield no row.
+- ``results/`` and ``votes/``: the current rows, with genders as parsed, and
+  how often each bucket's names are known to be of either gender.
 
-Batch N only reads versions below N and rewrites only its own ``batch=N`` and
-``v=N`` folders, so a batch replayed after a failure produces the same output.
+Batch N only reads versions below its own and rewrites only its own folders,
+so a batch replayed after a failure produces the same output.
 """
 
 from __future__ import annotations
@@ -33,26 +36,14 @@ from ..operators import extract as X
 from ..plans import ingest as I
 from ..session import broadcast_if_small
 from ..sources import rules
+from ..sources.race_store import RaceStore, race_bucket
 from ..sources.tables import RACE_RESULTS, RESULT_PAGES
 
 RESULT_COLUMNS = I.RESULT_COLUMNS
-_PAGES_WITH_BATCH = T.StructType([*RESULT_PAGES.fields, T.StructField("batch", T.LongType())])
-
-
-def _versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Committed version numbers under ``folder`` (sub-folders ``{prefix}=N`` holding ``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+_DEALT_PAGES = T.StructType([
+    *RESULT_PAGES.fields, T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())
+])
+_VOTES = T.StructType([T.StructField("name", T.StringType()), T.StructField("m", T.LongType()), T.StructField("n", T.LongType())])
 
 
 class ResultStreamIngest:
@@ -69,61 +60,63 @@ class ResultStreamIngest:
     ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.stored = stored_results.select(*RESULT_COLUMNS)
         excluded_events = I.resolve_excluded_events(rule_lines, events)
         self.chosen = distances.join(excluded_events.select("event_id"), "event_id", "left_anti").select(
             F.col("id").alias("distance_id")
         )
         self.excluded_ids = rules.rule_values(rule_lines, config.EXCLUDED_RESULTS).select(F.col("value").alias("id"))
+        self.stored, self.results, self.votes = (
+            RaceStore(spark, f"{self.state_dir}/{name}", schema)
+            for name, schema in (("stored", RACE_RESULTS), ("results", RACE_RESULTS), ("votes", _VOTES))
+        )
+        if not self.votes.current():  # written last, so all three are there once it is
+            rows = stored_results.select(*RESULT_COLUMNS)
+            self.stored.write(rows.withColumn("bucket", race_bucket()), [], 0)
+            self._write(rows, [], 0)
 
-    def _path(self, kind: str, key: str, n: int) -> str:
-        return f"{self.state_dir}/{kind}/{key}={n}"
-
-    def _previous(self, kind: str, key: str, batch_id: int) -> int | None:
-        earlier = [v for v in _versions(self.spark, f"{self.state_dir}/{kind}", key) if v < batch_id]
-        return earlier[-1] if earlier else None
+    def _write(self, rows: DataFrame, buckets: list[int], version: int) -> None:
+        """Replace results, and with them the votes, of some buckets."""
+        self.results.write(rows.withColumn("bucket", race_bucket()), buckets, version)
+        written = self.results.read(buckets or None, version + 1).withColumn("bucket", race_bucket())
+        self.votes.write(I.gender_votes(written, "bucket"), buckets, version)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch.select(*RESULT_PAGES.names).write.mode("overwrite").parquet(self._path("pages", "batch", batch_id))
+        spark, version = self.spark, batch_id + 1
         pages_root = f"{self.state_dir}/pages"
-        seen = (
-            spark.read.schema(_PAGES_WITH_BATCH).option("basePath", pages_root).parquet(pages_root)
-            .filter(F.col("batch") <= batch_id)
-            .drop("batch")
+        batch.select(*RESULT_PAGES.names, race_bucket().alias("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{pages_root}/batch={batch_id}"
         )
+        seen = spark.read.schema(_DEALT_PAGES).option("basePath", pages_root).parquet(pages_root)
         touched = (
-            spark.read.parquet(self._path("pages", "batch", batch_id)).select("distance_id").distinct()
+            seen.filter(F.col("batch") == batch_id).select("distance_id", "bucket").distinct()
             .join(self.chosen, "distance_id", "left_semi")
         )
-        pages = seen.join(touched, "distance_id", "left_semi")
+        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]  # no more than there are buckets
+        if not buckets:
+            return
+        touched = touched.select("distance_id")
+        pages = seen.filter((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)).drop("batch", "bucket")
+
         def stage(df: DataFrame, part: str) -> DataFrame:
             path = f"{self.state_dir}/work/batch={batch_id}/{part}"
             df.write.mode("overwrite").parquet(path)
             return spark.read.parquet(path)
 
-        parsed = X.parse_result_pages(X.current_result_pages(pages, stage), stage)
+        parsed = X.parse_result_pages(
+            X.current_result_pages(pages.join(touched, "distance_id", "left_semi"), stage), stage
+        )
+        parsed = stage(parsed, "parsed")
         kept = I.last_row_per_id(parsed.join(broadcast_if_small(self.excluded_ids), "id", "left_anti"))
-
-        prev = self._previous("parsed", "v", batch_id)
-        if prev is None:
-            current = spark.createDataFrame([], RACE_RESULTS)
-        else:
-            current = spark.read.schema(RACE_RESULTS).parquet(self._path("parsed", "v", prev))
-        current = current.join(touched, "distance_id", "left_anti").unionByName(kept.select(*RESULT_COLUMNS))
-        current.write.mode("overwrite").parquet(self._path("parsed", "v", batch_id))
-
-        current = spark.read.schema(RACE_RESULTS).parquet(self._path("parsed", "v", batch_id))
-        table = I.replace_races(self.stored, current.select("distance_id").distinct(), current)
-        filled = I.impute_gender(table).select(*RESULT_COLUMNS)
-        filled.write.mode("overwrite").parquet(self._path("results", "v", batch_id))
+        # Races without a parsed row have what was stored before the stream.
+        stored = self.stored.read(buckets).join(touched, "distance_id", "left_semi")
+        new = I.replace_races(stored, parsed.select("distance_id").distinct(), kept)
+        others = self.results.read(buckets, version).join(touched, "distance_id", "left_anti")
+        self._write(others.select(*RESULT_COLUMNS).unionByName(new), buckets, version)
 
     def latest_results(self) -> DataFrame:
-        """The results table after the last committed batch (the stored table before any)."""
-        versions = _versions(self.spark, f"{self.state_dir}/results", "v")
-        if not versions:
-            return self.stored
-        return self.spark.read.schema(RACE_RESULTS).parquet(self._path("results", "v", versions[-1]))
+        """The results table after the last complete batch, genders filled."""
+        votes = self.votes.read().groupBy("name").agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
+        return I.fill_gender(self.results.read(), votes).select(*RESULT_COLUMNS)
 
 
 def page_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:

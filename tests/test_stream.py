@@ -9,7 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from finishline.plans import ingest as I
-from finishline.sources.tables import RESULT_PAGES, RaceTables
+from finishline.sources.race_store import RaceStore, race_bucket
+from finishline.sources.tables import RACE_RESULTS, RESULT_PAGES, RaceTables
 from finishline.streaming.ingest_stream import start_result_stream
 
 from .compare import rows_of_spark
@@ -56,3 +57,22 @@ def test_stream_equals_batch_with_restart(spark, data_dir):
 
     batch = I.plan_ingest(t.result_pages, t.race_results, t.race_distances, t.race_events, t.rule_lines).results
     assert rows_of_spark(streamed) == rows_of_spark(batch)
+
+
+def test_a_change_rewrites_only_its_own_bucket(spark):
+    """Made-up results of forty races, of which one is replaced and one is emptied."""
+    row = lambda race, name: (f"{race}_1", race, 1, None, "1", name, "M40", None, 2400, "40:00", False)
+    rows = spark.createDataFrame([row(f"race {i}", "A") for i in range(40)], RACE_RESULTS).withColumn("bucket", race_bucket())
+    bucket = {r["distance_id"]: r["bucket"] for r in rows.collect()}
+    store = RaceStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-test-", dir="/tmp"), "results"), RACE_RESULTS)
+    assert store.read().count() == 0
+    store.write(rows, [], 0)
+    for version, (race, new) in enumerate((("race 7", [row("race 7", "B")]), ("race 8", [])), 1):
+        touched = [bucket[race]]
+        kept = store.read(touched, version).where(f"distance_id <> '{race}'")
+        changed = kept.unionByName(spark.createDataFrame(new, RACE_RESULTS))
+        store.write(changed.withColumn("bucket", race_bucket()), touched, version)
+        assert {b for b, v in store.current().items() if v == version} <= set(touched)
+    names = {r["distance_id"]: r["name"] for r in store.read().collect()}
+    assert names == {f"race {i}": "B" if i == 7 else "A" for i in range(40) if i != 8}
+    assert store.read(before=1).count() == 40
