@@ -1,8 +1,8 @@
 """Similarity join of documents on their sets of word n-grams, with prefix trees.
 
 All n-grams get one global order, rare ones first, from counts over the whole corpus.  Two sets can only be similar
-enough if they share one of their first n-grams in that order.  So documents are brought together by those n-grams alone,
-as narrow rows; whole sets are sent only for documents that may have a partner, once each, to the task that joins their
+enough if they share a certain part of their first n-grams in that order.  So documents are brought together by those
+n-grams alone, as narrow rows, and a few that are common by chance connect nothing; whole sets are sent only for documents that may have a partner, once each, to the task that joins their
 family in a prefix tree.  Documents with equal sets take part as one.
 
 A family too large for one task is dealt to several.  Its most typical sets go to each of them, which connects most of a
@@ -31,6 +31,8 @@ FAMILY_TOKENS = 1 << 21
 CENTRES = 8
 ROUNDS = 2
 FILTER_BYTES = 32 << 20
+COMMON_PART = 20  # similar sets have at least 1/20 of their n-grams in common among the first ones
+FEW_ROWS = 8  # an n-gram of no more documents is looked at pair by pair
 LEVEL_SHIFT = np.uint64(58)  # a token: its level of frequency, then as much of its name as there is room for
 
 
@@ -120,7 +122,7 @@ def _set_names(tokens: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _first_tokens(docs: DataFrame, order, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, k1, k2, first): each document's set size and name, and the tokens a partner must share one of."""
+    """(doc_id, n_shingles, k1, k2, first): each document's set size and name, and the tokens a partner must share some of."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,8 +130,9 @@ def _first_tokens(docs: DataFrame, order, width: int, percent: int) -> DataFrame
                 tokens, begins = order.value.sets(part, width)
                 sizes = np.diff(begins)
                 row = np.repeat(np.arange(part.rows), sizes)
-                # ``percent`` of a set must be in common, so one of the first others + 1 tokens is.
-                early = np.arange(len(tokens)) - begins[row] <= sizes[row] - -(-percent * sizes[row] // 100)
+                # ``percent`` of a set must be in common, so n of the first others + n tokens are.
+                others = sizes[row] - -(-percent * sizes[row] // 100)
+                early = np.arange(len(tokens)) - begins[row] < others + 1 + sizes[row] // COMMON_PART
                 if order.value.complete:
                     early &= tokens >> LEVEL_SHIFT > 0
                 offsets = np.append(0, np.cumsum(early))[begins]
@@ -166,10 +169,32 @@ def _whole_sets(docs: DataFrame, order, wanted, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "k1 long, k2 long, tokens binary")
 
 
-def _families(index: DataFrame) -> DataFrame:
-    """(row, family): rows connected by tokens they share."""
-    heads = index.groupBy("token").agg(F.min("row").alias("head"), F.count("*").alias("n")).where("n > 1")
-    edges = index.join(heads, "token").select(F.col("row").alias("a"), F.col("head").alias("b"))
+def _families(index: DataFrame, percent: int) -> DataFrame:
+    """(row, family) of rows that may have a partner, from ``index`` (row, size, token).
+
+    Two partners share at least as many tokens as the smaller one's part.
+    """
+    part = lambda size: 1 + F.floor(size / COMMON_PART)
+    for _ in range(2):
+        several = index.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        met = index.drop("n", "often").join(several, "token")
+        often = met.groupBy("row").agg(
+            F.count(F.lit(1)).alias("shared"), F.count_if(F.col("n") > FEW_ROWS).alias("often"), F.first("size").alias("s")
+        )
+        possible = often.where(F.col("shared") >= part(F.floor(F.col("s") * percent / 100))).select("row", "often")
+        index = materialize(met.join(possible, "row"), "ngram_join", "met")
+    few = index.where(F.col("n") <= FEW_ROWS)
+    side = lambda x: few.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("row", "size", "often")))
+    pairs = side("a").join(side("b"), "token").where("row_a < row_b").groupBy("row_a", "row_b").agg(
+        F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("size_a", "size_b", "often_a", "often_b"))
+    )
+    low, high = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    pairs = pairs.where(
+        (100 * low >= percent * high) & (F.col("n") + F.least("often_a", "often_b") >= part(low))
+    ).select(F.col("row_a").alias("a"), F.col("row_b").alias("b"))
+    many = index.where(F.col("n") > FEW_ROWS).select("token", "row")
+    heads = many.groupBy("token").agg(F.min("row").alias("head"))
+    edges = pairs.unionByName(many.join(heads, "token").select(F.col("row").alias("a"), F.col("head").alias("b")))
     return components(edges, "ngram_join").withColumnsRenamed({"node": "row", "root": "family"})
 
 
@@ -241,12 +266,12 @@ def similar_documents(
         met.groupBy("k1", "k2").agg(F.min(F.struct("row", "n_shingles", "first")).alias("h")).select("k1", "k2", "h.*"),
         "ngram_join", "heads",
     )
-    index = heads.select("row", F.explode("first").alias("token"))
+    index = heads.select("row", F.col("n_shingles").alias("size"), F.explode("first").alias("token"))
     links = None
     for step in range(ROUNDS + 1):
         rare = F.size(F.filter("first", lambda t: F.shiftrightunsigned(t, 58) < 2)) / F.col("n_shingles")
         members = materialize(
-            heads.withColumn("rare", rare).drop("first").join(_families(index), "row"), "ngram_join", "members"
+            heads.withColumn("rare", rare).drop("first").join(_families(index, percent), "row"), "ngram_join", "members"
         )
         total = members.agg(F.sum("n_shingles")).first()[0]
         if total is None:
@@ -256,15 +281,15 @@ def similar_documents(
         dealt = _dealt(members, total, step, family_tokens)
         found = materialize(_joined(_whole_sets(docs, order, wanted, width), dealt, percent), "ngram_join", "links")
         links = found if links is None else links.unionByName(found)
-        large = members.groupBy("family").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > family_tokens)
+        large = members.groupBy("family").agg(F.sum("n_shingles").alias("total")).where(F.col("total") > family_tokens)
         if step == ROUNDS or large.isEmpty():
             break
         # Tokens whose rows are all connected are done.
         left = index.join(members.join(large, "family").select("row"), "row").join(
             components(links, "ngram_join"), F.col("row") == F.col("node"), "left"
-        ).select("row", "token", F.coalesce("root", "row").alias("root"))
+        ).select("row", "size", "token", F.coalesce("root", "row").alias("root"))
         apart = left.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        index = materialize(left.join(apart, "token").select("row", "token"), "ngram_join", "index")
+        index = materialize(left.join(apart, "token").select("row", "size", "token"), "ngram_join", "index")
     grouped = met.join(heads.select("k1", "k2", F.col("row").alias("head")), ["k1", "k2"])
     if links is not None:
         roots = components(links, "ngram_join")
