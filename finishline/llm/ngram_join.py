@@ -99,7 +99,6 @@ class Order:
 
     def __init__(self, counts: CountFilter, compared_bits: int):
         self.counts, self.mask = counts, np.uint64(2**64 - 2 ** (64 - compared_bits))
-        self.complete = counts.least <= 2  # then level 0 means that an n-gram occurs once
 
     def sets(self, part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
         """All rows' distinct tokens, in order within each row, and where each row begins."""
@@ -133,8 +132,6 @@ def _first_tokens(docs: DataFrame, order, width: int, percent: int) -> DataFrame
                 # ``percent`` of a set must be in common, so n of the first others + n tokens are.
                 others = sizes[row] - -(-percent * sizes[row] // 100)
                 early = np.arange(len(tokens)) - begins[row] < others + 1 + sizes[row] // COMMON_PART
-                if order.value.complete:
-                    early &= tokens >> LEVEL_SHIFT > 0
                 offsets = np.append(0, np.cumsum(early))[begins]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[part.first : part.first + part.rows], pa.array(sizes),
