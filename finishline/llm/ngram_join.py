@@ -251,7 +251,7 @@ def similar_documents(
     """
     context = docs.sparkSession.sparkContext
     repeated, compared = repeated_shingles(docs, width)
-    counts = build_filter(repeated.withColumn("tag", F.lit(0)), filter_bytes)
+    counts = build_filter(repeated, filter_bytes)
     order = context.broadcast(Order(counts, compared))
     marked = materialize(
         _first_tokens(docs, order, width, percent).withColumn("row", F.monotonically_increasing_id()), "ngram_join", "first"
@@ -273,7 +273,7 @@ def similar_documents(
         total = members.agg(F.sum("n_shingles")).first()[0]
         if total is None:
             break
-        names = members.select(F.col("k1").alias("name"), F.lit(0).alias("tag"), F.lit(2).cast("long").alias("count"))
+        names = members.select(F.col("k1").alias("name"), F.lit(2).cast("long").alias("count"))
         wanted = context.broadcast(build_filter(names, filter_bytes))
         dealt = _dealt(members, total, step, family_tokens)
         found = materialize(_joined(_whole_sets(docs, order, wanted, width), dealt, percent), "ngram_join", "links")

@@ -4,14 +4,19 @@ Word and word-pair counts of the whole training part are summed in Spark by
 64-bit name.  Pairs seen at least twice go into a Bloom filter by quantised
 count: a pair whose count has level q is entered q times, once per level, so a
 reader recovers the level by probing upward until a probe fails.  The filter is
-built in segments, one per range of names, and never exceeds ``filter_bytes``.
-In a larger corpus only frequent pairs fit; tokens that need others are joined
-to the full count table, so what is known of pairs grows with the corpus.
-
-A word's probability after its predecessor interpolates the recovered pair
-count with the word's own smoothed share of the corpus.  Frequent words are
-looked up in a bounded table sent to every worker; all other words are joined
-to the full count table, so single-word counts are exact for every token.
+built in segments and never exceeds ``filter_bytes``.
+
+A word follows its predecessor u with probability
+
+    (1 - PAIR_WEIGHT * seen(u) / n(u)) * share(word) + PAIR_WEIGHT * c(u, word) / n(u)
+
+where c is the least count of the pair's level, seen(u) the sum of c over all
+words, n(u) the count of u, and share the word's smoothed share of the corpus.
+These add up to one over all words.  A text's log probability is thus a sum of
+one part for each word and one more for each known pair.  Parts of frequent
+words come from a bounded table sent to every worker, and those of their pairs
+from the filter.  The names of other words and pairs are sent, packed, to the
+task that holds their range of the model, so what is known grows with the corpus.
 """
 
 from __future__ import annotations
@@ -22,20 +27,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from finishline.llm.common import cutoff, in_fold, materialize, power_of_two, read
 from finishline.llm.tokens import mix, slices
+from finishline.session import broadcast_if_small
 
 END = np.uint64(0x0123456789ABCDEF)  # name of the token that closes each text
 START = np.uint64(0xFEDCBA9876543210)  # stands before the first word; never counted as a token
-HIGH = np.uint64(0xFFFFFFFF00000000)
+HIGH, LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 
 LEVEL_BASE = 1.5
 PAIR_WEIGHT = 0.75  # share of a context's seen pairs that is trusted
+SHARE = 0.5  # added to every word's count
 HEAD_WORDS = 1 << 18
 FILTER_BYTES = 32 << 20
 BITS_PER_ENTRY = 16
+GUARDS = 2  # further entries of each pair, as a pair taken for a known one adds to the total of one
 MERGE_ROWS = 1 << 20
+TASK_NAMES = 1 << 22  # names looked up by one task
 
 
 def _tokens(part) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +72,30 @@ def _summed(names: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return names[heads], *(np.add.reduceat(c[order], heads) if len(heads) else c for c in counts)
 
 
+def _bucket(names: np.ndarray, buckets: int) -> np.ndarray:
+    """The range of the model that holds a word or pair; both halves of the name count."""
+    return (((names & LOW) + np.uint64(2) * (names >> np.uint64(32))) & np.uint64(buckets - 1)).astype(np.int32)
+
+
+def _bucket_of(name: str, buckets: int) -> Column:
+    """``_bucket`` as a column expression."""
+    return F.expr(f"cast((({name} & {LOW}L) + 2 * shiftrightunsigned({name}, 32)) & {buckets - 1}L as int)")
+
+
+def _packed(buckets: int, names: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+    """The buckets that names fall into, how many fall into each, and the bytes of each bucket's names and values."""
+    bucket = _bucket(names, buckets)
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    heads = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, np.int64)
+    cuts = np.append(heads, len(bucket))
+    columns = []
+    for array in (names, *values):
+        array = array[order]
+        columns.append(pa.array([array[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
+    return bucket[heads], np.diff(cuts), columns
+
+
 def _levels(counts: np.ndarray) -> np.ndarray:
     """Quantised log-frequency of counts of two or more: 1 for the smallest."""
     return 1 + np.floor(np.log(counts / 2) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
@@ -81,48 +116,43 @@ def _probe(names: np.ndarray, level: int, words_per_segment: int, segments: int)
 class CountFilter:
     """Read access to the filter's bits.  Names with counts below ``least`` were not entered."""
 
-    def __init__(self, bits: np.ndarray, segments: int, least: int = 2):
-        self.bits, self.segments, self.least = bits, segments, least
+    def __init__(self, bits: np.ndarray, segments: int, least: int = 2, guards: int = 0):
+        self.bits, self.segments, self.least, self.guards = bits, segments, least, guards
 
-    def counts(self, names: np.ndarray) -> np.ndarray:
-        """Approximate counts; 0 for names that were not entered."""
+    def levels(self, names: np.ndarray) -> np.ndarray:
+        """The level of each name's count; 0 for names that were not entered."""
         level = np.zeros(len(names), dtype=np.int64)
         left = np.arange(len(names))
-        step = 1
+        step = 1 - self.guards
         while len(left) and step < 64:
             word, bits = _probe(names[left], step, len(self.bits) // self.segments, self.segments)
             left = left[self.bits[word] & bits == bits]
             level[left] = step
             step += 1
+        return np.maximum(level, 0)
+
+    def counts(self, names: np.ndarray) -> np.ndarray:
+        """Approximate counts; 0 for names that were not entered."""
+        level = self.levels(names)
         return np.where(level > 0, 2 * LEVEL_BASE ** (level - 0.5), 0.0)
 
 
 def _as_read(count: str) -> Column:
-    """An exact count of two or more as ``CountFilter.counts`` gives it; 0 for null."""
-    level = F.floor(F.log(F.col(count) / 2) / float(np.log(LEVEL_BASE)) + 1e-9)
-    return F.coalesce(2 * F.pow(F.lit(LEVEL_BASE), level + 0.5), F.lit(0.0))
+    """The least count of the level of an exact count of two or more."""
+    return 2 * F.pow(F.lit(LEVEL_BASE), F.floor(F.log(F.col(count) / 2) / float(np.log(LEVEL_BASE)) + 1e-9))
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
+def count_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
     """Counts of every word and of every pair seen twice or more: (n, gram, trained, total).
 
     ``docs`` has ``text`` and ``trained``; ``trained`` counts rows of the training part only, ``total`` all rows.
     Each task sums its own tokens first and sends packed runs of names, so a frequent word costs one entry a task.
     """
-    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = power_of_two(size / (4 << 20), 16)
-    shift = np.uint64(64 - (buckets.bit_length() - 1))
-
     def emit(n: int, names: np.ndarray, trained: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
         names, trained, total = _summed(names, trained, total)
-        cuts = np.searchsorted(names >> shift, np.arange(buckets + 1, dtype=np.uint64))
-        full = np.flatnonzero(np.diff(cuts))
-        packed = [
-            pa.array([a[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary())
-            for a in (names, trained.astype(np.int32), total.astype(np.int32))
-        ]
+        full, _, packed = _packed(buckets, names, trained.astype(np.int32), total.astype(np.int32))
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(full), n, np.int32)), pa.array(full.astype(np.int32)), *packed],
+            [pa.array(np.full(len(full), n, np.int32)), pa.array(full), *packed],
             ["n", "bucket", "names", "trained", "total"],
         )
 
@@ -167,13 +197,13 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     return runs.groupBy("n", "bucket").applyInArrow(merge, "n int, gram long, trained long, total long")
 
 
-def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES) -> CountFilter:
-    """A filter over ``entries`` (name long, tag int, count long, all counts two or more).
+def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES, guards: int = 0) -> CountFilter:
+    """A filter over ``entries`` (name long, count long, all counts two or more).
 
-    Tag 0 stands for pairs; others name a word as a context, see ``_context``.
+    Each name is entered ``guards`` more times, so that fewer others are taken for it.
     At most ``filter_bytes`` are used: names with small counts stay out if the rest would not fit.
     """
-    entries = entries.withColumn("levels", F.expr(f"1 + floor(ln(count / 2) / ln({LEVEL_BASE}) + 1e-9)"))
+    entries = entries.withColumn("levels", F.expr(f"{1 + guards} + floor(ln(count / 2) / ln({LEVEL_BASE}) + 1e-9)"))
     room = filter_bytes * 8 / BITS_PER_ENTRY
     least = cutoff(entries, "count", "levels", room)
     kept = entries.where(F.col("count") >= least)
@@ -183,11 +213,10 @@ def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES) -> CountF
 
     def segment_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, tag = batch.column("name").to_numpy().view(np.uint64), batch.column("tag").to_numpy().astype(np.uint64)
-            names = np.where(tag > 0, _context(names, tag), names)
+            names = batch.column("name").to_numpy().view(np.uint64)
             segment = ((mix(names) >> np.uint64(40)) % np.uint64(segments)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(segment), pa.array(names.view(np.int64)), batch.column("count")], ["segment", "name", "count"]
+                [pa.array(segment), batch.column("name"), batch.column("count")], ["segment", "name", "count"]
             )
 
     def fill(table: pa.Table) -> pa.Table:
@@ -195,52 +224,92 @@ def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES) -> CountF
         names = table.column("name").to_numpy().view(np.uint64)
         levels = _levels(table.column("count").to_numpy())
         bits = np.zeros(words, dtype=np.uint64)
-        for level in range(1, int(levels.max()) + 1):
+        for level in range(1 - guards, int(levels.max()) + 1):
             word, mask = _probe(names[levels >= level], level, words, segments)
             np.bitwise_or.at(bits, (word - np.uint64(segment * words)).astype(np.int64), mask)
         return pa.table({"segment": pa.array([segment], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary())})
 
     built = (
-        kept.select("name", "tag", "count").mapInArrow(segment_of, "segment int, name long, count long")
+        kept.select("name", "count").mapInArrow(segment_of, "segment int, name long, count long")
         .groupBy("segment").applyInArrow(fill, "segment int, bits binary")
     )
     bits = np.zeros((segments, words), dtype=np.uint64)
     for row in built.collect():  # at most filter_bytes in all
         bits[row["segment"]] = np.frombuffer(row["bits"], dtype=np.uint64)
-    return CountFilter(bits.reshape(-1), segments, least)
+    return CountFilter(bits.reshape(-1), segments, least, guards)
+
 
+def _record(schema: pa.Schema, **columns: pa.Array) -> pa.RecordBatch:
+    """Rows with some of a schema's columns; the others are null."""
+    rows = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([
+        columns[f.name].cast(f.type) if f.name in columns else pa.nulls(rows, f.type) for f in schema
+    ], schema=schema)
 
-def _context(word: np.ndarray, tag: int | np.ndarray) -> np.ndarray:
-    """The filter name under which a context's total (tag 1) or its seen pairs (tag 2) are kept."""
-    return mix((word >> np.uint64(32)) + (np.uint64(tag) << np.uint64(40)))
 
+def _bonus(count: Column, context: Column, seen: Column, trained: Column, total: float) -> Column:
+    """What a known pair adds to the log10 probability of its second word."""
+    single = (trained + SHARE) / total * (1 - PAIR_WEIGHT * seen / context)
+    return F.log10(1 + PAIR_WEIGHT * count / context / single)
 
-def _resolve(scored: DataFrame, pairs: DataFrame, contexts: DataFrame) -> DataFrame:
-    """(row, gram, n, later, value) of the tokens whose pair or context the filter does not hold.
 
-    ``value`` is the token's log10 probability, without its own share if ``later``; ``n`` is 0, as the token is counted
-    with the rare words.  Keys that need no partner are spread, so that none of them gathers in one task.
+def _with_frequent_words(pairs: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
+    """``pairs`` with what their probability needs of frequent words, and ``common``: both words are frequent.
+
+    ``first`` (a, context, seen, frequent) tells of words as contexts, ``second`` (b, word_trained, frequent) of words
+    after one; their frequent words are of bounded number.
     """
-    fields = ["pair", "word", "is_rare", "single", "seen", "before"]
-    apart = -1 - F.shiftrightunsigned(F.xxhash64("row", "pair"), 1)
-    tokens = scored.select("row", F.explode(F.arrays_zip(*fields)).alias("t")).select("row", "t.*").withColumn(
-        "ctx", F.when(F.col("seen") < 0, F.shiftrightunsigned("pair", 32)).otherwise(apart)
+    half = F.shiftrightunsigned("gram", 32)
+    frequent = lambda side: F.broadcast(side.where("frequent").drop("frequent"))
+    pairs = pairs.select("gram", "trained", half.alias("a"), F.expr(f"gram & {LOW}L").alias("b"))
+    return pairs.join(frequent(first), "a", "left").join(frequent(second), "b", "left").withColumn(
+        "common", F.expr("context is not null and word_trained is not null")
     )
-    by_context = contexts.groupBy("ctx").agg(F.max("trained").alias("ctx_trained"), F.max("seen").alias("ctx_seen"))
-    known = F.col("seen") >= 0
-    joined = tokens.join(by_context, "ctx", "left").join(
-        pairs.select(F.col("gram").alias("pair"), F.col("trained").alias("pair_trained")), "pair", "left"
-    ).withColumn("before", F.when(known, F.col("before")).otherwise(_as_read("ctx_trained"))).withColumn(
-        "seen", F.when(known, F.col("seen")).otherwise(_as_read("ctx_seen"))
-    ).withColumn("before", F.greatest("before", "seen", F.lit(1.0))).withColumn(
-        "found", F.least(_as_read("pair_trained"), "seen")
-    ).withColumn("later", F.col("is_rare") & (F.col("found") == 0))
-    single = F.when(F.col("later"), 1.0).otherwise(F.col("single"))
-    rest = 1 - PAIR_WEIGHT * F.col("seen") / F.col("before")
-    return joined.select(
-        "row", F.when(F.col("is_rare"), F.col("word")).otherwise(F.xxhash64("row")).alias("gram"), F.lit(0).alias("n"),
-        F.col("later").cast("int").alias("later"),
-        F.log10(single * rest + PAIR_WEIGHT * F.col("found") / F.col("before")).alias("value"),
+
+
+def _with_rare_words(pairs: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
+    """Fill in what ``_with_frequent_words`` left open; pairs are shuffled by their rare words only, so no key is hot."""
+    apart = -1 - F.shiftrightunsigned("gram", 1)  # a key without partner, different for each pair
+    for key, side, values in (("a", first, ["context", "seen"]), ("b", second, ["word_trained"])):
+        side = side.select(F.col(key).alias("key"), *(F.col(v).alias(f"rare_{v}") for v in values))
+        pairs = pairs.withColumn("key", F.when(F.col(values[0]).isNull(), F.col(key)).otherwise(apart)).join(
+            side, "key", "left"
+        ).withColumns({v: F.coalesce(v, f"rare_{v}") for v in values}).drop("key", *(f"rare_{v}" for v in values))
+    return pairs
+
+
+def _looked_up(requests: DataFrame, model: DataFrame) -> DataFrame:
+    """(row, known, base, score): what the requested names add to each row.
+
+    ``requests`` holds packed ``names`` and ``rows`` by bucket, ``model`` has bucket, name, known, base and score.  A
+    bucket with many requests is dealt to several tasks, each with a copy of its part of the model.
+    """
+    crowded = requests.groupBy("bucket").agg(F.ceil(F.sum("n") / TASK_NAMES).alias("parts")).where("parts > 1")
+    crowded = broadcast_if_small(crowded)
+    parts = F.coalesce("parts", F.lit(1))
+    asked = requests.join(crowded, "bucket", "left").select(
+        "bucket", F.pmod(F.xxhash64("rows"), parts).alias("part"), "rows", "names"
+    )
+    held = model.join(crowded, "bucket", "left").select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), "name", "known", "base", "score"
+    )
+
+    def add(asked: pa.Table, held: pa.Table) -> pa.Table:
+        joined = lambda name, kind: np.frombuffer(b"".join(asked.column(name).to_pylist()), dtype=kind)
+        rows, names = joined("rows", np.int64), joined("names", np.int64)
+        held = held.sort_by("name")
+        model = held.column("name").to_numpy()
+        if len(model) and len(names):
+            at = np.minimum(np.searchsorted(model, names), len(model) - 1)
+            found = np.flatnonzero(model[at] == names)
+            rows, at = rows[found], at[found]
+        else:
+            rows, at = rows[:0], np.zeros(0, np.int64)
+        rows, *sums = _summed(rows, *(held.column(c).to_numpy()[at] for c in ("known", "base", "score")))
+        return pa.table(dict(zip(("row", "known", "base", "score"), (rows, *sums))))
+
+    return asked.groupBy("bucket", "part").cogroup(held.groupBy("bucket", "part")).applyInArrow(
+        add, "row long, known long, base double, score double"
     )
 
 
@@ -253,116 +322,127 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
     end.  A null ``held_out`` counts as training.  Repeated rows are scored and counted each.  With no training rows
     all scores are those of an empty vocabulary.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    counts = materialize(count_ngrams(docs.withColumn("trained", ~F.col("held_out"))), "ngram_model", "counts")
+    buckets = power_of_two((docs.agg(F.sum(F.length("text"))).first()[0] or 0) / (4 << 20), 16)
+    counts = materialize(count_ngrams(docs.withColumn("trained", ~F.col("held_out")), buckets), "ngram_model", "counts")
     words, pairs = counts.where("n = 1"), counts.where("n = 2")
     known, n_train = words.where("trained > 0").agg(F.count("*"), F.sum("trained")).first()
     n_train = n_train or 0
-    share = 0.5  # added to every count
-    total = n_train + share * (known + 1)
-
-    # Pairs kept per context, beside the context's own count.
-    seen = pairs.groupBy(F.expr("shiftrightunsigned(gram, 32)").alias("ctx")).agg(F.sum("trained").alias("seen"))
-    by_context = words.where("trained > 1").withColumn("ctx", F.expr("shiftrightunsigned(gram, 32)"))
+    total = float(n_train + SHARE * (known + 1))
     least = cutoff(words.withColumn("one", F.lit(1)), "total", "one", head_words)
-    head = (
-        words.where(F.col("total") >= least).withColumn("ctx", F.expr("shiftrightunsigned(gram, 32)"))
-        .join(seen, "ctx", "left").select("gram", "trained", F.coalesce("seen", F.lit(0)).alias("seen")).toArrow()
-    )  # at most head_words rows
-    contexts = by_context.where(F.col("total") < least).join(seen, "ctx")
-
-    entries = pairs.select(F.col("gram").alias("name"), F.lit(0).alias("tag"), F.col("trained").alias("count")).unionByName(
-        contexts.selectExpr("gram as name", "stack(2, 1, trained, 2, seen) as (tag, count)")
+
+    # Words as contexts.  As many texts start as end.
+    half = F.shiftrightunsigned("gram", 32)
+    opening = F.when(F.col("gram") == int(END.view(np.int64)), int(START >> np.uint64(32)))
+    before = words.select(half.alias("ctx"), "trained", (F.col("total") >= least).alias("frequent")).unionByName(
+        words.select(opening.alias("ctx"), "trained", F.lit(True).alias("frequent")).where("ctx is not null")
+    )
+    contexts = materialize(
+        before.groupBy("ctx").agg(F.max("trained").alias("trained"), F.max("frequent").alias("frequent")).join(
+            pairs.groupBy(half.alias("ctx")).agg(F.sum(_as_read("trained")).alias("seen")), "ctx", "left"
+        ).select(
+            "ctx", "frequent", F.greatest("trained", "seen", F.lit(1.0)).alias("context"),
+            F.coalesce("seen", F.lit(0.0)).alias("seen"),
+        ), "ngram_model", "contexts",
     )
-    counted = build_filter(entries, filter_bytes)
-    partial = counted.least > 2
-    head_names = head["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(head_names)
-    n_texts = int(docs.where(~F.col("held_out")).count())
-    model = spark.sparkContext.broadcast({
-        "bits": counted.bits, "segments": counted.segments, "names": head_names[order],
-        "trained": head["trained"].to_numpy().astype(float)[order], "seen": head["seen"].to_numpy().astype(float)[order],
-        "start_seen": float(seen.where(F.col("ctx") == int(START >> np.uint64(32))).agg(F.sum("seen")).first()[0] or 0),
+    by_word = words.withColumn("ctx", half).join(contexts.drop("frequent"), "ctx")
+    head = by_word.where(F.col("total") >= least).select("gram", "trained", "context", "seen")
+    head = head.toArrow().sort_by("gram")  # at most head_words rows
+    start = contexts.where(F.col("ctx") == int(START >> np.uint64(32))).first()
+
+    as_first = contexts.withColumnRenamed("ctx", "a")
+    as_second = words.groupBy(half.alias("b")).agg(
+        F.max("trained").alias("word_trained"), F.max(F.col("total") >= least).alias("frequent")
+    )
+    joined = _with_frequent_words(pairs, as_first, as_second)
+    counted = build_filter(joined.where("common").select(F.col("gram").alias("name"), F.col("trained").alias("count")),
+                           filter_bytes, GUARDS)
+    column = lambda name, last: np.append(head[name].to_numpy().astype(float), last)
+    model = docs.sparkSession.sparkContext.broadcast({
+        "filter": counted, "names": head["gram"].to_numpy(), "trained": column("trained", 0),
+        "context": column("context", start["context"] if start else 1), "seen": column("seen", start["seen"] if start else 0),
     })
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
-        bloom = CountFilter(m["bits"], m["segments"])
+        single = np.log10((m["trained"] + SHARE) / total)
+        rest = np.log10(1 - PAIR_WEIGHT * m["seen"] / m["context"])
+        n_head = len(m["names"])  # also the place of what stands before a text
+        asked: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def requests() -> pa.RecordBatch:
+            names, rows = (np.concatenate(a) for a in zip(*asked))
+            bucket, n, packed = _packed(buckets, names, rows)
+            asked.clear()
+            return _record(schema, bucket=pa.array(bucket), n=pa.array(n), names=packed[0], rows=packed[1])
+
         for batch in batches:
+            numbers = batch.column("row").to_numpy()
             for part in slices(batch.column("text")):
-                names, begins = _tokens(part)
-                at = np.minimum(np.searchsorted(m["names"], names), max(0, len(m["names"]) - 1))
-                frequent = m["names"][at] == names if len(m["names"]) else np.zeros(len(names), bool)
-                count = np.zeros(len(names))
-                context_seen = np.zeros(len(names))
-                if len(m["names"]):
-                    count[frequent] = m["trained"][at[frequent]]
-                    context_seen[frequent] = m["seen"][at[frequent]]
-                rare = np.flatnonzero(~frequent)
-                context_count = count.copy()
-                context_seen[rare] = bloom.counts(_context(names[rare], 2))
-                context_count[rare] = bloom.counts(_context(names[rare], 1))
-                if partial:
-                    context_seen[rare[(context_seen[rare] == 0) | (context_count[rare] == 0)]] = -1  # not known here
-                # What a token's predecessor says about it.
-                before_seen, before_count = np.empty_like(count), np.empty_like(count)
-                before_seen[1:], before_count[1:] = context_seen[:-1], context_count[:-1]
-                before_seen[begins[:-1]], before_count[begins[:-1]] = m["start_seen"], n_texts
-                before_count = np.maximum(before_count, np.maximum(before_seen, 1))
-                pair = np.zeros(len(names))
-                tried = np.flatnonzero(before_seen > 0)
-                pair[tried] = np.minimum(bloom.counts(_pairs(names, begins)[tried]), before_seen[tried])
-                hit = pair > 0
-                rest = 1 - PAIR_WEIGHT * before_seen / before_count
-                single = (count + share) / total
-                # Rare words without a known pair leave their own share to the exact count joined below.
-                unsettled = (before_seen != 0) & ~hit if partial else np.zeros(len(names), bool)
-                later = ~frequent & ~hit & ~unsettled
-                value = np.log10(np.where(later, 1.0, single) * rest + PAIR_WEIGHT * pair / before_count)
-                value[unsettled] = 0
-                row_sum = lambda v: np.add.reduceat(v, begins[:-1])
                 texts = slice(part.first, part.first + part.rows)
-                left = np.flatnonzero(unsettled)
-                lists = lambda v, at: pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(at, begins).astype(np.int32)), pa.array(v[at])
+                names, begins = _tokens(part)
+                row = np.repeat(numbers[texts], np.diff(begins))
+                at = np.searchsorted(m["names"], names.view(np.int64))
+                frequent = at < n_head
+                frequent[frequent] = m["names"][at[frequent]] == names.view(np.int64)[frequent]
+                at[~frequent] = -1
+                before = np.append(n_head, at[:-1])
+                before[begins[:-1]] = n_head
+                base = np.where(frequent, single[at], 0.0)
+                value = base + np.where(frequent, rest[at], 0.0)
+                value[begins[:-1]] += rest[n_head]
+                # Pairs of two words that have been seen in pairs at all.
+                possible = ((before < 0) | (m["seen"][before] > 0)) & (~frequent | (m["trained"][at] > 1))
+                pairs = _pairs(names, begins)
+                common = np.flatnonzero(possible & frequent & (before >= 0))
+                level = m["filter"].levels(pairs[common])
+                hit, level = common[level > 0], level[level > 0]
+                b = before[hit]
+                count = np.minimum(2 * LEVEL_BASE ** (level - 1.0), m["seen"][b])
+                value[hit] += np.log10(1 + PAIR_WEIGHT * count / m["context"][b] / 10 ** (base[hit] + rest[b]))
+                if m["filter"].least > 2:
+                    possible[hit] = False
+                else:
+                    possible[common] = False
+                asked += [(names[~frequent], row[~frequent]), (pairs[possible], row[possible])]
+                row_sum = lambda v: pa.array(np.add.reduceat(v, begins[:-1]))
+                yield _record(
+                    schema, row=pa.array(numbers[texts]), doc_id=batch.column("doc_id")[texts],
+                    held_out=batch.column("held_out")[texts], n=pa.array(np.diff(begins)),
+                    known=row_sum((frequent & (m["trained"][at] > 0)).astype(np.int64)), base=row_sum(base),
+                    score=row_sum(value),
                 )
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id")[texts], batch.column("held_out")[texts],
-                    pa.array(np.diff(begins).astype(np.int64)),
-                    pa.array(row_sum((frequent & (count > 0)).astype(np.int64))),
-                    pa.array(row_sum(np.where(frequent, np.log10(single), 0.0))), pa.array(row_sum(value)),
-                    lists(names.view(np.int64), rare), lists(later, rare),
-                    lists(_pairs(names, begins).view(np.int64), left), lists(names.view(np.int64), left),
-                    lists(~frequent, left), lists(single, left), lists(before_seen, left), lists(before_count, left),
-                ], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare", "later",
-                    "pair", "word", "is_rare", "single", "seen", "before"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.mapInArrow(score, (
-        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-        "rare array<long>, later array<boolean>, pair array<long>, word array<long>, is_rare array<boolean>, "
-        "single array<double>, seen array<double>, before array<double>"
-    ))
-    # The row number must not change once rows are joined by it, so it is written with them.
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "ngram_model", "scored")
-    each = scored.select("row", F.explode(F.arrays_zip("rare", "later")).alias("w")).select(
-        "row", F.col("w.rare").alias("gram"), F.lit(1).alias("n"), F.col("w.later").cast("int").alias("later"),
-        F.lit(0.0).alias("value"),
+                if sum(len(names) for names, _ in asked) >= MERGE_ROWS:
+                    yield requests()
+        if asked:
+            yield requests()
+
+    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    id_type = docs.schema["doc_id"].dataType
+    fields = (
+        f"row long, doc_id {id_type.simpleString()}, held_out boolean, n long, known long, base double, score double, "
+        "bucket int, names binary, rows binary"
+    )
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+    # Texts' sums and requests for the rest are written together, as they share row numbers.
+    scored = materialize(rows.mapInArrow(score, fields), "ngram_model", "scored")
+
+    share = F.log10((F.col("trained") + SHARE) / total)
+    rare_words = by_word.where(F.col("total") < least).select(
+        F.col("gram").alias("name"), (F.col("trained") > 0).cast("long").alias("known"), share.alias("base"),
+        (share + F.log10(1 - PAIR_WEIGHT * F.col("seen") / F.col("context"))).alias("score"),
     )
-    if partial:
-        each = each.unionByName(_resolve(scored, pairs.where(F.col("trained") < counted.least), contexts))
-    each = each.groupBy("row", "gram").agg(*(F.sum(c).alias(c) for c in ("n", "later", "value")))
-    log_share = F.log10((F.coalesce("trained", F.lit(0)) + share) / F.lit(float(total)))
-    rest = each.join(words.where(F.col("total") < least).select("gram", "trained"), "gram", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("trained") > 0, F.col("n")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("n") * log_share).alias("more_base"),
-        F.sum(F.col("later") * log_share + F.col("value")).alias("more_score"),
+    other_pairs = _with_rare_words(joined.where(~F.col("common") | (F.col("trained") < counted.least)), as_first, as_second).select(
+        F.col("gram").alias("name"), F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"),
+        _bonus(_as_read("trained"), F.col("context"), F.col("seen"), F.col("word_trained"), total).alias("score"),
     )
-    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return scored.select("row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score").join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", plus("n_known", "more_known"), F.lit(n_train).cast("long").alias("train_tokens"),
-        plus("base_score", "more_base"), plus("score", "more_score"),
+    rest = rare_words.unionByName(other_pairs).withColumn("bucket", _bucket_of("name", buckets))
+    more = _looked_up(scored.where("bucket is not null").select("bucket", "n", "names", "rows"), rest)
+    more = more.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")))
+    plus = lambda name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
+    return scored.where("bucket is null").join(more, "row", "left").select(
+        "doc_id", "held_out", F.col("n").alias("n_tokens"), plus("known").alias("n_known"),
+        F.lit(n_train).cast("long").alias("train_tokens"), plus("base").alias("base_score"), plus("score").alias("score"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
@@ -139,17 +140,54 @@ def test_base_score_counts_every_token(docs, texts, empty):
     assert ngram_model.score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
-def test_pairs_beyond_the_filter_still_count(spark):
-    """Made-up texts of few words, so that most pairs recur; hardly any fit into the smaller filter."""
+def pair_model(trained):
+    """The scoring model spelt out with plain dictionaries: the log10 probability of a list of words."""
+    tokens = [[*t, "<end>"] for t in trained]
+    count = Counter(w for t in tokens for w in t) + Counter({"<start>": len(tokens)})
+    exact = Counter(pair for t in tokens for pair in zip(["<start>", *t], t))
+    known = {p: 2 * 1.5 ** math.floor(math.log(c / 2) / math.log(1.5) + 1e-9) for p, c in exact.items() if c > 1}
+    seen = Counter()
+    for (first, _), c in known.items():
+        seen[first] += c
+    total = sum(map(len, tokens)) + 0.5 * len(count)  # the start stands for the unknown word here
+
+    def probability(first, word):
+        if not count[first]:
+            return (count[word] + 0.5) / total
+        rest = 1 - 0.75 * seen[first] / count[first]
+        return rest * (count[word] + 0.5) / total + 0.75 * known.get((first, word), 0) / count[first]
+
+    return lambda text: sum(math.log10(probability(a, b)) for a, b in zip(["<start>", *text], [*text, "<end>"]))
+
+
+def test_scores_follow_the_pair_model(spark):
+    """Made-up texts of few words, so that most pairs recur; the smaller tables hold few words and pairs."""
     rnd = random.Random(9)
     rows = [(i, " ".join(f"w{int(rnd.random() ** 2 * 60)}" for _ in range(20)), i % 5 == 0) for i in range(500)]
+    rows += [(500, "w1 w1 never-seen w2", True), (501, None, False), (502, "w3", None), (502, "w3", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
-    for head in (8, 1 << 18):
-        whole, part = (
-            {r["doc_id"]: r["score"] for r in ngram_model.score_texts(table, head, size).collect()} for size in (1 << 20, 256)
-        )
-        off = [abs(whole[i] - part[i]) for i in whole]
-        assert np.median(off) < 1e-6 and np.mean(off) < 0.2  # the filters err on a few pairs
+    model = pair_model([(text or "").split() for _, text, held in rows if not held])
+    expected = sorted((i, round(model((text or "").split()), 6)) for i, text, _ in rows)
+    for head, size in ((1, 256), (8, 256), (1 << 18, 256), (1 << 18, 1 << 20)):
+        scored = ngram_model.score_texts(table, head, size).collect()
+        off = [abs(a[1] - b[1]) for a, b in zip(expected, sorted((r["doc_id"], r["score"]) for r in scored))]
+        # A filter reads about one pair in 200 a level too high, which adds at most 0.18.
+        assert len(scored) == len(rows) and np.median(off) < 1e-5 and np.mean(off) < 20 / 200 * 0.4
+
+
+def test_probabilities_add_up_to_one(spark):
+    """All texts of up to five words, known or not, after made-up training texts of mostly one word."""
+    learnt = [(w, False) for w in "abcd" for _ in range(50)] + [("a b", False)] * 3
+    every = [(" ".join(t), True) for n in range(6) for t in itertools.product("abcdx", repeat=n)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(learnt + every)], "doc_id long, text string, held_out boolean")
+    for head in (2, 1 << 18):
+        scores = [r["score"] for r in ngram_model.score_texts(table, head).where("held_out").collect()]
+        assert abs(sum(10**s for s in scores) - 1) < 0.01
+
+
+def test_many_lookups_of_one_range_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(ngram_model, "TASK_NAMES", 50)
+    test_scores_follow_the_pair_model(spark)
 
 
 def test_repeated_passages(docs, texts, empty, spark):
