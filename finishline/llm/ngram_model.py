@@ -432,7 +432,8 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
         F.col("gram").alias("name"), (F.col("trained") > 0).cast("long").alias("known"), share.alias("base"),
         (share + F.log10(1 - PAIR_WEIGHT * F.col("seen") / F.col("context"))).alias("score"),
     )
-    other_pairs = _with_rare_words(joined.where(~F.col("common") | (F.col("trained") < counted.least)), as_first, as_second).select(
+    beyond_filter = joined.where(F.col("common") & (F.col("trained") < counted.least))
+    other_pairs = _with_rare_words(joined.where(~F.col("common")), as_first, as_second).unionByName(beyond_filter).select(
         F.col("gram").alias("name"), F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"),
         _bonus(_as_read("trained"), F.col("context"), F.col("seen"), F.col("word_trained"), total).alias("score"),
     )
