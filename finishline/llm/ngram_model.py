@@ -45,6 +45,7 @@ HEAD_WORDS = 1 << 18
 FILTER_BYTES = 32 << 20
 BITS_PER_ENTRY = 16
 GUARDS = 2  # further entries of each pair, as a pair taken for a known one adds to the total of one
+BUCKET_TEXT = 8 << 20  # characters of text for each range of the model
 MERGE_ROWS = 1 << 20
 TASK_NAMES = 1 << 22  # names looked up by one task
 
@@ -83,19 +84,36 @@ def _bucket_of(name: str, buckets: int) -> Column:
 
 
 def _packed(buckets: int, names: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """The buckets that names fall into, how many fall into each, and the bytes of each bucket's names and values."""
+    """The buckets that names fall into, how many fall into each, and the bytes of each bucket's names and values.
+
+    Names are stored as upper and lower halves, and values as steps from one to the next, which compress far better.
+    """
     bucket = _bucket(names, buckets)
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     heads = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, np.int64)
     cuts = np.append(heads, len(bucket))
     columns = []
-    for array in (names, *values):
+    for array in ((names >> np.uint64(32)).astype(np.uint32), names.astype(np.uint32), *values):
         array = array[order]
+        if len(columns) > 1:
+            array[1:] -= np.where(bucket[1:] == bucket[:-1], array[:-1], 0).astype(array.dtype)
         columns.append(pa.array([array[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
     return bucket[heads], np.diff(cuts), columns
 
 
+def _unpacked_names(table: pa.Table) -> np.ndarray:
+    """All names of packed rows with columns ``upper`` and ``lower``."""
+    upper, lower = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=np.uint32) for c in ("upper", "lower"))
+    return (upper.astype(np.uint64) << np.uint64(32)) | lower
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values of a packed column."""
+    parts = [np.cumsum(np.frombuffer(steps, dtype=kind), dtype=np.int64) for steps in column.to_pylist()]
+    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+
 def _levels(counts: np.ndarray) -> np.ndarray:
     """Quantised log-frequency of counts of two or more: 1 for the smallest."""
     return 1 + np.floor(np.log(counts / 2) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
@@ -153,7 +171,7 @@ def count_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
         full, _, packed = _packed(buckets, names, trained.astype(np.int32), total.astype(np.int32))
         return pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(full), n, np.int32)), pa.array(full), *packed],
-            ["n", "bucket", "names", "trained", "total"],
+            ["n", "bucket", "upper", "lower", "trained", "total"],
         )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,9 +197,8 @@ def count_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
 
     def merge(table: pa.Table) -> pa.Table:
         n = table.column("n")[0].as_py()
-        join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
         names, trained, total = _summed(
-            join("names", np.uint64), join("trained", np.int32).astype(np.int64), join("total", np.int32).astype(np.int64)
+            _unpacked_names(table), *(_unpacked(table.column(c), np.int32) for c in ("trained", "total"))
         )
         if n > 1:
             often = trained > 1
@@ -192,7 +209,7 @@ def count_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
         })
 
     runs = docs.select("text", "trained").mapInArrow(
-        count, "n int, bucket int, names binary, trained binary, total binary"
+        count, "n int, bucket int, upper binary, lower binary, trained binary, total binary"
     )
     return runs.groupBy("n", "bucket").applyInArrow(merge, "n int, gram long, trained long, total long")
 
@@ -281,22 +298,21 @@ def _with_rare_words(pairs: DataFrame, first: DataFrame, second: DataFrame) -> D
 def _looked_up(requests: DataFrame, model: DataFrame) -> DataFrame:
     """(row, known, base, score): what the requested names add to each row.
 
-    ``requests`` holds packed ``names`` and ``rows`` by bucket, ``model`` has bucket, name, known, base and score.  A
+    ``requests`` holds packed names and ``rows`` by bucket, ``model`` has bucket, name, known, base and score.  A
     bucket with many requests is dealt to several tasks, each with a copy of its part of the model.
     """
     crowded = requests.groupBy("bucket").agg(F.ceil(F.sum("n") / TASK_NAMES).alias("parts")).where("parts > 1")
     crowded = broadcast_if_small(crowded)
     parts = F.coalesce("parts", F.lit(1))
     asked = requests.join(crowded, "bucket", "left").select(
-        "bucket", F.pmod(F.xxhash64("rows"), parts).alias("part"), "rows", "names"
+        "bucket", F.pmod(F.xxhash64("rows"), parts).alias("part"), "rows", "upper", "lower"
     )
     held = model.join(crowded, "bucket", "left").select(
         "bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), "name", "known", "base", "score"
     )
 
     def add(asked: pa.Table, held: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.frombuffer(b"".join(asked.column(name).to_pylist()), dtype=kind)
-        rows, names = joined("rows", np.int64), joined("names", np.int64)
+        rows, names = _unpacked(asked.column("rows"), np.int64), _unpacked_names(asked).view(np.int64)
         held = held.sort_by("name")
         model = held.column("name").to_numpy()
         if len(model) and len(names):
@@ -323,7 +339,7 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
     all scores are those of an empty vocabulary.
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    buckets = power_of_two((docs.agg(F.sum(F.length("text"))).first()[0] or 0) / (4 << 20), 16)
+    buckets = power_of_two((docs.agg(F.sum(F.length("text"))).first()[0] or 0) / BUCKET_TEXT, 16)
     counts = materialize(count_ngrams(docs.withColumn("trained", ~F.col("held_out")), buckets), "ngram_model", "counts")
     words, pairs = counts.where("n = 1"), counts.where("n = 2")
     known, n_train = words.where("trained > 0").agg(F.count("*"), F.sum("trained")).first()
@@ -374,7 +390,7 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
             names, rows = (np.concatenate(a) for a in zip(*asked))
             bucket, n, packed = _packed(buckets, names, rows)
             asked.clear()
-            return _record(schema, bucket=pa.array(bucket), n=pa.array(n), names=packed[0], rows=packed[1])
+            return _record(schema, bucket=pa.array(bucket), n=pa.array(n), upper=packed[0], lower=packed[1], rows=packed[2])
 
         for batch in batches:
             numbers = batch.column("row").to_numpy()
@@ -421,7 +437,7 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
     id_type = docs.schema["doc_id"].dataType
     fields = (
         f"row long, doc_id {id_type.simpleString()}, held_out boolean, n long, known long, base double, score double, "
-        "bucket int, names binary, rows binary"
+        "bucket int, upper binary, lower binary, rows binary"
     )
     schema = to_arrow_schema(StructType.fromDDL(fields))
     # Texts' sums and requests for the rest are written together, as they share row numbers.
@@ -438,7 +454,7 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
         _bonus(_as_read("trained"), F.col("context"), F.col("seen"), F.col("word_trained"), total).alias("score"),
     )
     rest = rare_words.unionByName(other_pairs).withColumn("bucket", _bucket_of("name", buckets))
-    more = _looked_up(scored.where("bucket is not null").select("bucket", "n", "names", "rows"), rest)
+    more = _looked_up(scored.where("bucket is not null").select("bucket", "n", "upper", "lower", "rows"), rest)
     more = more.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")))
     plus = lambda name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
     return scored.where("bucket is null").join(more, "row", "left").select(
