@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from finishline.operators import ordering
 from finishline.operators.ordering import count_inversions, exact_quantile, positions, value_ranks
 
 
@@ -42,6 +43,27 @@ def test_count_inversions_brute_force(spark):
         assert got == want
 
 
+def test_count_inversions_over_several_ranges(spark):
+    """Orders far apart, repeated and negative, in a group that spans many ranges and one that spans a few."""
+    rng = random.Random(4)
+    rows = [("wide", rng.choice([rng.randint(-9000, 70000), rng.randint(0, 30), 2**31 - 1, -(2**31)]), rng.randint(1, 50)) for _ in range(400)]
+    rows += [("narrow", rng.randint(4000, 4200), rng.randint(1, 50)) for _ in range(200)]
+    got = {r.g: r.inversions for r in count_inversions(spark.createDataFrame(rows, "g string, r int, t int"), ["g"], "r", "t").collect()}
+    assert got == {
+        g: sum(1 for a in rows for b in rows if a[0] == b[0] == g and a[1] < b[1] and a[2] > b[2]) for g in ("wide", "narrow")
+    }
+
+
+def test_rows_dealt_by_range_spread_a_large_group(spark, monkeypatch):
+    """The number of tasks follows the number of rows, also within one group."""
+    monkeypatch.setattr(ordering, "TASK_ROWS", 1000)
+    rows = spark.range(40_000).select(F.lit("one").alias("g"), F.col("id").cast("int").alias("r"), (-F.col("id")).cast("int").alias("t"))
+    dealt = ordering.deal_by_range(rows, ["g"], "r")
+    assert dealt.rdd.getNumPartitions() == 40
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20_000
+    assert count_inversions(dealt, ["g"], "r", "t").first()["inversions"] == 40_000 * 39_999 // 2
+
+
 def test_value_ranks_competition(spark):
     df = spark.createDataFrame([("a", 10), ("a", 20), ("a", 20), ("a", 30)], "k string, v int")
     got = sorted((r.v, r.rank, r.total) for r in value_ranks(df, ["k"], "v").collect())
