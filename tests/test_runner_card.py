@@ -48,6 +48,26 @@ def test_card_of_a_made_up_runner(spark):
     assert [half[c] for c in ("date", "rank", "gender_rank", "time_raw", "results_url")] == [None] * 5
 
 
+def test_cards_from_a_history_per_name(spark):
+    """Cards need only the names of a search, so a history per name gives the same ones; a single result still gives none."""
+    day = dt.date(2026, 5, 1)
+    facts = writer("test")(spark.createDataFrame([
+        (str(i), name, name, "N", "", seconds, "", False, 1, "new_10km", "10 km", 10000, 10000, "new", "NEW", day)
+        for i, (name, seconds) in enumerate([("Mari Maa", 3000), ("Mari Maa", 3060), ("Anne Maa", 3000), ("Kati Karu", 3100)])
+    ], FACTS), "facts")
+    none = spark.createDataFrame([], "distance_id string"), spark.createDataFrame([], "value string")
+    pbs = writer("test")(clean_personal_bests(facts, *none), "pbs")
+    searches = spark.createDataFrame([(7, "maa"), (8, "kati")], RUNNER_SEARCHES)
+    events = spark.createDataFrame([("new", "NEW", day, "", None)], RACE_EVENTS)
+    cards = [
+        sorted(map(str, runner_profile(writer("test")(runner_history(searches, facts, per_name=p), "history"), pbs, facts, events,
+                                       stage=writer("test")).collect()))
+        for p in (True, False)
+    ]
+    assert cards[0] == cards[1] and len(cards[0]) == 8
+    assert any("runner='Anne Maa', source='actual'" in c for c in cards[0])
+
+
 def test_rank_label(spark):
     rows = spark.createDataFrame([(1234, 5678), (1, 9), (None, None)], "rank long, total long")
     assert [r[0] for r in rows.select(rank_label(rows["rank"], rows["total"])).collect()] == ["1,234 / 5,678", "1 / 9", ""]
