@@ -22,6 +22,9 @@ from ..sources.tables import RACE_RESULTS, write_snapshot
 
 RESULT_COLUMNS = [f.name for f in RACE_RESULTS.fields]
 
+# Race ids that may be sent to every task, so that the far larger results need not be moved to meet them.
+MAX_BROADCAST_RACES = 1_000_000
+
 
 def resolve_excluded_events(rule_lines: DataFrame, events: DataFrame) -> DataFrame:
     """Excluded events as ids: all-digit entries are event numbers (unmatched ones ignored), others slugs."""
@@ -90,6 +93,7 @@ def last_row_per_id(parsed: DataFrame) -> DataFrame:
 
 def replace_races(stored: DataFrame, parsed_races: DataFrame, kept: DataFrame) -> DataFrame:
     """Stored rows of races without a non-empty parse, plus the kept parsed rows."""
+    parsed_races = broadcast_if_small(parsed_races, MAX_BROADCAST_RACES)
     return stored.join(parsed_races, "distance_id", "left_anti").select(*RESULT_COLUMNS).unionByName(
         kept.select(*RESULT_COLUMNS)
     )

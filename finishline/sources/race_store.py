@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKETS = 64
+PACKED_EVERY = 8  # versions after which kept rows are packed into few files again
 
 
 def race_bucket(buckets: int = BUCKETS) -> Column:
@@ -52,12 +53,19 @@ class RaceStore:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def write(self, rows: DataFrame, buckets: list[int], version: int) -> None:
-        """Replace the contents of ``buckets`` by ``rows``."""
+    def write(self, rows: DataFrame, buckets: list[int], version: int, kept: DataFrame | None = None) -> None:
+        """Replace the contents of ``buckets`` by ``rows`` and those ``kept`` from an earlier version.
+
+        Kept rows come from files of one bucket each, so they are mostly written as they are read, without a shuffle.
+        """
+        columns = ["bucket", *self.schema.names]
+        if kept is not None and version % PACKED_EVERY == 0:
+            rows, kept = rows.select(*columns).unionByName(kept.select(*columns)), None
         # The hint packs a bucket's rows together but splits a bucket that holds a very large race.
-        rows.select("bucket", *self.schema.names).hint("rebalance", "bucket").write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(f"{self.folder}/data/v={version}")
+        rows = rows.select(*columns).hint("rebalance", "bucket")
+        if kept is not None:
+            rows = rows.unionByName(kept.select(*columns))
+        rows.write.mode("overwrite").option("compression", "zstd").partitionBy("bucket").parquet(f"{self.folder}/data/v={version}")
         filled = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])).parquet(
             f"{self.folder}/data/v={version}"
         ).select("bucket").distinct().collect()

@@ -14,9 +14,10 @@ State lives in one folder:
 - ``checkpoint/``: Structured Streaming progress, so a restarted query resumes
   at the first batch not committed.
 - ``pages/batch=N/bucket=B``: the pages of batch N.
-- ``stored/``: the results from before the stream, for races whose pages yield no row.
 - ``results/`` and ``votes/``: the current rows, with genders as parsed, and
-  how often each bucket's names are known to be of either gender.
+  how often each bucket's names are known to be of either gender.  The first
+  version of the results is the table from before the stream; races whose pages
+  yield no row keep their rows of it.
 
 Batch N only reads versions below its own and rewrites only its own folders,
 so a batch replayed after a failure produces the same output.
@@ -65,25 +66,25 @@ class ResultStreamIngest:
             F.col("id").alias("distance_id")
         )
         self.excluded_ids = rules.rule_values(rule_lines, config.EXCLUDED_RESULTS).select(F.col("value").alias("id"))
-        self.stored, self.results, self.votes = (
-            RaceStore(spark, f"{self.state_dir}/{name}", schema)
-            for name, schema in (("stored", RACE_RESULTS), ("results", RACE_RESULTS), ("votes", _VOTES))
+        self.results, self.votes = (
+            RaceStore(spark, f"{self.state_dir}/{name}", schema) for name, schema in (("results", RACE_RESULTS), ("votes", _VOTES))
         )
-        if not self.votes.current():  # written last, so all three are there once it is
-            rows = stored_results.select(*RESULT_COLUMNS)
-            self.stored.write(rows.withColumn("bucket", race_bucket()), [], 0)
-            self._write(rows, [], 0)
-
-    def _write(self, rows: DataFrame, buckets: list[int], version: int) -> None:
-        """Replace results, and with them the votes, of some buckets."""
-        self.results.write(rows.withColumn("bucket", race_bucket()), buckets, version)
+        if not self.votes.current():  # written last, so both are there once it is
+            self._write(stored_results.select(*RESULT_COLUMNS), [], 0)
+
+    def _write(self, rows: DataFrame, buckets: list[int], version: int, kept: DataFrame | None = None) -> None:
+        """Replace results, and with them the votes, of some buckets; ``kept`` rows stay in theirs."""
+        dealt = [None if r is None else r.withColumn("bucket", race_bucket()) for r in (rows, kept)]
+        self.results.write(dealt[0], buckets, version, dealt[1])
         written = self.results.read(buckets or None, version + 1).withColumn("bucket", race_bucket())
         self.votes.write(I.gender_votes(written, "bucket"), buckets, version)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, version = self.spark, batch_id + 1
         pages_root = f"{self.state_dir}/pages"
-        batch.select(*RESULT_PAGES.names, race_bucket().alias("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(
+        batch.select(*RESULT_PAGES.names, race_bucket().alias("bucket")).write.mode("overwrite").option(
+            "compression", "zstd"
+        ).partitionBy("bucket").parquet(
             f"{pages_root}/batch={batch_id}"
         )
         seen = spark.read.schema(_DEALT_PAGES).option("basePath", pages_root).parquet(pages_root)
@@ -94,24 +95,25 @@ class ResultStreamIngest:
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]  # no more than there are buckets
         if not buckets:
             return
-        touched = touched.select("distance_id")
-        pages = seen.filter((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)).drop("batch", "bucket")
 
         def stage(df: DataFrame, part: str) -> DataFrame:
             path = f"{self.state_dir}/work/batch={batch_id}/{part}"
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").option("compression", "zstd").parquet(path)
             return spark.read.parquet(path)
 
+        touched = broadcast_if_small(stage(touched.select("distance_id"), "touched"), I.MAX_BROADCAST_RACES)
+        pages = seen.filter((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)).drop("batch", "bucket")
+
         parsed = X.parse_result_pages(
             X.current_result_pages(pages.join(touched, "distance_id", "left_semi"), stage), stage
         )
         parsed = stage(parsed, "parsed")
         kept = I.last_row_per_id(parsed.join(broadcast_if_small(self.excluded_ids), "id", "left_anti"))
         # Races without a parsed row have what was stored before the stream.
-        stored = self.stored.read(buckets).join(touched, "distance_id", "left_semi")
+        stored = self.results.read(buckets, 1).join(touched, "distance_id", "left_semi")
         new = I.replace_races(stored, parsed.select("distance_id").distinct(), kept)
         others = self.results.read(buckets, version).join(touched, "distance_id", "left_anti")
-        self._write(others.select(*RESULT_COLUMNS).unionByName(new), buckets, version)
+        self._write(new, buckets, version, kept=others.select(*RESULT_COLUMNS))
 
     def latest_results(self) -> DataFrame:
         """The results table after the last complete batch, genders filled."""

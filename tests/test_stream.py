@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from finishline.plans import ingest as I
+from finishline.sources import race_store
 from finishline.sources.race_store import RaceStore, race_bucket
 from finishline.sources.tables import RACE_RESULTS, RESULT_PAGES, RaceTables
-from finishline.streaming.ingest_stream import start_result_stream
+from finishline.streaming.ingest_stream import ResultStreamIngest, start_result_stream
 
 from .compare import rows_of_spark
 
@@ -76,3 +77,25 @@ def test_a_change_rewrites_only_its_own_bucket(spark):
     names = {r["distance_id"]: r["name"] for r in store.read().collect()}
     assert names == {f"race {i}": "B" if i == 7 else "A" for i in range(40) if i != 8}
     assert store.read(before=1).count() == 40
+
+
+def test_results_from_before_the_stream_are_stored_once(spark, data_dir):
+    t = RaceTables(spark, os.path.join(data_dir, "sf0.001"))
+    state = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    ResultStreamIngest(spark, state, t.race_results, t.race_distances, t.race_events, t.rule_lines)
+    assert sorted(os.listdir(state)) == ["results", "votes"]
+
+
+def test_kept_rows_stay_beside_new_ones(spark, monkeypatch):
+    """Made-up results; kept rows stay in their bucket beside new ones, also when they are packed again."""
+    monkeypatch.setattr(race_store, "PACKED_EVERY", 3)
+    row = lambda race, name: (f"{race}_1", race, 1, None, "1", name, "M40", None, 2400, "40:00", False)
+    dealt = lambda rows: spark.createDataFrame(rows, RACE_RESULTS).withColumn("bucket", race_bucket())
+    store = RaceStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-test-", dir="/tmp"), "results"), RACE_RESULTS)
+    store.write(dealt([row(f"race {i}", "A") for i in range(20)]), [], 0)
+    every = list(store.current())
+    for version in (1, 2, 3):
+        kept = store.read(every, version).where(f"distance_id <> 'race {version}'").withColumn("bucket", race_bucket())
+        store.write(dealt([row(f"race {version}", "B")]), every, version, kept)
+    rows = store.read().select("distance_id", "name").collect()
+    assert sorted(map(tuple, rows)) == sorted((f"race {i}", "B" if i in (1, 2, 3) else "A") for i in range(20))
