@@ -7,6 +7,7 @@ import html
 
 from pyspark.sql import functions as F
 
+from finishline.functions import html as H
 from finishline.operators import extract as X
 from finishline.sources.tables import EVENT_PAGES, LISTING_PAGES, RESULT_PAGES
 
@@ -122,3 +123,26 @@ def test_listing_and_event_pages_round_trip(spark):
         ("jooks-c_default", "jooks-c", "default", "default", None, "https://x.example/ee/et/jooks-c/tulemused/"),
     ]
     assert X.extract_races(tokens).filter(F.col("event_id") == "jooks-a").count() == 2
+
+
+def test_plain_rows_are_read_like_all_others(monkeypatch):
+    """Made-up pages, some of them broken; only the rest of a page goes through the parser tag by tag."""
+    row = "<tr><td> 1 </td><td><b>Mari</b></td><td></td></tr>\n"
+    table = '<table id="resultsTable"><tr><th>Koht</th></tr>'
+    pages = [
+        table + row * 50 + "</table>" + row, row + table + row, table + "<tr><td>A &amp; B</td></tr>" + row + "<tr><td>open" + row,
+        table + "<!-- " + row + " -->" + row, table + "<script>" + row + "</script>" + row,
+        "<span>" + table + row + "<tr><td><b>x</span></td></tr>" + row, table + "<tr><td>a<br>b</td></tr>" + row, "",
+    ]
+    seen = []
+    opened = H.ResultTableParser.opened
+    monkeypatch.setattr(H.ResultTableParser, "opened", lambda self, el: (seen.append(el.tag), opened(self, el))[1])
+    for page in pages:
+        whole = H.ResultTableParser()
+        whole.feed(page)
+        whole.finish()
+        seen.clear()
+        found = H.parse_result_table(page)
+        assert (found.rows, found.table is None) == (whole.rows, whole.table is None)
+        if page == pages[0]:
+            assert len(found.rows) == 51 and len(seen) < 10
