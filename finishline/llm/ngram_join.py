@@ -1,9 +1,13 @@
 """Similarity join of documents on their sets of word n-grams, with prefix trees.
 
-All n-grams get one global order, rare ones first, from counts over the whole corpus.  Two sets can only be similar
-enough if they share a certain part of their first n-grams in that order.  So documents are brought together by those
-n-grams alone, as narrow rows, and a few that are common by chance connect nothing; whole sets are sent only for documents that may have a partner, once each, to the task that joins their
-family in a prefix tree.  Documents with equal sets take part as one.
+All n-grams get one global order.  Two sets can only be similar enough if they share a certain part of their first
+n-grams in that order.  So documents are brought together by those n-grams alone, as narrow rows, and a few that are
+common by chance connect nothing; whole sets are sent only for documents that may have a partner, once each, to the task
+that joins their family in a prefix tree.  Documents with equal sets take part as one.
+
+A half of all n-grams, chosen by name, comes first, and within it the rare ones, from counts over the whole corpus.  As
+the first n-grams are about a fifth of a set, the other half need not be counted.  N-grams known to occur only once are
+not sent at all.
 
 A family too large for one task is dealt to several.  Its most typical sets go to each of them, which connects most of a
 dense family; n-grams whose documents are all connected are then done.  What is left after ``ROUNDS`` such steps is
@@ -19,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finishline.llm.common import components, materialize, power_of_two, read
-from finishline.llm.ngram_model import LEVEL_BASE, CountFilter, build_filter
+from finishline.llm.common import components, cutoff, materialize, power_of_two, read
+from finishline.llm.ngram_model import LEVEL_BASE, build_filter
 from finishline.llm.set_trie import similar_sets
 from finishline.llm.tokens import Slice, mix, range_names, slices
 
@@ -33,7 +37,10 @@ ROUNDS = 2
 FILTER_BYTES = 32 << 20
 COMMON_PART = 20  # similar sets have at least 1/20 of their n-grams in common among the first ones
 FEW_ROWS = 8  # an n-gram of no more documents is looked at pair by pair
-LEVEL_SHIFT = np.uint64(58)  # a token: its level of frequency, then as much of its name as there is room for
+FILTER_BITS = 8  # for each entry; a wrong answer only costs time here
+RARE_COUNT = 8  # n-grams counted less often than this, but more than once, have one level
+LATE = np.uint64(1 << 63)  # a token: whether it is of the later half, its level of frequency, then the start of its name
+LEVEL_SHIFT, LEVELS = np.uint64(58), 32
 
 
 def _shingles(part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,13 +53,18 @@ def _shingles(part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(part.rows), count), range_names(part.hashes(starts, ends), left, right)
 
 
+def _early(names: np.ndarray) -> np.ndarray:
+    """Whether n-grams are of the half that comes first."""
+    return names & np.uint64(1) == 0
+
+
 def repeated_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, int]:
-    """(name, count) of n-grams seen more than once, and how many leading bits of a name were compared.
+    """(name, count) of early n-grams seen more than once, and how many leading bits of a name were compared.
 
     Each task sums its own first.  Names are dealt by their leading bits, and only the next 32 are sent.
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = power_of_two(size / (16 << 20), 16)
+    buckets = power_of_two(size / (32 << 20), 16)
     lead = buckets.bit_length() - 1
 
     def emit(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -67,7 +79,8 @@ def repeated_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, int]:
         held, rows = [], 0
         for batch in batches:
             for part in slices(batch.column("text")):
-                held.append(_shingles(part, width)[1])
+                names = _shingles(part, width)[1]
+                held.append(names[_early(names)])
                 rows += len(held[-1])
                 if rows >= MERGE_ROWS:
                     yield emit(held)
@@ -95,67 +108,94 @@ def repeated_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, int]:
 
 
 class Order:
-    """The global order of n-grams: by frequency where the filter knows it, then by name."""
-
-    def __init__(self, counts: CountFilter, compared_bits: int):
-        self.counts, self.mask = counts, np.uint64(2**64 - 2 ** (64 - compared_bits))
-
-    def sets(self, part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The global order of n-grams: the early half first, by frequency where the filter knows it, then by name."""
+
+    def __init__(self, repeated: DataFrame, compared_bits: int, filter_bytes: int):
+        coarse = F.when(F.col("count") < RARE_COUNT, 2).otherwise(F.expr(f"count div {RARE_COUNT // 4}")).cast("long")
+        entries = repeated.select("name", "count", coarse.alias("coarse"))
+        levels = entries.withColumn("levels", F.expr(f"1 + floor(ln(coarse / 2) / ln({LEVEL_BASE}) + 1e-9)"))
+        least = cutoff(levels, "count", "levels", filter_bytes * 8 / FILTER_BITS)
+        kept = entries.where(F.col("count") >= least).select("name", F.col("coarse").alias("count"))
+        self.counts = build_filter(kept, filter_bytes, entry_bits=FILTER_BITS)
+        self.mask = np.uint64(2**64 - 2 ** (64 - compared_bits))
+        self.complete = least <= 2 and self.counts.least <= 2  # all repeated n-grams of the early half are known
+
+    def sets(self, rows: np.ndarray, names: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
         """All rows' distinct tokens, in order within each row, and where each row begins."""
-        rows, names = _shingles(part, width)
-        count = self.counts.counts(names & self.mask)
-        level = np.zeros(len(names), dtype=np.uint64)
-        level[count > 0] = np.rint(np.log(count[count > 0] / 2) / np.log(LEVEL_BASE) + 0.5).astype(np.uint64)
+        early = _early(names)
+        level = np.full(len(names), LATE >> LEVEL_SHIFT)
+        level[early] = np.minimum(self.counts.levels(names[early] & self.mask), LEVELS - 1).astype(np.uint64)
         tokens = (level << LEVEL_SHIFT) | (names >> np.uint64(64 - 58))
         order = np.lexsort((tokens, rows))
         rows, tokens = rows[order], tokens[order]
         new = np.append(True, (rows[1:] != rows[:-1]) | (tokens[1:] != tokens[:-1])) if len(rows) else np.zeros(0, bool)
         rows, tokens = rows[new], tokens[new]
-        return tokens, np.searchsorted(rows, np.arange(part.rows + 1))
+        return tokens, np.searchsorted(rows, np.arange(n_rows + 1))
+
+
+def _totals(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The sum of each row's values, modulo 2**64."""
+    return np.diff(np.append(np.uint64(0), np.cumsum(values))[begins])
+
+
+def _text_names(rows: np.ndarray, names: np.ndarray, n_rows: int) -> np.ndarray:
+    """A 64-bit name for each row's n-grams with repeats, found without ordering them."""
+    return _totals(mix(names), np.searchsorted(rows, np.arange(n_rows + 1)))
 
 
 def _set_names(tokens: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two 64-bit names for each row's set."""
-    total = lambda v: np.diff(np.append(np.uint64(0), np.cumsum(v))[begins])
-    return total(mix(tokens)).view(np.int64), total(mix(~tokens)).view(np.int64)
+    return _totals(mix(tokens), begins).view(np.int64), _totals(mix(~tokens), begins).view(np.int64)
 
 
 def _first_tokens(docs: DataFrame, order, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, k1, k2, first): each document's set size and name, and the tokens a partner must share some of."""
+    """(doc_id, n_shingles, k1, k2, text_name, rare, first) of each document.
+
+    ``first`` has the tokens that a partner must share some of, without those known to be in no other text; ``rare`` is
+    the share of rare ones.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
-                tokens, begins = order.value.sets(part, width)
+                rows, names = _shingles(part, width)
+                tokens, begins = order.value.sets(rows, names, part.rows)
                 sizes = np.diff(begins)
                 row = np.repeat(np.arange(part.rows), sizes)
                 # ``percent`` of a set must be in common, so n of the first others + n tokens are.
                 others = sizes[row] - -(-percent * sizes[row] // 100)
                 early = np.arange(len(tokens)) - begins[row] < others + 1 + sizes[row] // COMMON_PART
+                rare = np.bincount(row[early & (tokens >> LEVEL_SHIFT < 2)], minlength=part.rows) / np.maximum(sizes, 1)
+                if order.value.complete:
+                    early &= tokens >> LEVEL_SHIFT > 0
                 offsets = np.append(0, np.cumsum(early))[begins]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[part.first : part.first + part.rows], pa.array(sizes),
                     *map(pa.array, _set_names(tokens, begins)),
+                    pa.array(_text_names(rows, names, part.rows).view(np.int64)), pa.array(rare),
                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens[early].view(np.int64))),
-                ], ["doc_id", "n_shingles", "k1", "k2", "first"])
+                ], ["doc_id", "n_shingles", "k1", "k2", "text_name", "rare", "first"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type}, n_shingles long, k1 long, k2 long, first array<long>"
+        run, f"doc_id {id_type}, n_shingles long, k1 long, k2 long, text_name long, rare double, first array<long>"
     )
 
 
 def _whole_sets(docs: DataFrame, order, wanted, width: int) -> DataFrame:
-    """(k1, k2, tokens) of the documents whose set's name may be among the ``wanted``; each task sends a set once."""
+    """(k1, k2, tokens) of the documents whose text's name may be among the ``wanted``; each task sends a set once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
         for batch in batches:
             for part in slices(batch.column("text")):
-                tokens, begins = order.value.sets(part, width)
+                rows, names = _shingles(part, width)
+                if wanted.value.least <= 2:
+                    known = (wanted.value.levels(_text_names(rows, names, part.rows)) > 0)[rows]
+                    rows, names = rows[known], names[known]
+                tokens, begins = order.value.sets(rows, names, part.rows)
                 k1, k2 = _set_names(tokens, begins)
-                known = wanted.value.counts(k1.view(np.uint64)) > 0 if wanted.value.least <= 2 else np.diff(begins) > 0
-                rows = [r for r in np.flatnonzero(known & (np.diff(begins) > 0)).tolist() if int(k1[r]) not in sent]
+                rows = [r for r in np.flatnonzero(np.diff(begins) > 0).tolist() if int(k1[r]) not in sent]
                 rows = list({int(k1[r]): r for r in rows}.values())
                 sent.update(k1[rows].tolist())
                 yield pa.RecordBatch.from_arrays([
@@ -251,8 +291,7 @@ def similar_documents(
     """
     context = docs.sparkSession.sparkContext
     repeated, compared = repeated_shingles(docs, width)
-    counts = build_filter(repeated, filter_bytes)
-    order = context.broadcast(Order(counts, compared))
+    order = context.broadcast(Order(repeated, compared, filter_bytes))
     marked = materialize(
         _first_tokens(docs, order, width, percent).withColumn("row", F.monotonically_increasing_id()), "ngram_join", "first"
     )
@@ -260,20 +299,17 @@ def similar_documents(
     met = marked.where("size(first) > 0")
     # Equal sets take part once, under their first row.
     heads = materialize(
-        met.groupBy("k1", "k2").agg(F.min(F.struct("row", "n_shingles", "first")).alias("h")).select("k1", "k2", "h.*"),
+        met.groupBy("k1", "k2").agg(F.min(F.struct("row", "n_shingles", "text_name", "rare", "first")).alias("h")).select("k1", "k2", "h.*"),
         "ngram_join", "heads",
     )
     index = heads.select("row", F.col("n_shingles").alias("size"), F.explode("first").alias("token"))
     links = None
     for step in range(ROUNDS + 1):
-        rare = F.size(F.filter("first", lambda t: F.shiftrightunsigned(t, 58) < 2)) / F.col("n_shingles")
-        members = materialize(
-            heads.withColumn("rare", rare).drop("first").join(_families(index, percent), "row"), "ngram_join", "members"
-        )
+        members = materialize(heads.drop("first").join(_families(index, percent), "row"), "ngram_join", "members")
         total = members.agg(F.sum("n_shingles")).first()[0]
         if total is None:
             break
-        names = members.select(F.col("k1").alias("name"), F.lit(2).cast("long").alias("count"))
+        names = members.select(F.col("text_name").alias("name"), F.lit(2).cast("long").alias("count"))
         wanted = context.broadcast(build_filter(names, filter_bytes))
         dealt = _dealt(members, total, step, family_tokens)
         found = materialize(_joined(_whole_sets(docs, order, wanted, width), dealt, percent), "ngram_join", "links")

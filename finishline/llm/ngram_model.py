@@ -214,19 +214,21 @@ def count_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
     return runs.groupBy("n", "bucket").applyInArrow(merge, "n int, gram long, trained long, total long")
 
 
-def build_filter(entries: DataFrame, filter_bytes: int = FILTER_BYTES, guards: int = 0) -> CountFilter:
+def build_filter(
+    entries: DataFrame, filter_bytes: int = FILTER_BYTES, guards: int = 0, entry_bits: int = BITS_PER_ENTRY
+) -> CountFilter:
     """A filter over ``entries`` (name long, count long, all counts two or more).
 
-    Each name is entered ``guards`` more times, so that fewer others are taken for it.
+    Each name is entered ``guards`` more times, so that fewer others are taken for it, and each entry takes ``entry_bits``.
     At most ``filter_bytes`` are used: names with small counts stay out if the rest would not fit.
     """
     entries = entries.withColumn("levels", F.expr(f"{1 + guards} + floor(ln(count / 2) / ln({LEVEL_BASE}) + 1e-9)"))
-    room = filter_bytes * 8 / BITS_PER_ENTRY
+    room = filter_bytes * 8 / entry_bits
     least = cutoff(entries, "count", "levels", room)
     kept = entries.where(F.col("count") >= least)
     used = kept.agg(F.sum("levels")).first()[0] or 1
     segments = power_of_two(used / (1 << 18))
-    words = max(1, min(filter_bytes // 8, int(used * BITS_PER_ENTRY / 64)) // segments)
+    words = max(1, min(filter_bytes // 8, int(used * entry_bits / 64)) // segments)
 
     def segment_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

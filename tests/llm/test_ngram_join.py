@@ -82,3 +82,15 @@ def test_equals_brute_force(spark, family_tokens, filter_bytes):
 
 def test_no_documents(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_repeated_ngrams_are_sent(spark):
+    """The n-grams of texts that share none with others bring nobody together, so they stay out of the exchange."""
+    alone = [" ".join(f"w{i}x{j}" for j in range(200)) for i in range(50)]
+    docs = spark.createDataFrame(list(enumerate([*alone, alone[0] + " end"])), "doc_id long, text string")
+    repeated, compared = ngram_join.repeated_shingles(docs, 4)
+    assert 50 < repeated.count() < 150  # of the 197 that two texts share, about a half is counted
+    order = spark.sparkContext.broadcast(ngram_join.Order(repeated, compared, 1 << 20))
+    sent = {r["doc_id"]: len(r["first"]) for r in ngram_join._first_tokens(docs, order, 4, 85).collect()}
+    assert sent[0] >= 30 and sent[50] >= 30
+    assert sum(sent.values()) - sent[0] - sent[50] < 100  # 50 texts have about 2,000 first n-grams
