@@ -48,6 +48,7 @@ GUARDS = 2  # further entries of each pair, as a pair taken for a known one adds
 BUCKET_TEXT = 8 << 20  # characters of text for each range of the model
 MERGE_ROWS = 1 << 20
 TASK_NAMES = 1 << 22  # names looked up by one task
+RANGE_ROWS = 1 << 11  # neighbouring texts whose looked-up sums travel together
 
 
 def _tokens(part) -> tuple[np.ndarray, np.ndarray]:
@@ -83,10 +84,28 @@ def _bucket_of(name: str, buckets: int) -> Column:
     return F.expr(f"cast((({name} & {LOW}L) + 2 * shiftrightunsigned({name}, 32)) & {buckets - 1}L as int)")
 
 
+def _planes(array: np.ndarray) -> bytes:
+    """An array, compressed: the first bytes of all its values, then the second and so on, as bytes alike pack best."""
+    planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _from_planes(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The array held by each row of a column of ``_planes``."""
+    size = np.dtype(kind).itemsize
+    return [
+        np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+        for planes in (
+            pa.decompress(held[8:], int.from_bytes(held[:8], "little"), codec="zstd") for held in column.to_pylist()
+        )
+    ]
+
+
 def _packed(buckets: int, names: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
     """The buckets that names fall into, how many fall into each, and the bytes of each bucket's names and values.
 
-    Names are stored as upper and lower halves, and values as steps from one to the next, which compress far better.
+    Names are stored as upper and lower halves.  All but the lower ones are steps from one to the next, as planes of
+    bytes, which compress far better.
     """
     bucket = _bucket(names, buckets)
     order = np.argsort(bucket, kind="stable")
@@ -96,22 +115,23 @@ def _packed(buckets: int, names: np.ndarray, *values: np.ndarray) -> tuple[np.nd
     columns = []
     for array in ((names >> np.uint64(32)).astype(np.uint32), names.astype(np.uint32), *values):
         array = array[order]
-        if len(columns) > 1:
+        if len(columns) != 1:
             array[1:] -= np.where(bucket[1:] == bucket[:-1], array[:-1], 0).astype(array.dtype)
-        columns.append(pa.array([array[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
+        columns.append(pa.array([_planes(array[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
     return bucket[heads], np.diff(cuts), columns
 
 
 def _unpacked_names(table: pa.Table) -> np.ndarray:
     """All names of packed rows with columns ``upper`` and ``lower``."""
-    upper, lower = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=np.uint32) for c in ("upper", "lower"))
-    return (upper.astype(np.uint64) << np.uint64(32)) | lower
+    upper = _unpacked(table.column("upper"), np.uint32).astype(np.uint64)
+    lower = [np.zeros(0, np.uint32), *_from_planes(table.column("lower"), np.uint32)]
+    return (upper << np.uint64(32)) | np.concatenate(lower)
 
 
 def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """All values of a packed column."""
-    parts = [np.cumsum(np.frombuffer(steps, dtype=kind), dtype=np.int64) for steps in column.to_pylist()]
-    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+    """All values of a packed column of steps."""
+    parts = [np.cumsum(steps, dtype=kind) for steps in _from_planes(column, kind)]
+    return np.concatenate([np.zeros(0, kind), *parts])
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
@@ -163,7 +183,8 @@ def _as_read(count: str) -> Column:
 def count_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
     """Counts of every word and of every pair seen twice or more: (n, gram, trained, total).
 
-    ``docs`` has ``text`` and ``trained``; ``trained`` counts rows of the training part only, ``total`` all rows.
+    ``docs`` has ``text`` and ``trained``; ``trained`` counts rows of the training part only, ``total`` all rows.  Pairs
+    have a total of 0.
     Each task sums its own tokens first and sends packed runs of names, so a frequent word costs one entry a task.
     """
     def emit(n: int, names: np.ndarray, trained: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
@@ -184,7 +205,7 @@ def count_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
                 used = np.repeat(learn[part.first : part.first + part.rows], np.diff(begins))
                 held[1].append(_summed(names, used, np.ones_like(used)))
                 pairs = _pairs(names, begins)[used > 0]
-                held[2].append((pairs, np.ones(len(pairs), np.int64), np.ones(len(pairs), np.int64)))
+                held[2].append((pairs, np.ones(len(pairs), np.int64), np.zeros(len(pairs), np.int64)))
                 rows += len(names)
                 if rows >= MERGE_ROWS:
                     for n, parts in held.items():
@@ -198,7 +219,7 @@ def count_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
     def merge(table: pa.Table) -> pa.Table:
         n = table.column("n")[0].as_py()
         names, trained, total = _summed(
-            _unpacked_names(table), *(_unpacked(table.column(c), np.int32) for c in ("trained", "total"))
+            _unpacked_names(table), *(_unpacked(table.column(c), np.int32).astype(np.int64) for c in ("trained", "total"))
         )
         if n > 1:
             often = trained > 1
@@ -298,10 +319,11 @@ def _with_rare_words(pairs: DataFrame, first: DataFrame, second: DataFrame) -> D
 
 
 def _looked_up(requests: DataFrame, model: DataFrame) -> DataFrame:
-    """(row, known, base, score): what the requested names add to each row.
+    """(row, known, base, score): what the requested names add to each row, for rows that any was found for.
 
     ``requests`` holds packed names and ``rows`` by bucket, ``model`` has bucket, name, known, base and score.  A
-    bucket with many requests is dealt to several tasks, each with a copy of its part of the model.
+    bucket with many requests is dealt to several tasks, each with a copy of its part of the model.  Each task returns
+    its sums packed, by range of rows, and those of a range are added up together.
     """
     crowded = requests.groupBy("bucket").agg(F.ceil(F.sum("n") / TASK_NAMES).alias("parts")).where("parts > 1")
     crowded = broadcast_if_small(crowded)
@@ -324,10 +346,28 @@ def _looked_up(requests: DataFrame, model: DataFrame) -> DataFrame:
         else:
             rows, at = rows[:0], np.zeros(0, np.int64)
         rows, *sums = _summed(rows, *(held.column(c).to_numpy()[at] for c in ("known", "base", "score")))
+        place = rows // RANGE_ROWS
+        heads = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(rows) else np.zeros(0, np.int64)
+        cuts = list(zip(heads, np.append(heads[1:], len(rows))))
+        offsets = (rows - place * RANGE_ROWS).astype(np.int16)
+        columns = {"offsets": offsets, "known": sums[0].astype(np.int32), "base": sums[1], "score": sums[2]}
+        return pa.table({
+            "place": pa.array(place[heads], pa.int64()),
+            **{name: pa.array([_planes(c[a:b]) for a, b in cuts], pa.binary()) for name, c in columns.items()},
+        })
+
+    def total(table: pa.Table) -> pa.Table:
+        place = table.column("place")[0].as_py()
+        kinds = {"offsets": np.int16, "known": np.int32, "base": np.float64, "score": np.float64}
+        offsets, known, *sums = (np.concatenate(_from_planes(table.column(c), kind)) for c, kind in kinds.items())
+        offsets, *sums = _summed(offsets, known.astype(np.int64), *sums)
+        rows = offsets.astype(np.int64) + place * RANGE_ROWS
         return pa.table(dict(zip(("row", "known", "base", "score"), (rows, *sums))))
 
-    return asked.groupBy("bucket", "part").cogroup(held.groupBy("bucket", "part")).applyInArrow(
-        add, "row long, known long, base double, score double"
+    return (
+        asked.groupBy("bucket", "part").cogroup(held.groupBy("bucket", "part"))
+        .applyInArrow(add, "place long, offsets binary, known binary, base binary, score binary")
+        .groupBy("place").applyInArrow(total, "row long, known long, base double, score double")
     )
 
 
@@ -457,7 +497,7 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
     )
     rest = rare_words.unionByName(other_pairs).withColumn("bucket", _bucket_of("name", buckets))
     more = _looked_up(scored.where("bucket is not null").select("bucket", "n", "upper", "lower", "rows"), rest)
-    more = more.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")))
+    more = more.withColumnsRenamed({c: f"more_{c}" for c in ("known", "base", "score")})
     plus = lambda name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
     return scored.where("bucket is null").join(more, "row", "left").select(
         "doc_id", "held_out", F.col("n").alias("n_tokens"), plus("known").alias("n_known"),

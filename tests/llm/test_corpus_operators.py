@@ -393,6 +393,23 @@ def test_equal_parts_are_sorted_once():
     assert sorted(equal[0].tolist()) == [1, 2, 3, 4, 5]
 
 
+def test_looked_up_sums_come_once_for_each_text(spark):
+    """However many ranges of the model hold the words of a text."""
+    names = np.arange(1, 4001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    rows = np.sort(np.arange(4000) % 3) * ngram_model.RANGE_ROWS + 5 + (1 << 33)
+    bucket, n, (upper, lower, numbers) = ngram_model._packed(16, names, rows)
+    requests = spark.createDataFrame(
+        list(zip(bucket.tolist(), n.tolist(), upper.to_pylist(), lower.to_pylist(), numbers.to_pylist())),
+        "bucket int, n long, upper binary, lower binary, rows binary",
+    )
+    model = spark.createDataFrame(
+        [(b, x, 1, -0.5, 0.25) for b, x in zip(ngram_model._bucket(names, 16).tolist(), names.view(np.int64).tolist())],
+        "bucket int, name long, known long, base double, score double",
+    )
+    found = sorted(map(tuple, ngram_model._looked_up(requests, model).collect()))
+    assert found == [(r, c, -0.5 * c, 0.25 * c) for r, c in zip(*(x.tolist() for x in np.unique(rows, return_counts=True)))]
+
+
 def test_many_equal_texts_are_packed_in_one_search():
     sizes = [5] * 30_000 + [7, 3] * 2000
     sources, clusters = ["a"] * 30_000 + ["b"] * 4000, [1] * 30_000 + list(range(2, 4002))
