@@ -66,6 +66,36 @@ def _pairs(names: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return (before & HIGH) | (names >> np.uint64(32))
 
 
+class FrequentPairs:
+    """Short names for pairs of frequent words, from each word's place among them.
+
+    Places follow frequency, and the lower bits, which choose the range of the model, are spread evenly.  Both make
+    such names take far less room than others when packed.  As in other pair names, the upper half of a word's name
+    stands for the word.
+    """
+
+    def __init__(self, names: np.ndarray, often: np.ndarray):
+        """``names`` of frequent words, and how ``often`` each occurs."""
+        halves = (names >> np.uint64(32))[np.argsort(-often, kind="stable")]
+        self.halves, self.places = np.unique(halves, return_index=True)
+        self.bits = np.uint64(len(names).bit_length())
+
+    def place(self, halves: np.ndarray) -> np.ndarray:
+        """The place of the word that each upper half stands for; -1 for other words."""
+        at = np.minimum(np.searchsorted(self.halves, halves), len(self.halves) - 1)
+        return np.where(self.halves[at] == halves, self.places[at], -1)
+
+    def names(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Names of the pairs of words at the given places."""
+        first, second = first.astype(np.uint64), second.astype(np.uint64)
+        spread = (second + first * np.uint64(0x9E3779B1)) & ((np.uint64(1) << self.bits) - np.uint64(1))
+        return (first << self.bits) | spread
+
+    def short(self, names: np.ndarray) -> np.ndarray:
+        """Which names are of this kind."""
+        return names >> (np.uint64(2) * self.bits) == 0
+
+
 def _summed(names: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct names in order, with each count summed."""
     order = np.argsort(names, kind="stable")
@@ -101,26 +131,37 @@ def _from_planes(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     ]
 
 
-def _packed(buckets: int, names: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """The buckets that names fall into, how many fall into each, and the bytes of each bucket's names and values.
+def _by_bucket(
+    bucket: np.ndarray, steps: list[np.ndarray], plain: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+    """The buckets that occur, how many values fall into each, and the bytes of each bucket's part of every array.
 
-    Names are stored as upper and lower halves.  All but the lower ones are steps from one to the next, as planes of
-    bytes, which compress far better.
+    Those of ``steps`` are stored as steps from one value to the next, which compress far better where values are in
+    order.
     """
-    bucket = _bucket(names, buckets)
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     heads = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, np.int64)
     cuts = np.append(heads, len(bucket))
     columns = []
-    for array in ((names >> np.uint64(32)).astype(np.uint32), names.astype(np.uint32), *values):
+    for i, array in enumerate([*steps, *plain]):
         array = array[order]
-        if len(columns) != 1:
+        if i < len(steps):
             array[1:] -= np.where(bucket[1:] == bucket[:-1], array[:-1], 0).astype(array.dtype)
         columns.append(pa.array([_planes(array[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
     return bucket[heads], np.diff(cuts), columns
 
 
+def _packed(buckets: int, names: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+    """The buckets that names fall into, how many fall into each, and the bytes of each bucket's names and values.
+
+    Names are stored as upper and lower halves; all but the lower ones are steps.
+    """
+    upper, lower = (names >> np.uint64(32)).astype(np.uint32), names.astype(np.uint32)
+    bucket, n, (upper, *values, lower) = _by_bucket(_bucket(names, buckets), [upper, *values], [lower])
+    return bucket, n, [upper, lower, *values]
+
+
 def _unpacked_names(table: pa.Table) -> np.ndarray:
     """All names of packed rows with columns ``upper`` and ``lower``."""
     upper = _unpacked(table.column("upper"), np.uint32).astype(np.uint64)
@@ -322,35 +363,68 @@ def _looked_up(requests: DataFrame, model: DataFrame) -> DataFrame:
     """(row, known, base, score): what the requested names add to each row, for rows that any was found for.
 
     ``requests`` holds packed names and ``rows`` by bucket, ``model`` has bucket, name, known, base and score.  A
-    bucket with many requests is dealt to several tasks, each with a copy of its part of the model.  Each task returns
-    its sums packed, by range of rows, and those of a range are added up together.
+    bucket with many requests is dealt to several tasks, each with a copy of its part of the model.  The model is sent
+    packed.  Each task returns its sums packed, by range of rows, and those of a range are added up together.  Instead
+    of a score, what it adds to the base is sent: one of the two is mostly zero.
     """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def packed() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held).sort_by("name")
+            held.clear()
+            bucket, names, known, base, score = (
+                table.column(c).to_numpy() for c in ("bucket", "name", "known", "base", "score")
+            )
+            names = names.view(np.uint64)
+            bucket, _, columns = _by_bucket(
+                bucket, [(names >> np.uint64(32)).astype(np.uint32)],
+                [names.astype(np.uint32), known.astype(np.int8), base, score - base],
+            )
+            return pa.RecordBatch.from_arrays(
+                [pa.array(bucket), *columns], ["bucket", "upper", "lower", "known", "base", "more"]
+            )
+
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= MERGE_ROWS:
+                yield packed()
+        if held:
+            yield packed()
+
     crowded = requests.groupBy("bucket").agg(F.ceil(F.sum("n") / TASK_NAMES).alias("parts")).where("parts > 1")
     crowded = broadcast_if_small(crowded)
     parts = F.coalesce("parts", F.lit(1))
     asked = requests.join(crowded, "bucket", "left").select(
         "bucket", F.pmod(F.xxhash64("rows"), parts).alias("part"), "rows", "upper", "lower"
     )
+    model = model.select("bucket", "name", "known", "base", "score").mapInArrow(
+        pack, "bucket int, upper binary, lower binary, known binary, base binary, more binary"
+    )
     held = model.join(crowded, "bucket", "left").select(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), "name", "known", "base", "score"
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
+        "upper", "lower", "known", "base", "more",
     )
+    kinds = {"known": np.int8, "base": np.float64, "more": np.float64}
 
     def add(asked: pa.Table, held: pa.Table) -> pa.Table:
         rows, names = _unpacked(asked.column("rows"), np.int64), _unpacked_names(asked).view(np.int64)
-        held = held.sort_by("name")
-        model = held.column("name").to_numpy()
+        model = _unpacked_names(held).view(np.int64)
+        order = np.argsort(model)
+        model = model[order]
         if len(model) and len(names):
             at = np.minimum(np.searchsorted(model, names), len(model) - 1)
             found = np.flatnonzero(model[at] == names)
-            rows, at = rows[found], at[found]
+            rows, at = rows[found], order[at[found]]
         else:
             rows, at = rows[:0], np.zeros(0, np.int64)
-        rows, *sums = _summed(rows, *(held.column(c).to_numpy()[at] for c in ("known", "base", "score")))
+        values = (np.concatenate([np.zeros(0, kind), *_from_planes(held.column(c), kind)]) for c, kind in kinds.items())
+        rows, *sums = _summed(rows, *(v[at].astype(np.result_type(v, np.int32)) for v in values))
         place = rows // RANGE_ROWS
         heads = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(rows) else np.zeros(0, np.int64)
         cuts = list(zip(heads, np.append(heads[1:], len(rows))))
         offsets = (rows - place * RANGE_ROWS).astype(np.int16)
-        columns = {"offsets": offsets, "known": sums[0].astype(np.int32), "base": sums[1], "score": sums[2]}
+        columns = {"offsets": offsets, "known": sums[0].astype(np.int32), "base": sums[1], "more": sums[2]}
         return pa.table({
             "place": pa.array(place[heads], pa.int64()),
             **{name: pa.array([_planes(c[a:b]) for a, b in cuts], pa.binary()) for name, c in columns.items()},
@@ -358,15 +432,15 @@ def _looked_up(requests: DataFrame, model: DataFrame) -> DataFrame:
 
     def total(table: pa.Table) -> pa.Table:
         place = table.column("place")[0].as_py()
-        kinds = {"offsets": np.int16, "known": np.int32, "base": np.float64, "score": np.float64}
+        kinds = {"offsets": np.int16, "known": np.int32, "base": np.float64, "more": np.float64}
         offsets, known, *sums = (np.concatenate(_from_planes(table.column(c), kind)) for c, kind in kinds.items())
-        offsets, *sums = _summed(offsets, known.astype(np.int64), *sums)
+        offsets, known, base, more = _summed(offsets, known.astype(np.int64), *sums)
         rows = offsets.astype(np.int64) + place * RANGE_ROWS
-        return pa.table(dict(zip(("row", "known", "base", "score"), (rows, *sums))))
+        return pa.table({"row": rows, "known": known, "base": base, "score": base + more})
 
     return (
         asked.groupBy("bucket", "part").cogroup(held.groupBy("bucket", "part"))
-        .applyInArrow(add, "place long, offsets binary, known binary, base binary, score binary")
+        .applyInArrow(add, "place long, offsets binary, known binary, base binary, more binary")
         .groupBy("place").applyInArrow(total, "row long, known long, base double, score double")
     )
 
@@ -399,25 +473,28 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
         before.groupBy("ctx").agg(F.max("trained").alias("trained"), F.max("frequent").alias("frequent")).join(
             pairs.groupBy(half.alias("ctx")).agg(F.sum(_as_read("trained")).alias("seen")), "ctx", "left"
         ).select(
-            "ctx", "frequent", F.greatest("trained", "seen", F.lit(1.0)).alias("context"),
+            "ctx", "frequent", "trained", F.greatest("trained", "seen", F.lit(1.0)).alias("context"),
             F.coalesce("seen", F.lit(0.0)).alias("seen"),
         ), "ngram_model", "contexts",
     )
-    by_word = words.withColumn("ctx", half).join(contexts.drop("frequent"), "ctx")
-    head = by_word.where(F.col("total") >= least).select("gram", "trained", "context", "seen")
+    by_word = words.withColumn("ctx", half).join(contexts.drop("frequent", "trained"), "ctx")
+    head = by_word.where(F.col("total") >= least).select("gram", "trained", "total", "context", "seen")
     head = head.toArrow().sort_by("gram")  # at most head_words rows
     start = contexts.where(F.col("ctx") == int(START >> np.uint64(32))).first()
 
-    as_first = contexts.withColumnRenamed("ctx", "a")
-    as_second = words.groupBy(half.alias("b")).agg(
-        F.max("trained").alias("word_trained"), F.max(F.col("total") >= least).alias("frequent")
+    # Only words seen twice are in pairs seen twice.
+    as_first = contexts.where("seen > 0").select(F.col("ctx").alias("a"), "context", "seen", "frequent")
+    as_second = contexts.where("trained > 1").select(
+        F.col("ctx").alias("b"), F.col("trained").alias("word_trained"), "frequent"
     )
     joined = _with_frequent_words(pairs, as_first, as_second)
     counted = build_filter(joined.where("common").select(F.col("gram").alias("name"), F.col("trained").alias("count")),
                            filter_bytes, GUARDS)
     column = lambda name, last: np.append(head[name].to_numpy().astype(float), last)
+    # What stands before a text is a context like frequent words.
+    frequent_pairs = FrequentPairs(np.append(head["gram"].to_numpy().view(np.uint64), START), column("total", np.inf))
     model = docs.sparkSession.sparkContext.broadcast({
-        "filter": counted, "names": head["gram"].to_numpy(), "trained": column("trained", 0),
+        "filter": counted, "short": frequent_pairs, "names": head["gram"].to_numpy(), "trained": column("trained", 0),
         "context": column("context", start["context"] if start else 1), "seen": column("seen", start["seen"] if start else 0),
     })
 
@@ -425,14 +502,20 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
         m = model.value
         single = np.log10((m["trained"] + SHARE) / total)
         rest = np.log10(1 - PAIR_WEIGHT * m["seen"] / m["context"])
-        n_head = len(m["names"])  # also the place of what stands before a text
+        n_head = len(m["names"])  # also the index of what stands before a text
+        short = m["short"]
+        head_place = short.place(np.append(m["names"].view(np.uint64), START) >> np.uint64(32))
         asked: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def requests() -> pa.RecordBatch:
+        def requests() -> Iterator[pa.RecordBatch]:
             names, rows = (np.concatenate(a) for a in zip(*asked))
-            bucket, n, packed = _packed(buckets, names, rows)
             asked.clear()
-            return _record(schema, bucket=pa.array(bucket), n=pa.array(n), upper=packed[0], lower=packed[1], rows=packed[2])
+            is_short = short.short(names)
+            for kind in (is_short, ~is_short):  # names of one kind pack best
+                bucket, n, packed = _packed(buckets, names[kind], rows[kind])
+                yield _record(
+                    schema, bucket=pa.array(bucket), n=pa.array(n), upper=packed[0], lower=packed[1], rows=packed[2]
+                )
 
         for batch in batches:
             numbers = batch.column("row").to_numpy()
@@ -462,6 +545,12 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
                     possible[hit] = False
                 else:
                     possible[common] = False
+                place = head_place[at]
+                place[~frequent] = short.place(names[~frequent] >> np.uint64(32))
+                place_before = np.append(head_place[n_head], place[:-1])
+                place_before[begins[:-1]] = head_place[n_head]
+                placed = np.flatnonzero(possible & (place >= 0) & (place_before >= 0))
+                pairs[placed] = short.names(place_before[placed], place[placed])
                 asked += [(names[~frequent], row[~frequent]), (pairs[possible], row[possible])]
                 row_sum = lambda v: pa.array(np.add.reduceat(v, begins[:-1]))
                 yield _record(
@@ -471,9 +560,16 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
                     score=row_sum(value),
                 )
                 if sum(len(names) for names, _ in asked) >= MERGE_ROWS:
-                    yield requests()
+                    yield from requests()
         if asked:
-            yield requests()
+            yield from requests()
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short = model.value["short"]
+        for batch in batches:
+            names = batch.column("name").to_numpy().view(np.uint64)
+            names = short.names(short.place(names >> np.uint64(32)), short.place(names & LOW))
+            yield batch.set_column(batch.schema.get_field_index("name"), "name", pa.array(names.view(np.int64)))
 
     rows = docs.withColumn("row", F.monotonically_increasing_id())
     id_type = docs.schema["doc_id"].dataType
@@ -490,11 +586,12 @@ def score_texts(docs: DataFrame, head_words: int = HEAD_WORDS, filter_bytes: int
         F.col("gram").alias("name"), (F.col("trained") > 0).cast("long").alias("known"), share.alias("base"),
         (share + F.log10(1 - PAIR_WEIGHT * F.col("seen") / F.col("context"))).alias("score"),
     )
-    beyond_filter = joined.where(F.col("common") & (F.col("trained") < counted.least))
-    other_pairs = _with_rare_words(joined.where(~F.col("common")), as_first, as_second).unionByName(beyond_filter).select(
-        F.col("gram").alias("name"), F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"),
-        _bonus(_as_read("trained"), F.col("context"), F.col("seen"), F.col("word_trained"), total).alias("score"),
-    )
+    bonus = _bonus(_as_read("trained"), F.col("context"), F.col("seen"), F.col("word_trained"), total).alias("score")
+    name = F.col("gram").alias("name")
+    beyond_filter = joined.where(F.col("common") & (F.col("trained") < counted.least)).select(name, bonus)
+    other_pairs = _with_rare_words(joined.where(~F.col("common")), as_first, as_second).select(name, bonus).unionByName(
+        beyond_filter.mapInArrow(shorten, "name long, score double")
+    ).select("name", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), "score")
     rest = rare_words.unionByName(other_pairs).withColumn("bucket", _bucket_of("name", buckets))
     more = _looked_up(scored.where("bucket is not null").select("bucket", "n", "upper", "lower", "rows"), rest)
     more = more.withColumnsRenamed({c: f"more_{c}" for c in ("known", "base", "score")})

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import random
 import re
 import tempfile
 import time
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -185,6 +187,23 @@ def test_probabilities_add_up_to_one(spark):
         assert abs(sum(10**s for s in scores) - 1) < 0.01
 
 
+def test_pairs_of_frequent_words_take_little_room(spark, monkeypatch):
+    """Made-up texts of a few thousand words, whose pairs are mostly new and thus have to be looked up."""
+    sizes, write = {}, ngram_model.materialize
+
+    def measured(df, job, part):
+        written = write(df, job, part)
+        sizes[part] = sum(os.path.getsize(urlparse(f).path) for f in written.inputFiles())
+        return written
+
+    monkeypatch.setattr(ngram_model, "materialize", measured)
+    rnd = np.random.default_rng(3)
+    rows = [(i, " ".join(f"w{w}" for w in (rnd.random(1000) ** 3 * 5000).astype(int)), i % 5 == 0) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    assert ngram_model.score_texts(table, filter_bytes=256).count() == 400
+    assert sizes["scored"] < 5.5 * 400 * 1000
+
+
 def test_many_lookups_of_one_range_are_shared_out(spark, monkeypatch):
     monkeypatch.setattr(ngram_model, "TASK_NAMES", 50)
     test_scores_follow_the_pair_model(spark)
